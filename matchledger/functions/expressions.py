@@ -1,4 +1,4 @@
-"""Shorthands for lists of named SQL expressions."""
+"""Shorthands for writing columns as SQL expressions."""
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -17,3 +17,13 @@ def over(window: WindowSpec, **functions: str) -> list[Column]:
 def total(sql: str) -> str:
     """SQL for a sum that is 0, not null, when there is nothing to add."""
     return f"coalesce(sum({sql}), 0)"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL that computes `value` once and gives `body`, in which it is called `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def seconds_between(start: str, end: str) -> str:
+    """SQL for the seconds from one zoneless timestamp to another, in any session time zone."""
+    return f"double(CAST({end} - {start} AS decimal(20, 6)))"

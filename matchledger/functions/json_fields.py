@@ -1,16 +1,16 @@
 """Read typed fields out of JSON text.
 
 A field that is absent, null or unreadable as its type is null, and so is every field of a text
-that isn't exactly one JSON object. Leaves are parsed as text and cast afterwards: that accepts
-the digit strings the source sometimes sends, and one bad value doesn't cost a row its other fields.
+that isn't exactly one JSON object. Digit strings count as integers, and one bad value doesn't cost
+a row its other fields.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from matchledger.functions.expressions import named
+from matchledger.functions.expressions import let
 
 # The only spellings that are read as each type. Spark's casts alone would also take " 2" or "2026".
 SPELLINGS = {
@@ -19,71 +19,104 @@ SPELLINGS = {
     "date": r"(\d{4}-\d\d-\d\d)",
     "timestamp_ntz": r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z",
 }
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-DOCUMENT = "_document"
-LIST = "array<string>"
+_INTEGERS = ("int", "bigint")
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'fault')"
+)
 
 
 class Field(NamedTuple):
-    """A dotted path and its SQL type. A LIST field gives the JSON text of each element."""
+    """A dotted path and its SQL type. An object or list read as a string gives its JSON text.
+
+    One key of the path may end in `[]`. The field is then an array with a value for each element
+    of that list: `teams[].id` gives the ids of the teams and `teams[]` their JSON texts.
+    """
 
     path: str
     type: str = "string"
 
-    def text(self, document: str = DOCUMENT) -> str:
-        """SQL for the field of a parsed document, before any cast."""
-        return ".".join([document, *(f"`{key}`" for key in self.path.split("."))])
-
-    def value(self, document: str = DOCUMENT) -> str:
-        """SQL for the field of a parsed document as its type."""
-        if self.type not in SPELLINGS:
-            return self.text(document)
-        pattern = rf"\A{SPELLINGS[self.type]}\z"
-        return f"try_cast(regexp_extract({self.text(document)}, r'{pattern}') AS {self.type})"
-
-    def extract(self, text: str) -> str:
-        """SQL for this one field of a text that is known to be well-formed JSON."""
-        return self.value(f"from_json({text}, '{_text_schema([self])}')")
-
-
-def _text_schema(fields: Iterable[Field]) -> str:
-    """The struct type that holds the given paths, with text for every leaf."""
-    members: dict[str, str] = {}
-    nested: dict[str, list[Field]] = {}
-    for field in fields:
-        key, _, rest = field.path.partition(".")
-        if rest:
-            nested.setdefault(key, []).append(Field(rest, field.type))
-        else:
-            members[key] = LIST if field.type == LIST else "string"
-    members |= {key: _text_schema(inner) for key, inner in nested.items()}
-    return "struct<" + ",".join(f"`{key}`:{kind}" for key, kind in members.items()) + ">"
-
-
-def whole_value(text: str, parse_list: Callable[[str], str]) -> str:
-    """SQL that parses `text` and is null unless all of it is one JSON value.
-
-    Spark's parsers stop after the first value and ignore what follows. Parsing `[text,null]`
-    with `parse_list` instead makes them read to the end.
+    def in_list(self, key: str) -> "Field":
+        """This field of every element of the list `key`."""
+        return Field(f"{key}[].{self.path}", self.type)
+
+
+def from_text(text: str, sql_type: str) -> str:
+    """SQL for a text as `sql_type`; null unless it is spelt as one."""
+    if sql_type == "string":
+        return text
+    return rf"try_cast(regexp_extract({text}, r'\A{SPELLINGS[sql_type]}\z') AS {sql_type})"
+
+
+def _struct_type(leaves: Mapping[str, str]) -> str:
+    """The nested type that has the given SQL type at each path."""
+    members: dict[str, dict[str, str]] = {}
+    for path, sql_type in leaves.items():
+        key, _, rest = path.partition(".")
+        members.setdefault(key, {})[rest] = sql_type
+
+    def declare(key: str, below: dict[str, str]) -> str:
+        inner = below.get("") or _struct_type(below)
+        return f"`{key[:-2]}`:array<{inner}>" if key.endswith("[]") else f"`{key}`:{inner}"
+
+    return f"struct<{','.join(declare(key, below) for key, below in members.items())}>"
+
+
+def _parse(text: str, fields: Mapping[str, Field], native: Collection[str]) -> tuple[str, str]:
+    """SQL that parses `text`, and SQL that makes the struct of `fields` from that as `parsed`.
+
+    The parser itself converts the `native` types; the others are read as text and cast. It would
+    stop after the first value, so it is given `[text,null]` to make it read to the end.
     """
-    parsed = parse_list(f"concat('[', {text}, ',null]')")
-    sole = "if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)"
-    return f"transform(array({parsed}), pair -> {sole})[0]"
 
+    def value(field: Field) -> str:
+        leaf = "object." + ".".join(f"`{key.removesuffix('[]')}`" for key in field.path.split("."))
+        if field.type == "string" or field.type in native:
+            return leaf
+        if "[]" in field.path:
+            return f"transform({leaf}, leaf -> {from_text('leaf', field.type)})"
+        return from_text(leaf, field.type)
+
+    leaves = {path: kind if kind in native else "string" for path, kind in fields.values()}
+    schema = f"pair array<{_struct_type(leaves)}>, fault string"
+    members = ", ".join(f"{value(field)} AS `{name}`" for name, field in fields.items())
+    is_object = "size(parsed.pair) = 2 AND parsed.pair[0] IS NOT NULL AND parsed.pair[1] IS NULL"
+    return (
+        f"""from_json(concat('{{"pair":[', {text}, ',null]}}'), '{schema}', {_OPTIONS})""",
+        f"if({is_object}, {let('object', 'parsed.pair[0]', f'struct({members})')}, NULL)",
+    )
+
+
+def read_fields(text: str, fields: Mapping[str, Field]) -> str:
+    """SQL for a struct of typed `fields`; null if `text` isn't one JSON object.
+
+    Letting the parser convert integers is much the fastest way, but it refuses digit strings.
+    The few texts in which it finds a fault are read again with every value as text.
+    """
+    parsed, values = _parse(text, fields, native=_INTEGERS)
+    second_reading = let("parsed", *_parse(text, fields, native=()))
+    return let(
+        "parsed",
+        parsed,
+        f"CASE WHEN parsed.fault IS NULL THEN {values} "
+        f"WHEN json_object_keys({text}) IS NOT NULL THEN {second_reading} END",
+    )
 
-def with_document(rows: DataFrame, text: str, fields: Iterable[Field]) -> DataFrame:
-    """Add DOCUMENT: `fields` of the column `text`, or null if that isn't one JSON object.
+
+def unpack(rows: DataFrame, fields: Mapping[str, Field], text: str = "payload") -> DataFrame:
+    """Add one typed column for each entry of `fields`.
 
     The parse sits in a generator. The optimizer can't inline that into later filters and
     projections, so each text is parsed once however often its fields are used.
     """
-    schema = f"array<{_text_schema(fields)}>"
-    document = whole_value(text, lambda pair: f"from_json({pair}, '{schema}', {_STANDARD_JSON})")
-    return rows.selectExpr("*", f"explode(array({document})) AS {DOCUMENT}")
+    return rows.selectExpr("*", f"inline(array({read_fields(text, fields)}))")
 
 
-def unpack(rows: DataFrame, fields: Mapping[str, Field], text: str = "payload") -> DataFrame:
-    """Add one typed column for each entry of `fields`."""
-    values = named(**{name: field.value() for name, field in fields.items()})
-    return with_document(rows, text, fields.values()).select("*", *values).drop(DOCUMENT)
+def with_document(rows: DataFrame, fields: Mapping[str, Field], text: str = "payload") -> DataFrame:
+    """Like `unpack`, but as one struct `document` that is null for a text that isn't an object."""
+    return rows.selectExpr("*", f"explode(array({read_fields(text, fields)})) AS document")
+
+
+def list_texts(text: str, key: str) -> str:
+    """SQL for the JSON text of each element of the list `key` in a well-formed object."""
+    return f"from_json({text}, '`{key}` array<string>').`{key}`"

@@ -6,12 +6,15 @@ are kept apart so that a data check can tell when they disagree.
 
 WIN_POINTS = 3
 DRAW_POINTS = 1
+# More goals than this in one match are taken for an error of the source.
+MAX_MATCH_GOALS = 12
 
 # Statuses under which a match is decided. A live match has scores too, so scores don't tell.
 RESULT_STATUSES = ("FINISHED", "AWARDED")
 
 IS_REGULAR_SEASON = "stage = 'REGULAR_SEASON' AND season_id IS NOT NULL"
 IS_LEAGUE_MATCH = f"{IS_REGULAR_SEASON} AND kickoff_utc IS NOT NULL AND home_team_id != away_team_id"
+IS_OPEN = "has_result IS NOT TRUE AND NOT status <=> 'CANCELLED'"
 HAS_SCORES = "home_score_ft IS NOT NULL AND away_score_ft IS NOT NULL"
 MATCH_GOALS = "bigint(home_score_ft) + away_score_ft"
 

@@ -53,22 +53,44 @@ STANDING_FIELDS = {
     "recent_form": Field("form"),
     "team_name": Field("team.name"),
 }
+# What it takes to tell who played whom, when, and how it ended.
+RESULT_FIELDS = (
+    "season_id",
+    "kickoff_utc",
+    "status_raw",
+    "stage",
+    "matchday",
+    "home_team_id",
+    "away_team_id",
+    "winner",
+    "home_score_ft",
+    "away_score_ft",
+)
+HALF_TIME_FIELDS = ("home_score_ht", "away_score_ht")
+SEASON_FIELDS = ("season_id", "season_start_date", "season_end_date", "season_current_matchday")
 
 
-def with_match_fields(rows: DataFrame, *names: str) -> DataFrame:
-    """Add just some MATCH_FIELDS, which is cheaper than typing the whole payload."""
-    return unpack(rows, {name: MATCH_FIELDS[name] for name in names})
+def match_fields(*names: str) -> dict[str, Field]:
+    return {name: MATCH_FIELDS[name] for name in names}
+
 
+def with_derived_fields(rows: DataFrame) -> DataFrame:
+    """Add the repaired `status` and the UTC `kickoff_date`, as far as their fields were read."""
+    derived = {
+        "status_raw": f"{repaired_status('status_raw')} AS status",
+        "kickoff_utc": "date(kickoff_utc) AS kickoff_date",
+    }
+    return rows.selectExpr("*", *(sql for name, sql in derived.items() if name in rows.columns))
 
-def with_typed_match(rows: DataFrame) -> DataFrame:
-    """Add all MATCH_FIELDS of the payload, the repaired status and the UTC date of kickoff."""
-    derived = named(status=repaired_status("status_raw"), kickoff_date="date(kickoff_utc)")
-    return unpack(rows, MATCH_FIELDS).select("*", *derived)
+
+def with_match_fields(rows: DataFrame, *names: str) -> DataFrame:
+    """Add some MATCH_FIELDS of the payload. Each costs time, so name only those that are needed."""
+    return with_derived_fields(unpack(rows, match_fields(*names)))
 
 
-def typed_matches(raw_matches: DataFrame) -> DataFrame:
-    """stg_matches. A match that isn't played has null scores, never 0."""
-    return with_typed_match(raw_matches).selectExpr(*STG_MATCHES.columns)
+def typed_matches(raw_matches: DataFrame, *kept: str) -> DataFrame:
+    """stg_matches, and any `kept` input columns. An unplayed match has null scores, never 0."""
+    return with_match_fields(raw_matches, *MATCH_FIELDS).selectExpr(*STG_MATCHES.columns, *kept)
 
 
 def typed_teams(raw_teams: DataFrame) -> DataFrame:

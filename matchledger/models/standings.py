@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
 from matchledger.functions.rules import IS_LEAGUE_MATCH, SIDE_FIGURES, TABLE_ORDER
-from matchledger.models.facts import results, team_sides
+from matchledger.models.facts import league_matches, results, team_sides
+from matchledger.operators.frames import latest_per_key
 from matchledger.operators.hot_keys import join_summary, split_hot_keys, with_shared_rank
 from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
 from matchledger.sources.scratch import materialize
@@ -20,12 +21,20 @@ from matchledger.sources.scratch import materialize
 # A result is on schedule if it lies at most this many days from its matchday's median date.
 ON_SCHEDULE_DAYS = 3
 # A season with more matches than this is spread over the cluster instead of given to one task.
-MAX_TASK_MATCHES = 50_000
+MAX_TASK_MATCHES = 200_000
 
+_SIDE_COLUMNS = ("team_id", "score_ft", "points")
 _SUMS = {name: f"sum({name})" for name in SIDE_FIGURES}
 _GOAL_DIFFERENCE = "goals_for - goals_against AS goal_difference"
 
 
+def standings_input(matches: DataFrame, *kept: str) -> DataFrame:
+    """The league matches, cut down to the columns that this module reads and any `kept` ones."""
+    sides = [f"{side}_{name}" for side in ("home", "away") for name in _SIDE_COLUMNS]
+    shared = [*SNAPSHOT, "kickoff_date", "has_result", "_loaded_at"]
+    return league_matches(matches).select(*kept, *shared, *sides)
+
+
 def _matchday_progress(league: DataFrame) -> DataFrame:
     """Counts and dates of each matchday, the null one included.
 
@@ -192,11 +201,21 @@ def standings_fact(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES)
     return _narrowed(lines).selectExpr(*FACT_STANDINGS.columns)
 
 
-def league_tables(league: DataFrame, table: Sequence[str] = SEASON) -> DataFrame:
-    """The table over all results so far, for each season or other grouping of matches."""
-    totals = _side_figures(league, *table).groupBy(*table, "team_id").agg(*named(**_SUMS))
-    lines = materialize(totals.selectExpr("*", _GOAL_DIFFERENCE))
-    return _narrowed(with_shared_rank(lines, table, TABLE_ORDER, "position"))
+def team_totals(league: DataFrame) -> DataFrame:
+    """Each team's figures over all its results of a season."""
+    totals = _side_figures(league, *SEASON).groupBy(*TEAM_SEASON).agg(*named(**_SUMS))
+    return totals.selectExpr("*", _GOAL_DIFFERENCE)
+
+
+def current_totals(league: DataFrame) -> DataFrame:
+    """The `latest_snapshot` of fact_standings without positions, at no cost for earlier ones."""
+    last = latest_per_key(_snapshots(league), SEASON, ["matchday"])
+    return _narrowed(join_summary(team_totals(league), last, SEASON))
+
+
+def with_positions(totals: DataFrame) -> DataFrame:
+    """Rank one line per season and team into league tables."""
+    return _narrowed(with_shared_rank(materialize(totals), SEASON, TABLE_ORDER, "position"))
 
 
 def latest_snapshot(standings: DataFrame) -> DataFrame:
@@ -234,3 +253,9 @@ def outdated_seasons(matches: DataFrame, built: DataFrame) -> DataFrame:
         .fillna({"has_newer_rows": False, "sides_now": 0, "sides_built": 0})
         .where("has_newer_rows OR sides_now != sides_built")
     )
+
+
+def standings_of_seasons(matches: DataFrame, seasons: DataFrame) -> DataFrame:
+    """fact_standings for just some seasons."""
+    chosen = join_summary(standings_input(matches), seasons.select(*SEASON), SEASON, "semi")
+    return standings_fact(materialize(chosen))

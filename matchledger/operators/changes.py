@@ -1,7 +1,7 @@
 """Change sets: the rows that replace some keys of a table, and the keys that go.
 
-A change set has the table's columns plus REMOVED. Every key in it loses its stored rows, and
-the rows that aren't marked REMOVED take their place. The key may be coarser than a row, so a
+A change set has the table's columns plus ACTION. Every key in it loses its stored rows, and its
+rows take their place unless their action is `deleted`. The key may be coarser than a row, so a
 change set can replace whole seasons as well as single matches.
 """
 
@@ -13,37 +13,46 @@ from pyspark.sql import functions as F
 from matchledger.operators.frames import union_all
 from matchledger.operators.hot_keys import join_summary
 
-REMOVED = "_removed"
+ACTION = "action"
 
 
-def removals(keys: DataFrame) -> DataFrame:
-    """The part of a change set that clears `keys`."""
-    return keys.withColumn(REMOVED, F.lit(True))
+def newer_rows(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The `rows` whose key is new, or stored with an earlier `order`. Late rows thus never win."""
+    version = f"struct({', '.join(order)})"
+    return (
+        rows.join(stored.selectExpr(*key, f"{version} AS _stored"), list(key), "left")
+        .where(f"_stored IS NULL OR _stored < {version}")
+        .drop("_stored")
+    )
 
 
-def change_set(rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+def replacement(rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
     """Changes that write `rows`. The `cleared` keys lose their rows even if none replace them."""
-    written = rows.withColumn(REMOVED, F.lit(False))
-    return written if cleared is None else union_all([written, removals(cleared)])
+    written = rows.withColumn(ACTION, F.lit("written"))
+    if cleared is None:
+        return written
+    return union_all([written, cleared.withColumn(ACTION, F.lit("deleted"))])
 
 
 def written_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {REMOVED}").drop(REMOVED)
+    return changes.where(f"{ACTION} != 'deleted'")
 
 
-def apply_changes(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The table after several change sets, oldest first. Each row passes one anti join at most."""
-    layers = [stored, *map(written_rows, changes)]
+def with_actions(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The table after some change sets, oldest first, with each row's action or else `kept`.
+
+    Each row passes one anti join at most, against the keys of all later changes.
+    """
+    layers = [stored.withColumn(ACTION, F.lit("kept")), *map(written_rows, changes)]
     surviving = [
         join_summary(rows, union_all(changes[age:]).select(*key).distinct(), key, "anti")
         for age, rows in enumerate(layers[:-1])
     ]
-    return union_all([*surviving, layers[-1]])
+    return union_all([*surviving, layers[-1]]).select(*stored.columns, ACTION)
 
 
-def with_actions(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after `changes`, with each row's `action`: inserted, updated or kept."""
-    kept = stored.join(changes.select(*key), list(key), "anti").withColumn("action", F.lit("kept"))
-    known = stored.select(*key, F.lit("updated").alias("action"))
-    written = written_rows(changes).join(known, list(key), "left").fillna({"action": "inserted"})
-    return kept.unionByName(written).select(*stored.columns, "action")
+def apply_changes(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The table after some change sets, oldest first."""
+    return with_actions(stored, changes, key).drop(ACTION)

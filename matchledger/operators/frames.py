@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.functions.expressions import named
+
+# This many short keys take some tens of megabytes on each executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
@@ -16,11 +21,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """The last row of each key by `order`.
 
     As an aggregate it sends at most one row per key and task through the shuffle, however often
-    the key repeats.
+    the key repeats. Nulls in `order` come first.
+    """
+    values = ", ".join(column for column in rows.columns if column not in key)
+    latest = f"max_by(struct({values}), struct({', '.join(order)}))"
+    return rows.groupBy(*key).agg(*named(_latest=latest)).select(*key, "_latest.*")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """At least those `rows` that match `keys` in its columns, without shuffling `rows`.
+
+    This thins out wide rows ahead of an expensive step that doesn't mind extra ones. The keys are
+    counted first, and if they are too many to broadcast, all rows pass.
     """
-    values = F.struct(*(column for column in rows.columns if column not in key))
-    latest = rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*")
+    if keys.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi").select(*rows.columns)
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -5,8 +5,10 @@ placeholder team can be far too much for that. These operators give the same row
 forms without ever gathering a key.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,26 @@ def split_hot_keys(
     return join_summary(rows, hot, key, "anti"), join_summary(rows, hot, key, "semi")
 
 
+def apply_to_whole_keys(
+    rows: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    rows_per_call: int,
+) -> DataFrame:
+    """Like `applyInPandas`, but each call gets many whole keys, about `rows_per_call` rows at most.
+
+    NumPy then works on long arrays however small the keys are. Use `split_hot_keys` first.
+    """
+    calls_per_core = 4
+    calls = max(
+        calls_per_core * rows.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(rows.count() / rows_per_call),
+    )
+    bucket = F.pmod(F.xxhash64(*key), F.lit(calls)).alias("_bucket")
+    return rows.select("*", bucket).groupBy("_bucket").applyInPandas(function, schema)
+
+
 def with_shared_rank(
     rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str
 ) -> DataFrame:
@@ -61,6 +83,22 @@ def with_shared_rank(
     return join_summary(rows, levels.select(*group, *scores, rank.alias(name)), [*group, *scores])
 
 
+def with_row_number(
+    rows: DataFrame, key: Sequence[str], block: str, order: Sequence[str], name: str
+) -> DataFrame:
+    """Add SQL's `row_number()` within `key`, with `block` as in `with_neighbours`.
+
+    Rows are numbered inside their block and shifted by the sizes of the key's earlier blocks.
+    """
+    earlier = Window.partitionBy(*key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = rows.groupBy(*key, block).count().select(*key, block, *over(earlier, _shift="sum(count)"))
+    return (
+        join_summary(rows, shifts, [*key, block])
+        .select("*", *over(Window.partitionBy(*key, block).orderBy(*order), _place="row_number()"))
+        .select(*rows.columns, *named(**{name: "int(coalesce(_shift, 0) + _place)"}))
+    )
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], block: str, order: Sequence[str], **lags: tuple[str, int]
 ) -> DataFrame:

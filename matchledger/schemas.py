@@ -122,6 +122,13 @@ LOAD_RUNS = Table(
     "season_year int, is_refresh boolean, endpoints_loaded int, rows_received int, "
     "rows_changed int, rows_deleted int, failures string",
 )
+RESPONSE_LOG = Table(
+    "raw",
+    "response_log",
+    ("run_id", "response_id"),
+    "run_id string, response_id bigint, run_started_at timestamp_ntz, file_name string, "
+    "verdict string",
+)
 
 STG_MATCHES = Table(
     "staging",

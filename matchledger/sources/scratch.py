@@ -1,8 +1,7 @@
-"""Scratch tables in the cluster's shared checkpoint folder.
+"""Scratch space in the cluster's shared checkpoint folder, `spark.checkpoint.dir`.
 
-A result that is read several times, or that an iteration builds on, is written there as Parquet.
-Unlike a cache, that survives the loss of executors. It also tells the planner the result's true
-size, which is what decides whether a join may broadcast it.
+A result that is read several times, or that an iteration builds on, is checkpointed there. Unlike
+a cache, that survives the loss of executors and leaves nothing for the caller to release.
 """
 
 import tempfile
@@ -12,25 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.sources import files
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchledger-"))
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="matchledger-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach, kept until the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark))
+    return files.make_temporary_folder(spark, _checkpoint_folder(spark))
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` now, once, and return them as read back from a scratch table."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and return them as read back from a reliable checkpoint."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, but a filter on `column` then reads only its own share of the rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.operators.changes import REMOVED, apply_changes
+from matchledger.operators.changes import ACTION, apply_changes
 from matchledger.schemas import Table
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_folder
@@ -79,7 +79,7 @@ class Warehouse:
 
     def read_changes(self, table: Table, folder: str) -> DataFrame:
         """The change set that `patch` stored in one of the table's folders."""
-        return self._scan(f"{table.ddl}, {REMOVED} boolean", [folder])
+        return self._scan(f"{table.ddl}, {ACTION} string", [folder])
 
     def attach(self, table: Table, path: str) -> None:
         """Take existing Parquet data as a table's content, without copying or changing it."""
@@ -154,7 +154,7 @@ class Warehouse:
         entry = self._checked_entry(table)
         if len(entry.folders) > 1 and entry.patch_key != patch_key:
             raise ValueError(f"{table.name} was extended by {entry.patch_key or 'appending'}")
-        folder = self._store(table, rows, [REMOVED] if patch_key else [])
+        folder = self._store(table, rows, [ACTION] if patch_key else [])
         entry = replace(entry, folders=[*entry.folders, folder], patch_key=patch_key)
         self._entries[table.name] = entry
         if len(entry.folders) > MAX_FOLDERS:
@@ -168,3 +168,11 @@ def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Wareh
     for table in tables:
         warehouse.attach(table, table_path(folder, table))
     return warehouse
+
+
+def publish(table: Table, rows: DataFrame) -> DataFrame:
+    """Commit one table to a warehouse in scratch space and return it as stored."""
+    warehouse = Warehouse(rows.sparkSession, scratch_folder(rows.sparkSession))
+    stored = warehouse.write(table, rows)
+    warehouse.commit()
+    return stored
