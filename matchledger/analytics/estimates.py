@@ -23,7 +23,7 @@ def active_teams(league: DataFrame) -> DataFrame:
         results(league)
         .groupBy(*named(first_day="trunc(kickoff_date, 'MONTH')"))
         .agg(*named(n="count(*)", **sketches))
-        .selectExpr("*", "left(string(first_day), 4) AS year", "left(string(first_day), 7) AS month")
+        .select("*", *named(year="left(string(first_day), 4)", month="left(string(first_day), 7)"))
         .rollup("year", "month")
         .agg(
             *named(
@@ -44,7 +44,7 @@ def result_delays(stg_matches: DataFrame) -> DataFrame:
     """
     minutes = f"floor({seconds_between('kickoff_utc', '_loaded_at')} / 60)"
     shares = ", ".join(str(percentile / 100) for percentile in DELAY_PERCENTILES)
-    quantiles = {f"p{p}_minutes": f"quantiles[{place}]" for place, p in enumerate(DELAY_PERCENTILES)}
+    quantiles = {f"p{p}_minutes": f"quantiles[{i}]" for i, p in enumerate(DELAY_PERCENTILES)}
     return (
         stg_matches.where(f"endswith(_source_file, '_matches.json') AND {is_result()}")
         .where("kickoff_utc IS NOT NULL AND _loaded_at IS NOT NULL")

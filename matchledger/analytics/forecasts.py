@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import named, over, total
+from matchledger.functions.expressions import named, over, preceding, total
 from matchledger.functions.rules import MATCH_GOALS, MAX_MATCH_GOALS, WIN_POINTS, outcome
 from matchledger.models.facts import results, team_sides
 from matchledger.schemas import TEAM_SEASON
@@ -27,7 +27,8 @@ MIN_EXPECTED_GOALS = 0.1
 _REGULARISATION = 1e-3
 
 _IS_PLAUSIBLE = (
-    f"has_result AND home_score_ft >= 0 AND away_score_ft >= 0 AND {MATCH_GOALS} <= {MAX_MATCH_GOALS}"
+    "has_result AND home_score_ft >= 0 AND away_score_ft >= 0 "
+    f"AND {MATCH_GOALS} <= {MAX_MATCH_GOALS}"
 )
 _STRENGTH = ("attack", "defence", "experience")
 _OUTCOMES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
@@ -44,8 +45,9 @@ def _with_strengths(league: DataFrame, is_known: str = "true") -> DataFrame:
     """Add both teams' strength at the start of the match's month, from the results `is_known`."""
     fixtures = league.selectExpr("*", "trunc(kickoff_date, 'MONTH') AS month")
     counted = {"games": "1", "scored": "goals_for", "conceded": "goals_against"}
-    monthly = {n: total(f"if({_IS_PLAUSIBLE} AND {is_known}, {sql}, 0)") for n, sql in counted.items()}
-    earlier = Window.partitionBy("team_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    counts = f"{_IS_PLAUSIBLE} AND {is_known}"
+    monthly = {name: total(f"if({counts}, {sql}, 0)") for name, sql in counted.items()}
+    earlier = preceding(["team_id"], "month")
     shrunk = {
         name: f"coalesce({figure} / (games + {PRIOR_GAMES}), 0)"
         for name, figure in zip(_STRENGTH, ("scored", "conceded", "games"), strict=True)
@@ -59,7 +61,8 @@ def _with_strengths(league: DataFrame, is_known: str = "true") -> DataFrame:
     )
     for side in ("home", "away"):
         renamed = [f"{name} AS {side}_{name}" for name in ("team_id", *_STRENGTH)]
-        fixtures = fixtures.join(strengths.selectExpr("month", *renamed), [f"{side}_team_id", "month"])
+        own = strengths.selectExpr("month", *renamed)
+        fixtures = fixtures.join(own, [f"{side}_team_id", "month"])
     return materialize(fixtures)
 
 
@@ -88,7 +91,8 @@ def _predict_sides(training: DataFrame, label: str) -> str:
 def predict_outcomes(league: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The chances of a home win, a draw and an away win, by multinomial logistic regression."""
     by_scores = f"translate({outcome('home_score_ft', 'away_score_ft')}, 'WL', 'HA')"
-    fixtures = _with_strengths(league).selectExpr("*", f"if(has_result, {by_scores}, NULL) AS actual")
+    actual = f"if(has_result, {by_scores}, NULL) AS actual"
+    fixtures = _with_strengths(league).selectExpr("*", actual)
     training = fixtures.where(f"kickoff_date < '{cutoff}' AND actual IS NOT NULL")
     label = f"instr('{''.join(_OUTCOMES)}', actual) - 1"
     regression = LogisticRegression(family="multinomial", regParam=_REGULARISATION, tol=1e-4)
@@ -106,7 +110,8 @@ def predict_outcomes(league: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 def predict_goals(league: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Each side's expected goals, beside the real ones where there is a plausible result."""
     fixtures = _with_strengths(league)
-    goals = _predict_sides(fixtures.where(f"kickoff_date < '{cutoff}' AND {_IS_PLAUSIBLE}"), "goals_for")
+    training = fixtures.where(f"kickoff_date < '{cutoff}' AND {_IS_PLAUSIBLE}")
+    goals = _predict_sides(training, "goals_for")
     later = fixtures.where(f"kickoff_date >= '{cutoff}'")
     for side in ("home", "away"):
         later = later.withColumn("is_home", F.lit(side == "home")).selectExpr(
@@ -125,6 +130,7 @@ def project_points(league: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     is_before = f"kickoff_date < '{cutoff}'"
     decided = _with_strengths(results(league), is_known=is_before)
     points = _predict_sides(decided.where(is_before), "coalesce(points, 0)")
+    possible = f"least(greatest({points}, 0), {WIN_POINTS})"
     return (
         team_sides(decided)
         .groupBy(*TEAM_SEASON)
@@ -134,7 +140,7 @@ def project_points(league: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
                 points_before=total(f"if({is_before}, points, 0)"),
                 n_after=f"count_if(NOT {is_before})",
                 points_after=total(f"if({is_before}, 0, points)"),
-                projected_points=f"sum(if({is_before}, 0, least(greatest({points}, 0), {WIN_POINTS})))",
+                projected_points=f"sum(if({is_before}, 0, {possible}))",
             )
         )
         .where("n_before > 0 AND n_after > 0")

@@ -30,9 +30,8 @@ _COLLEY_COLUMNS = (
 
 def _games(league: DataFrame, *kept: str) -> DataFrame:
     score = "(sign(bigint(home_score_ft) - away_score_ft) + 1) / 2 AS score"
-    return materialize(
-        scored_results(league).selectExpr(*kept, "home_team_id AS home", "away_team_id AS away", score)
-    )
+    teams = ("home_team_id AS home", "away_team_id AS away")
+    return materialize(scored_results(league).selectExpr(*kept, *teams, score))
 
 
 def _elo_by_month(games: DataFrame) -> DataFrame:
@@ -50,7 +49,8 @@ def _elo_by_month(games: DataFrame) -> DataFrame:
     for (month,) in sorted(games.select("month").distinct().collect()):
         played = games.where(F.col("month") == month)
         for side in ("home", "away"):
-            played = played.join(ratings.selectExpr(f"team_id AS {side}", f"rating AS {side}_rating"), side)
+            at_start = ratings.selectExpr(f"team_id AS {side}", f"rating AS {side}_rating")
+            played = played.join(at_start, side)
         gains = played.withColumn("gain", gain).selectExpr(
             "stack(2, home, gain, away, -gain) AS (team_id, rating)"
         )
@@ -59,13 +59,13 @@ def _elo_by_month(games: DataFrame) -> DataFrame:
 
 
 def elo_ratings(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES) -> DataFrame:
-    """Each team's final and highest Elo rating, updated monthly over all seasons and competitions."""
+    """Each team's final and highest Elo rating, updated monthly and never reset."""
     games = _games(league, "12 * year(kickoff_date) + month(kickoff_date) AS month")
     webs = connected_components(games.selectExpr("home AS a", "away AS b"))
     labelled = materialize(games.join(webs.withColumnRenamed("node", "home"), "home"))
-    small, large = split_hot_keys(labelled, ["component"], max_task_matches)
-    rated = apply_to_whole_keys(small, ["component"], kernels.elo, _ELO_COLUMNS, max_task_matches)
-    return rated if large is None else rated.unionByName(_elo_by_month(large))
+    parts = split_hot_keys(labelled, ["component"], max_task_matches)
+    rated = apply_to_whole_keys(parts, ["component"], kernels.elo, _ELO_COLUMNS)
+    return rated if parts.hot is None else rated.unionByName(_elo_by_month(parts.hot))
 
 
 def _colley_by_joins(games: DataFrame) -> DataFrame:
@@ -75,8 +75,9 @@ def _colley_by_joins(games: DataFrame) -> DataFrame:
         return f"struct(competition_code, season_id, {side} AS team_id)"
 
     home, away = team("home"), team("away")
+    both_ways = f"stack(2, {home}, {away}, score, {away}, {home}, 1 - score)"
     links = materialize(
-        games.selectExpr(f"stack(2, {home}, {away}, score, {away}, {home}, 1 - score) AS (node, other, score)")
+        games.selectExpr(f"{both_ways} AS (node, other, score)")
         .groupBy("node", "other")
         .agg(*named(weight="-count(*)", won="count_if(score = 1)", lost="count_if(score = 0)"))
     )
@@ -90,7 +91,7 @@ def _colley_by_joins(games: DataFrame) -> DataFrame:
 
 
 def colley_ratings(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES) -> DataFrame:
-    """Ratings within each season by wins and losses, corrected for the opponents met (Colley, 2002)."""
-    small, large = split_hot_keys(_games(league, *SEASON), SEASON, max_task_matches)
-    rated = apply_to_whole_keys(small, SEASON, kernels.colley, _COLLEY_COLUMNS, max_task_matches)
-    return rated if large is None else rated.unionByName(_colley_by_joins(large))
+    """Ratings per season by wins and losses, corrected for the opponents met (Colley, 2002)."""
+    parts = split_hot_keys(_games(league, *SEASON), SEASON, max_task_matches)
+    rated = apply_to_whole_keys(parts, SEASON, kernels.colley, _COLLEY_COLUMNS)
+    return rated if parts.hot is None else rated.unionByName(_colley_by_joins(parts.hot))

@@ -21,7 +21,9 @@ def league_systems(matches: DataFrame) -> DataFrame:
     )
     known = entries.where("team_id IS NOT NULL")
     anchors = known.groupBy("team_id").agg(*named(anchor="min(competition_code)"))
-    links = join_summary(known, anchors, ["team_id"]).selectExpr("anchor AS a", "competition_code AS b")
+    links = join_summary(known, anchors, ["team_id"]).select(
+        *named(a="anchor", b="competition_code")
+    )
     components = connected_components(links).withColumnRenamed("node", "competition_code")
 
     anchored = anchors.withColumnRenamed("anchor", "competition_code")

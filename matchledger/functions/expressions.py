@@ -1,6 +1,8 @@
 """Shorthands for writing columns as SQL expressions."""
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -14,6 +16,11 @@ def over(window: WindowSpec, **functions: str) -> list[Column]:
     return [F.expr(sql).over(window).alias(name) for name, sql in functions.items()]
 
 
+def preceding(key: Sequence[str], *order: str | Column) -> WindowSpec:
+    """The window of a key's earlier rows, without the current one."""
+    return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def total(sql: str) -> str:
     """SQL for a sum that is 0, not null, when there is nothing to add."""
     return f"coalesce(sum({sql}), 0)"

@@ -66,7 +66,7 @@ def _parse(text: str, fields: Mapping[str, Field], native: Collection[str]) -> t
     """SQL that parses `text`, and SQL that makes the struct of `fields` from that as `parsed`.
 
     The parser itself converts the `native` types; the others are read as text and cast. It would
-    stop after the first value, so it is given `[text,null]` to make it read to the end.
+    stop after the first value, so `text` is wrapped in an object whose end it must reach.
     """
 
     def value(field: Field) -> str:
@@ -78,12 +78,17 @@ def _parse(text: str, fields: Mapping[str, Field], native: Collection[str]) -> t
         return from_text(leaf, field.type)
 
     leaves = {path: kind if kind in native else "string" for path, kind in fields.values()}
-    schema = f"pair array<{_struct_type(leaves)}>, fault string"
+    schema = f"pair array<{_struct_type(leaves)}>, length int, fault string"
+    length = f"octet_length({text})"
+    wrapped = f"""concat('{{"pair":[', {text}, ',null],"length":', {length}, '}}')"""
     members = ", ".join(f"{value(field)} AS `{name}`" for name, field in fields.items())
-    is_object = "size(parsed.pair) = 2 AND parsed.pair[0] IS NOT NULL AND parsed.pair[1] IS NULL"
+    is_sole_object = (
+        f"parsed.length = {length} AND size(parsed.pair) = 2 "
+        "AND parsed.pair[0] IS NOT NULL AND parsed.pair[1] IS NULL"
+    )
     return (
-        f"""from_json(concat('{{"pair":[', {text}, ',null]}}'), '{schema}', {_OPTIONS})""",
-        f"if({is_object}, {let('object', 'parsed.pair[0]', f'struct({members})')}, NULL)",
+        f"from_json({wrapped}, '{schema}', {_OPTIONS})",
+        f"if({is_sole_object}, {let('object', 'parsed.pair[0]', f'struct({members})')}, NULL)",
     )
 
 

@@ -13,7 +13,9 @@ MAX_MATCH_GOALS = 12
 RESULT_STATUSES = ("FINISHED", "AWARDED")
 
 IS_REGULAR_SEASON = "stage = 'REGULAR_SEASON' AND season_id IS NOT NULL"
-IS_LEAGUE_MATCH = f"{IS_REGULAR_SEASON} AND kickoff_utc IS NOT NULL AND home_team_id != away_team_id"
+IS_LEAGUE_MATCH = (
+    f"{IS_REGULAR_SEASON} AND kickoff_utc IS NOT NULL AND home_team_id != away_team_id"
+)
 IS_OPEN = "has_result IS NOT TRUE AND NOT status <=> 'CANCELLED'"
 HAS_SCORES = "home_score_ft IS NOT NULL AND away_score_ft IS NOT NULL"
 MATCH_GOALS = "bigint(home_score_ft) + away_score_ft"

@@ -38,6 +38,6 @@ def team_versions(raw_teams: DataFrame, responses: DataFrame) -> DataFrame:
     starts = with_neighbours(seen, *in_order, previous=("state", 1)).where("NOT state <=> previous")
     versions = materialize(with_neighbours(starts, *in_order, valid_to=("valid_from", -1)))
     return with_row_number(versions, *in_order, "version_no").selectExpr(
-        *("team_id", "version_no", "state.*", "valid_from", "valid_to"),
+        "team_id", "version_no", "state.*", "valid_from", "valid_to",
         "valid_to IS NULL AS is_current",
     )

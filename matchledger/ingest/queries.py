@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.ingest import guard
-from matchledger.ingest.batch import compare_latest, read_headers_and_held
+from matchledger.ingest import guard, merge
+from matchledger.ingest.batch import read_headers_and_held
 from matchledger.ingest.history import TEAM_HISTORY, team_versions
 from matchledger.ingest.merge import MATCHES
 from matchledger.ingest.responses import (
     list_entries,
+    of_resource,
     response_headers,
     valid,
     valid_documents,
@@ -29,8 +30,8 @@ def resolve_run_scope(spark: SparkSession, folder: str) -> DataFrame:
 def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on the shape of every landed response."""
     return response_headers(read_table(spark, folder, API_RESPONSES)).select(
-        *("response_id", "run_id", "competition_code", "resource", "season_year"),
-        *("verdict", "n_elements"),
+        "response_id", "run_id", "competition_code", "resource", "season_year",
+        "verdict", "n_elements",
     )
 
 
@@ -41,23 +42,25 @@ def match_delete_guard(spark: SparkSession, folder: str) -> DataFrame:
     )
     lists = valid(headers, "matches")
     return guard.with_refusals(lists, guard.stale_matches(lists, held)).selectExpr(
-        *("response_id", "competition_code", "bigint(n_elements) AS n_received", "n_stored"),
-        *("bigint(size(stale_ids)) AS n_stale", "stale_ids", "refused"),
+        "response_id", "competition_code", "bigint(n_elements) AS n_received", "n_stored",
+        "bigint(size(stale_ids)) AS n_stale", "stale_ids", "refused",
     )
 
 
 def match_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each fetched match is new, changed, only restamped or identical, before loading."""
     responses = read_table(spark, folder, API_RESPONSES)
-    stored = read_table(spark, folder, RAW_MATCHES)
-    headers = materialize(response_headers(responses))
+    headers = materialize(response_headers(of_resource(responses, "matches")))
+    elements = merge.fetched_elements(headers, responses, MATCHES)
+    listed = merge.latest_rows(elements, MATCHES, per=["response_id"])
+    in_reach = merge.rows_in_reach(read_table(spark, folder, RAW_MATCHES), headers, MATCHES)
     change_kind = """CASE
         WHEN action = 'inserted' THEN 'new'
         WHEN action = 'updated' THEN 'changed'
         WHEN is_identical THEN 'identical'
         ELSE 'volatile_only'
     END"""
-    return compare_latest(headers, responses, stored, MATCHES, per=["response_id"]).selectExpr(
+    return merge.compare_rows(listed, in_reach, MATCHES).selectExpr(
         "response_id", "match_id", f"{change_kind} AS change_kind", "changed_fields"
     )
 
@@ -69,7 +72,7 @@ def skipped_standings_lines(spark: SparkSession, folder: str) -> DataFrame:
         with_table_lines(list_entries(documents))
         .where("skip_reason IS NOT NULL")
         .selectExpr(
-            *("response_id", "entry_index", "line_index", "competition_code", "season_id"),
+            "response_id", "entry_index", "line_index", "competition_code", "season_id",
             "skip_reason AS reason",
         )
     )

@@ -22,8 +22,8 @@ UNFETCHED = ("CAST(NULL AS timestamp_ntz) AS run_started_at", "bigint(NULL) AS r
 SIGHTING_BLOCK = "struct(date(run_started_at), hour(run_started_at), minute(run_started_at))"
 
 IS_VALID = "verdict = 'valid'"
-# A leftover file or a table that the source doesn't have is no reason to fail a run.
-IS_REJECTED = "verdict NOT IN ('valid', 'stray_file', 'not_found')"
+# A leftover file, a table that the source doesn't have, or an outdated one fails no run.
+IS_REJECTED = "verdict NOT IN ('valid', 'stray_file', 'not_found', 'superseded')"
 
 _ORIGIN = (*RESPONSE_ORDER, "run_id", "file_name", "competition_code", "resource", "season_year")
 
@@ -110,10 +110,17 @@ def valid(checked: DataFrame, resource: str) -> DataFrame:
     return checked.where(f"resource = '{resource}' AND {IS_VALID}")
 
 
+def of_resource(responses: DataFrame, resource: str) -> DataFrame:
+    """The responses for one resource, picked by name without reading their bodies."""
+    return responses.where(f"{FILE_RESOURCE} = '{resource}'")
+
+
 def with_bodies(headers: DataFrame, responses: DataFrame) -> DataFrame:
-    """Put the bodies back, one for each header."""
-    wanted = responses.join(headers.select("response_id"), "response_id", "semi")
-    bodies = wanted.select("response_id", "body").dropDuplicates(["response_id"])
+    """Put the bodies back, one for each header.
+
+    They compress so well that Spark might take them for small enough to broadcast; hence the hint.
+    """
+    bodies = responses.select("response_id", "body").dropDuplicates(["response_id"])
     return headers.join(bodies.hint("merge"), "response_id")
 
 
@@ -164,17 +171,18 @@ def with_table_lines(entries: DataFrame) -> DataFrame:
 
 def valid_documents(responses: DataFrame, resource: str) -> DataFrame:
     """The valid responses of one resource with their bodies, each once."""
-    named_so = responses.where(f"{FILE_RESOURCE} = '{resource}'")
-    return check_responses(named_so.dropDuplicates(["response_id"])).where(IS_VALID)
+    distinct = of_resource(responses, resource).dropDuplicates(["response_id"])
+    return check_responses(distinct).where(IS_VALID)
 
 
 def typed_entries(responses: DataFrame, resource: str, fields: Mapping[str, Field]) -> DataFrame:
     """One row per team or match in the valid responses, with typed `fields` instead of a text."""
     listed = {name: field.in_list(resource) for name, field in fields.items()}
     kept = (*RESPONSE_ORDER, "competition_code")
+    entries = f"arrays_zip(ids, {', '.join(fields)})"
     return (
         unpack(valid_documents(responses, resource).select(*kept, "ids", "body"), listed, "body")
-        .selectExpr(*kept, f"posexplode(arrays_zip(ids, {', '.join(fields)})) AS (entry_index, entry)")
+        .selectExpr(*kept, f"posexplode({entries}) AS (entry_index, entry)")
         .select(*kept, "entry_index", "entry.*")
         .withColumnRenamed("ids", "entity_id")
     )

@@ -1,20 +1,25 @@
 """Write rows as files with given names, which Spark's own writers can't."""
 
 import uuid
-from collections.abc import Iterable
-from urllib.parse import urlsplit
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 
 
-def write_files(folder: str, documents: Iterable[tuple[str, str]]) -> None:
-    """Write each (name, text) into a folder given as a URI. A file appears whole or not at all."""
-    if urlsplit(folder).scheme == "file":
+def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each `body` to its `file_name` in a folder given as a URI, and pass the names on.
+
+    A file appears whole or not at all, so a task that is lost can simply run again.
+    """
+    if folder.startswith("file:"):
         system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
     else:
         system, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    for name, text in documents:
-        draft = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
-        with system.open_output_stream(draft) as stream:
-            stream.write(text.encode())
-        system.move(draft, f"{root}/{name}")
+    for batch in batches:
+        for name, body in zip(batch["file_name"], batch["body"], strict=True):
+            draft = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+            with system.open_output_stream(draft) as stream:
+                stream.write(body.as_buffer())
+            system.move(draft, f"{root}/{name}")
+        yield batch.select(["file_name"])

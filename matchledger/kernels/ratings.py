@@ -43,7 +43,7 @@ def elo(matches: pd.DataFrame) -> pd.DataFrame:
 def colley(matches: pd.DataFrame) -> pd.DataFrame:
     """Colley ratings within each season. All seasons form one sparse system, solved at once."""
     season = ["competition_code", "season_id"]
-    entries = pd.concat([matches[season].assign(team_id=matches[side]) for side in ("home", "away")])
+    entries = matches.melt(season, ["home", "away"], value_name="team_id")
     by_team = entries.groupby([*season, "team_id"])
     teams, sides = by_team.size().reset_index(name="n_games"), by_team.ngroup().to_numpy()
     opponents = np.roll(sides, len(matches))

@@ -52,7 +52,7 @@ def calendar_attributes(day: str) -> dict[str, str]:
 
 
 def date_dimension(stg_matches: DataFrame) -> DataFrame:
-    """A calendar without gaps that covers every season and every kickoff, also one out of season."""
+    """A gapless calendar that covers every season and every kickoff, also one out of season."""
     seasons = stg_matches.groupBy(*SEASON).agg(
         *named(**_SEASON_DATES, first_kickoff="min(kickoff_date)", last_kickoff="max(kickoff_date)")
     )

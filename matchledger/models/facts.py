@@ -34,7 +34,8 @@ def team_sides(matches: DataFrame) -> DataFrame:
             f"{other}_score_ft AS goals_against, {own}_points AS points)"
         )
 
-    sides = matches.selectExpr("*", f"inline(array({side('home', 'away')}, {side('away', 'home')}))")
+    both = f"array({side('home', 'away')}, {side('away', 'home')})"
+    sides = matches.selectExpr("*", f"inline({both})")
     return sides.select(
         "*",
         *named(

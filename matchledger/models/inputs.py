@@ -51,8 +51,12 @@ def read_competitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The typed layers and all seven marts by name, with the match payloads parsed once."""
-    stg_matches = materialize(staging.typed_matches(read_table(spark, folder, RAW_MATCHES)))
+    """The typed layers and all seven marts by name, with the match payloads parsed once.
+
+    The matches leave out the team names, which no mart and no check uses.
+    """
+    fields = [name for name in staging.MATCH_FIELDS if not name.endswith("_team_name")]
+    stg_matches = materialize(read_match_fields(spark, folder, *fields).drop("_source_file"))
     stg_teams = staging.typed_teams(read_table(spark, folder, RAW_TEAMS))
     marts = base_marts(read_table(spark, folder, COMPETITIONS), stg_teams, stg_matches)
     league = standings.standings_input(marts["fact_matches"])

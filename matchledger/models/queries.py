@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger import schemas
-from matchledger.models import dimensions, facts, inputs, staging, standings
+from matchledger.models import dimensions, facts, inputs, matchdays, staging
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import publish
 
@@ -58,9 +58,10 @@ def fact_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each matchday's progress and the date on which its league table is taken."""
-    return standings.matchday_calendar(inputs.read_league(spark, folder)).drop("_loaded_at")
+    calendar = matchdays.matchday_calendar(inputs.read_league(spark, folder))
+    return calendar.drop("last_played", "_loaded_at")
 
 
 def result_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The first league table that counts each result, and whether it was played off schedule."""
-    return standings.assign_results(inputs.read_standings_input(spark, folder, "match_id"))
+    return matchdays.assign_results(inputs.read_standings_input(spark, folder, "match_id"))

@@ -95,7 +95,8 @@ def typed_matches(raw_matches: DataFrame, *kept: str) -> DataFrame:
 
 def typed_teams(raw_teams: DataFrame) -> DataFrame:
     """stg_teams, with the competition that listed each team last."""
-    return unpack(raw_teams, TEAM_FIELDS).select("team_id", "competition_code", *TEAM_FIELDS, *AUDIT)
+    typed = unpack(raw_teams, TEAM_FIELDS)
+    return typed.select("team_id", "competition_code", *TEAM_FIELDS, *AUDIT)
 
 
 def typed_standings(raw_standings: DataFrame) -> DataFrame:

@@ -1,11 +1,4 @@
-"""League tables after every matchday.
-
-A matchday is only a label: some of its matches are postponed by months and others are brought
-forward. Each table is therefore a snapshot on a date and counts all results up to that date,
-whatever their label. When a postponed match is played at last, no past table changes.
-"""
-
-from collections.abc import Sequence
+"""League tables after every matchday, each as of the date that `matchdays` gives it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +6,11 @@ from pyspark.sql import functions as F
 from matchledger.functions.expressions import named, over
 from matchledger.functions.rules import IS_LEAGUE_MATCH, SIDE_FIGURES, TABLE_ORDER
 from matchledger.models.facts import league_matches, results, team_sides
-from matchledger.operators.frames import latest_per_key
+from matchledger.models.matchdays import calendar_from, daily_counts, matchday_calendar
 from matchledger.operators.hot_keys import join_summary, split_hot_keys, with_shared_rank
 from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
 from matchledger.sources.scratch import materialize
 
-# A result is on schedule if it lies at most this many days from its matchday's median date.
-ON_SCHEDULE_DAYS = 3
 # A season with more matches than this is spread over the cluster instead of given to one task.
 MAX_TASK_MATCHES = 200_000
 
@@ -29,112 +20,12 @@ _GOAL_DIFFERENCE = "goals_for - goals_against AS goal_difference"
 
 
 def standings_input(matches: DataFrame, *kept: str) -> DataFrame:
-    """The league matches, cut down to the columns that this module reads and any `kept` ones."""
+    """The league matches, cut down to the columns that league tables need and any `kept` ones."""
     sides = [f"{side}_{name}" for side in ("home", "away") for name in _SIDE_COLUMNS]
     shared = [*SNAPSHOT, "kickoff_date", "has_result", "_loaded_at"]
     return league_matches(matches).select(*kept, *shared, *sides)
 
 
-def _matchday_progress(league: DataFrame) -> DataFrame:
-    """Counts and dates of each matchday, the null one included.
-
-    Matches are first counted per day. From there on a season is no larger than its calendar,
-    however many teams it has, so one shuffle by season serves all the windows that follow.
-    """
-    days = (
-        league.groupBy(*SNAPSHOT, *named(result_date="if(has_result, kickoff_date, NULL)"))
-        .agg(*named(fixtures="count(*)", decided="count_if(has_result)", loaded="max(_loaded_at)"))
-        .repartition(*SEASON)
-    )
-    matchday = Window.partitionBy(*SNAPSHOT)
-    past_half = "2 * decided_so_far >= decided_in_all"
-    on_schedule = f"abs(datediff(result_date, median_date)) <= {ON_SCHEDULE_DAYS}"
-    return (
-        days.select(
-            "*",
-            *over(matchday.orderBy("result_date"), decided_so_far="sum(decided)"),
-            *over(matchday, decided_in_all="sum(decided)"),
-        )
-        .select("*", *over(matchday, median_date=f"min(if({past_half}, result_date, NULL))"))
-        .groupBy(*SNAPSHOT, "median_date")
-        .agg(
-            *named(
-                n_fixtures="sum(fixtures)",
-                n_results="sum(decided)",
-                is_played="matchday IS NOT NULL AND 2 * sum(decided) > sum(fixtures)",
-                round_end_date=f"max(result_date) FILTER (WHERE {on_schedule})",
-                first_result="min(result_date)",
-                last_result="max(result_date)",
-                loaded="max(loaded)",
-            )
-        )
-    )
-
-
-def matchday_calendar(league: DataFrame) -> DataFrame:
-    """Each matchday's progress, the date of its table, and its season's latest `_loaded_at`.
-
-    A matchday is played once most of its matches are results, and it ends with its last result on
-    schedule. Tables run up to the last played matchday, which takes the season's last result date
-    and so is always the current table. An earlier one takes the latest end so far; if none has
-    ended, the eve of the first result. Later matchdays have no `as_of_date`.
-    """
-    season = Window.partitionBy(*SEASON)
-    as_of_date = """CASE
-        WHEN matchday = last_played THEN season_last_result
-        WHEN matchday < last_played THEN coalesce(latest_end, date_sub(season_first_result, 1))
-    END"""
-    return (
-        _matchday_progress(league)
-        .select(
-            "*",
-            *over(season.orderBy("matchday"), latest_end="max(if(is_played, round_end_date, NULL))"),
-            *over(
-                season,
-                last_played="max(if(is_played, matchday, NULL))",
-                season_first_result="min(first_result)",
-                season_last_result="max(last_result)",
-                _loaded_at="max(loaded)",
-            ),
-        )
-        .where("matchday IS NOT NULL")
-        .select(
-            *SNAPSHOT,
-            "n_fixtures",
-            "n_results",
-            "is_played",
-            "median_date",
-            "round_end_date",
-            *named(as_of_date=as_of_date),
-            "_loaded_at",
-        )
-    )
-
-
-def assign_results(league: DataFrame) -> DataFrame:
-    """Each result with the first table that counts it and its distance from its own matchday."""
-    calendars = (
-        matchday_calendar(league)
-        .groupBy(*SEASON)
-        .agg(*named(days="sort_array(collect_list(struct(matchday, as_of_date, median_date)))"))
-    )
-    first_counting = "get(filter(days, day -> day.as_of_date >= kickoff_date), 0)"
-    own = "get(filter(days, day -> day.matchday = matchday), 0)"
-    return (
-        join_summary(results(league), calendars, SEASON, "left")
-        .select(
-            "match_id",
-            *SNAPSHOT,
-            "kickoff_date",
-            *named(
-                snapshot_matchday=f"{first_counting}.matchday",
-                days_from_round=f"datediff(kickoff_date, {own}.median_date)",
-            ),
-        )
-        .select("*", *named(off_schedule=f"abs(days_from_round) > {ON_SCHEDULE_DAYS}"))
-    )
-
-
 def _side_figures(league: DataFrame, *kept: str) -> DataFrame:
     return team_sides(results(league)).select(*kept, "team_id", *named(**SIDE_FIGURES))
 
@@ -150,9 +41,8 @@ def _running_totals(figures: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(league: DataFrame) -> DataFrame:
-    dated = matchday_calendar(league).where("as_of_date IS NOT NULL")
-    return dated.select(*SNAPSHOT, "as_of_date", "_loaded_at")
+def _snapshots(calendar: DataFrame) -> DataFrame:
+    return calendar.where("matchday <= last_played").select(*SNAPSHOT, "as_of_date", "_loaded_at")
 
 
 def _totals_as_of(steps_and_snapshots: DataFrame) -> DataFrame:
@@ -160,16 +50,19 @@ def _totals_as_of(steps_and_snapshots: DataFrame) -> DataFrame:
     started = "kickoff_date <= as_of_date"
     totals = {name: f"if({started}, {name}, 0)" for name in SIDE_FIGURES}
     return (
-        steps_and_snapshots.where(f"({started} OR step = 1) AND (as_of_date < next_date) IS NOT FALSE")
+        steps_and_snapshots.where(f"{started} OR step = 1")
+        .where("next_date IS NULL OR as_of_date < next_date")
         .select(*SNAPSHOT, "team_id", "as_of_date", "_loaded_at", *named(**totals))
         .selectExpr("*", _GOAL_DIFFERENCE)
     )
 
 
-def _ordinary_standings(league: DataFrame) -> DataFrame:
-    """For seasons that fit a task: one shuffle by season serves the totals, join and ranking."""
-    steps = _running_totals(_side_figures(league.repartition(*SEASON), *SEASON, "kickoff_date"))
-    lines = _totals_as_of(steps.join(_snapshots(league), list(SEASON)))
+def _ordinary_standings(league: DataFrame, n_tasks: int) -> DataFrame:
+    """For seasons that fit a task: calendar, totals, join and ranking share one partitioning."""
+    league = league.repartition(n_tasks, *SEASON)
+    steps = _running_totals(_side_figures(league, *SEASON, "kickoff_date"))
+    snapshots = _snapshots(calendar_from(daily_counts(league)))
+    lines = _totals_as_of(steps.join(snapshots.hint("merge"), list(SEASON)))
     table = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, TABLE_ORDER))
     return lines.select("*", *over(table, position="rank()"))
 
@@ -178,7 +71,8 @@ def _crowded_standings(league: DataFrame) -> DataFrame:
     """For seasons of any size: no step gathers a season, a snapshot or a team's matches."""
     figures = _side_figures(league, *SEASON, "kickoff_date")
     steps = _running_totals(figures.groupBy(*TEAM_SEASON, "kickoff_date").agg(*named(**_SUMS)))
-    lines = materialize(_totals_as_of(join_summary(steps, _snapshots(league), SEASON)))
+    snapshots = _snapshots(matchday_calendar(league))
+    lines = materialize(_totals_as_of(join_summary(steps, snapshots, SEASON)))
     return with_shared_rank(lines, SNAPSHOT, TABLE_ORDER, "position")
 
 
@@ -194,10 +88,10 @@ def standings_fact(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES)
     Teams level on points, goal difference and goals share a position. `league` is read several
     times, so it should come from a stored table.
     """
-    ordinary, crowded = split_hot_keys(league, SEASON, max_task_matches)
-    lines = _ordinary_standings(ordinary)
-    if crowded is not None:
-        lines = lines.unionByName(_crowded_standings(crowded))
+    seasons = split_hot_keys(league, SEASON, max_task_matches)
+    lines = _ordinary_standings(seasons.ordinary, seasons.n_tasks)
+    if seasons.hot is not None:
+        lines = lines.unionByName(_crowded_standings(seasons.hot))
     return _narrowed(lines).selectExpr(*FACT_STANDINGS.columns)
 
 
@@ -209,7 +103,7 @@ def team_totals(league: DataFrame) -> DataFrame:
 
 def current_totals(league: DataFrame) -> DataFrame:
     """The `latest_snapshot` of fact_standings without positions, at no cost for earlier ones."""
-    last = latest_per_key(_snapshots(league), SEASON, ["matchday"])
+    last = _snapshots(matchday_calendar(league).where("matchday = last_played"))
     return _narrowed(join_summary(team_totals(league), last, SEASON))
 
 
@@ -249,7 +143,8 @@ def outdated_seasons(matches: DataFrame, built: DataFrame) -> DataFrame:
     mark = built.selectExpr("coalesce(max(_loaded_at), TIMESTAMP_NTZ '1900-01-01')").scalar()
     return (
         loaded.join(counted, list(SEASON), "full")
-        .select(*SEASON, (F.col("newest") > mark).alias("has_newer_rows"), "sides_now", "sides_built")
+        .withColumn("has_newer_rows", F.col("newest") > mark)
+        .select(*SEASON, "has_newer_rows", "sides_now", "sides_built")
         .fillna({"has_newer_rows": False, "sides_now": 0, "sides_built": 0})
         .where("has_newer_rows OR sides_now != sides_built")
     )

@@ -36,21 +36,22 @@ def replacement(rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
     return union_all([written, cleared.withColumn(ACTION, F.lit("deleted"))])
 
 
-def written_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{ACTION} != 'deleted'")
-
-
-def with_actions(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The table after some change sets, oldest first, with each row's action or else `kept`.
+def combine_changes(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One change set that does what several do in turn.
 
     Each row passes one anti join at most, against the keys of all later changes.
     """
-    layers = [stored.withColumn(ACTION, F.lit("kept")), *map(written_rows, changes)]
     surviving = [
         join_summary(rows, union_all(changes[age:]).select(*key).distinct(), key, "anti")
-        for age, rows in enumerate(layers[:-1])
+        for age, rows in enumerate(changes[:-1], start=1)
     ]
-    return union_all([*surviving, layers[-1]]).select(*stored.columns, ACTION)
+    return union_all([*surviving, changes[-1]])
+
+
+def with_actions(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The table after some change sets, oldest first, with each row's action or else `kept`."""
+    combined = combine_changes([stored.withColumn(ACTION, F.lit("kept")), *changes], key)
+    return combined.where(f"{ACTION} != 'deleted'").selectExpr(*stored.columns, ACTION)
 
 
 def apply_changes(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float)
     has the other entries as `node`, `other` and `weight`. Each iteration is one join and one sum,
     and they go on until no equation is off by more than `tolerance`.
     """
-    state = materialize(unknowns.select("*", *named(solution="0D", residual="target", direction="0D")))
+    start = named(solution="0D", residual="target", direction="0D")
+    state = materialize(unknowns.select("*", *start))
     previous_energy = 1.0
     while True:
         error, energy = state.selectExpr(
@@ -24,7 +25,8 @@ def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float)
             return state.select(*unknowns.columns, "solution")
 
         turn = F.lit(energy / previous_energy)
-        state = state.withColumn("direction", F.expr("residual / diagonal") + turn * F.col("direction"))
+        direction = F.expr("residual / diagonal") + turn * F.col("direction")
+        state = state.withColumn("direction", direction)
         pulls = (
             links.join(state.selectExpr("node AS other", "direction"), "other")
             .groupBy("node")

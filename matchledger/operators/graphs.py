@@ -33,8 +33,9 @@ def connected_components(
     def ranked(end: str) -> str:
         return f"struct(xxhash64({seed}, {end}) AS priority, {end} AS id)"
 
+    lower_end = f"least({ranked('a')}, {ranked('b')})"
     merged = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS low")
+        edges.select(*named(node="explode(array(a, b))", low=lower_end))
         .groupBy("node")
         .agg(*named(target="min_by(low.id, low.priority)"))
     )

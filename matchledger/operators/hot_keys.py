@@ -5,16 +5,19 @@ placeholder team can be far too much for that. These operators give the same row
 forms without ever gathering a key.
 """
 
-import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import named, over
+from matchledger.functions.expressions import named, over, preceding, total
 from matchledger.sources.scratch import materialize
 
+# This many narrow rows are about as much as a task sorts without spilling.
+ROWS_PER_TASK = 2_000_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
@@ -31,38 +34,39 @@ def join_summary(
     return rows.join(keyed, F.expr(f"{packed} = _key"), how).drop("_key")
 
 
-def split_hot_keys(
-    rows: DataFrame, key: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most `max_rows` rows, and all others if there are any.
+class KeySplit(NamedTuple):
+    """Rows that are safe to gather by key in `n_tasks` tasks, and the others if there are any."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    n_tasks: int
 
-    This counts the keys right away. The first part is then known to be safe to gather by key.
-    """
-    hot = rows.groupBy(*key).count().where(f"count > {max_rows}").drop("count")
-    if hot.isEmpty():
-        return rows, None
-    hot = materialize(hot)
-    return join_summary(rows, hot, key, "anti"), join_summary(rows, hot, key, "semi")
+
+def split_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> KeySplit:
+    """Count the keys right away and split off those with more rows than a task should get."""
+    sizes = rows.groupBy(*key).count()
+    n_rows, largest = sizes.selectExpr(total("count"), "coalesce(max(count), 0)").first()
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    if largest <= max_rows:
+        return KeySplit(rows, None, n_tasks)
+    hot = materialize(sizes.where(f"count > {max_rows}").drop("count"))
+    return KeySplit(*(join_summary(rows, hot, key, how) for how in ("anti", "semi")), n_tasks)
 
 
 def apply_to_whole_keys(
-    rows: DataFrame,
+    split: KeySplit,
     key: Sequence[str],
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
-    rows_per_call: int,
 ) -> DataFrame:
-    """Like `applyInPandas`, but each call gets many whole keys, about `rows_per_call` rows at most.
+    """`applyInPandas` for the ordinary keys, with a task's worth of whole keys in each call.
 
-    NumPy then works on long arrays however small the keys are. Use `split_hot_keys` first.
+    NumPy then works on long arrays however small the keys are.
     """
-    calls_per_core = 4
-    calls = max(
-        calls_per_core * rows.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(rows.count() / rows_per_call),
-    )
-    bucket = F.pmod(F.xxhash64(*key), F.lit(calls)).alias("_bucket")
-    return rows.select("*", bucket).groupBy("_bucket").applyInPandas(function, schema)
+    # More buckets than tasks even out the luck of hashing.
+    bucket = F.pmod(F.xxhash64(*key), F.lit(4 * split.n_tasks))
+    bucketed = split.ordinary.withColumn("_bucket", bucket).repartition(split.n_tasks, "_bucket")
+    return bucketed.groupBy("_bucket").applyInPandas(function, schema)
 
 
 def with_shared_rank(
@@ -74,11 +78,7 @@ def with_shared_rank(
     the range of the scores and not on the size of the group.
     """
     levels = rows.groupBy(*group, *scores).count()
-    ahead = (
-        Window.partitionBy(*group)
-        .orderBy(*map(F.desc, scores))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    ahead = preceding(group, *map(F.desc, scores))
     rank = (F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1).cast("int")
     return join_summary(rows, levels.select(*group, *scores, rank.alias(name)), [*group, *scores])
 
@@ -90,8 +90,9 @@ def with_row_number(
 
     Rows are numbered inside their block and shifted by the sizes of the key's earlier blocks.
     """
-    earlier = Window.partitionBy(*key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = rows.groupBy(*key, block).count().select(*key, block, *over(earlier, _shift="sum(count)"))
+    earlier = preceding(key, block)
+    sizes = rows.groupBy(*key, block).count()
+    shifts = sizes.select(*key, block, *over(earlier, _shift="sum(count)"))
     return (
         join_summary(rows, shifts, [*key, block])
         .select("*", *over(Window.partitionBy(*key, block).orderBy(*order), _place="row_number()"))

@@ -18,15 +18,18 @@ from matchledger.reports import tables
 from matchledger.schemas import (
     API_RESPONSES,
     COMPETITIONS,
+    FACT_STANDINGS,
     LOAD_RUNS,
     RAW_MATCHES,
     RAW_STANDINGS,
     RAW_TEAMS,
     SEASON,
+    SNAPSHOT,
+    Table,
 )
 from matchledger.session import in_parallel
 from matchledger.sources.documents import utc_now, write_documents
-from matchledger.sources.scratch import materialize, scratch_folder
+from matchledger.sources.scratch import materialize, materialize_all, scratch_folder
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -96,13 +99,16 @@ def rebuild_from_cache(spark: SparkSession, folder: str) -> DataFrame:
 def _effect_of_load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The matches before and after a load that isn't stored, and the seasons that it outdates."""
     responses = read_table(spark, folder, API_RESPONSES)
-    frames = (inputs.read_matches(spark, folder), response_headers(responses))
-    before, headers = in_parallel(spark, [partial(materialize, rows) for rows in frames])
+    before, headers = materialize_all(
+        inputs.read_matches(spark, folder), response_headers(responses)
+    )
     batch = Batch(responses, headers, before.select("match_id", *SEASON))
     changes = batch.changes(MATCHES, batch.compare(MATCHES, read_table(spark, folder, RAW_MATCHES)))
-    typed = with_result(staging.with_match_fields(changes, *staging.RESULT_FIELDS).drop("payload"))
-    frames = (typed, standings.current_totals(standings.standings_input(before)))
-    typed, built = in_parallel(spark, [partial(materialize, rows) for rows in frames])
+    totals = standings.current_totals(standings.standings_input(before))
+    typed, built = materialize_all(
+        with_result(staging.with_match_fields(changes, *staging.RESULT_FIELDS).drop("payload")),
+        totals.select(*SNAPSHOT, "played", "_loaded_at"),
+    )
     after = apply_changes(before, [typed], RAW_MATCHES.key)
     return before, after, standings.outdated_seasons(after, built)
 
@@ -125,20 +131,38 @@ def standings_changes(spark: SparkSession, folder: str) -> DataFrame:
     return tables.standings_changes(old, new)
 
 
-def standings_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the standings, load the responses, and replace only the seasons that changed."""
-    warehouse = scratch_warehouse(spark, folder, RAW_MATCHES)
-    first = building.build_standings(warehouse, with_result(refresh_staging(warehouse)))
+def _warehouse_with_standings(spark: SparkSession, folder: str, *stored: Table) -> Warehouse:
+    """The state that an earlier night would have left: the given tables and their standings."""
+    warehouse = scratch_warehouse(spark, folder, RAW_MATCHES, *stored)
+    building.build_standings(warehouse, with_result(refresh_staging(warehouse)))
     warehouse.commit()
+    return warehouse
+
 
-    loading.load_table(warehouse, read_table(spark, folder, API_RESPONSES), MATCHES)
+def _load_and_refresh(warehouse: Warehouse, folder: str) -> DataFrame:
+    loading.load_table(warehouse, read_table(warehouse.spark, folder, API_RESPONSES), MATCHES)
     changes = building.refresh_standings(warehouse, with_result(refresh_staging(warehouse)))
     warehouse.commit()
+    return changes
+
+
+def standings_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the standings, load the responses, and replace only the seasons that changed."""
+    warehouse = _warehouse_with_standings(spark, folder)
+    first = warehouse.read(FACT_STANDINGS)
+    changes = _load_and_refresh(warehouse, folder)
     return with_actions(first, [changes], SEASON).selectExpr(
         "* EXCEPT (action)", "action != 'kept' AS rebuilt"
     )
 
 
+def standings_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full rebuild would still change after an incremental one, to tell when one is due."""
+    warehouse = _warehouse_with_standings(spark, folder)
+    _load_and_refresh(warehouse, folder)
+    return building.standings_drift(warehouse)
+
+
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build and export the seven marts, and measure the export as read back."""
     warehouse = scratch_warehouse(spark, folder, RAW_TEAMS, RAW_MATCHES)
@@ -151,11 +175,9 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run a night on top of the stored tables and their standings, and sum up each season."""
-    warehouse = scratch_warehouse(spark, folder, RAW_TEAMS, RAW_MATCHES, RAW_STANDINGS, LOAD_RUNS)
-    building.build_standings(warehouse, with_result(refresh_staging(warehouse)))
-    warehouse.commit()
-
+    warehouse = _warehouse_with_standings(spark, folder, RAW_TEAMS, RAW_STANDINGS, LOAD_RUNS)
+    responses = read_table(spark, folder, API_RESPONSES)
+    competitions = read_table(spark, folder, COMPETITIONS)
     target = scratch_folder(spark)
-    responses, competitions = (read_table(spark, folder, t) for t in (API_RESPONSES, COMPETITIONS))
     nightly.run_night(warehouse, utc_now().date(), responses, competitions, target)
     return nightly.season_overview(Warehouse(spark, target))

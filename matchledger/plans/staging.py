@@ -1,4 +1,4 @@
-"""Keep the typed matches stored, so that a payload is parsed when it changes and not every night."""
+"""Keep the typed matches stored, so that a payload is parsed when it changes, not every night."""
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +19,8 @@ def is_staged(warehouse: Warehouse) -> bool:
 def refresh_staging(warehouse: Warehouse, incremental: bool = True) -> DataFrame:
     """Bring the stored stg_matches up to date, from the latest change sets where possible."""
     folders, staged = warehouse.folders(RAW_MATCHES), warehouse.marks.get(_STAGED)
-    if incremental and staged and folders[: len(staged)] == staged:
-        for folder in folders[len(staged) :]:
+    if incremental and staged and folders[:1] == staged[:1]:
+        for folder in (folder for folder in folders if folder not in staged):
             changes = warehouse.read_changes(RAW_MATCHES, folder)
             warehouse.patch(STG_MATCHES, typed_matches(changes, ACTION))
     else:

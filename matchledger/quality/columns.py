@@ -1,4 +1,4 @@
-"""Checks that apply to any table. Each reads a model once, however many of its columns it covers."""
+"""Checks that apply to any table. Each reads a model once for all the columns that it covers."""
 
 from collections.abc import Mapping, Sequence
 

@@ -22,9 +22,11 @@ def unreadable_values(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values that are there but turn into null when typed; `$` for a payload that is no object."""
 
     def paths(table_name: str, rows: DataFrame) -> DataFrame:
-        typed = {n: field for n, field in PAYLOAD_FIELDS[table_name].items() if field.type != "string"}
+        fields = PAYLOAD_FIELDS[table_name]
+        typed = {name: field for name, field in fields.items() if field.type != "string"}
         lost = ", ".join(
-            f"if(document.{name} IS NOT NULL AND {from_text(f'document.{name}', field.type)} IS NULL, "
+            f"if(document.{name} IS NOT NULL "
+            f"AND {from_text(f'document.{name}', field.type)} IS NULL, "
             f"'{field.path}', NULL)"
             for name, field in typed.items()
         )
@@ -63,7 +65,7 @@ def field_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(*named(n_rows="sum(n)", first_loaded_at="min(first)"))
         .transform(join_summary, sizes, ["table_name"])
         .selectExpr(
-            *("table_name", "path", "json_type", "n_rows"),
-            *("n_rows / table_size AS share", "first_loaded_at"),
+            "table_name", "path", "json_type", "n_rows",
+            "n_rows / table_size AS share", "first_loaded_at",
         )
     )

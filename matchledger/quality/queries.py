@@ -1,7 +1,5 @@
 """The data checks, each as a query over a folder of input tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.models import inputs
@@ -11,8 +9,7 @@ from matchledger.models.standings import current_totals
 from matchledger.quality import columns, matches, payloads, standings
 from matchledger.quality.suite import run_suite
 from matchledger.schemas import RAW_MATCHES, RAW_STANDINGS, RAW_TEAMS
-from matchledger.session import in_parallel
-from matchledger.sources.scratch import materialize
+from matchledger.sources.scratch import materialize, materialize_all
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import scratch_warehouse
 
@@ -26,7 +23,7 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run every check, store its offending rows, and tell whether the build may be published."""
     models = inputs.read_models(spark, folder)
     costly = ("fact_standings", "stg_standings", "dim_teams", "dim_seasons", "dim_date")
-    stored = in_parallel(spark, [partial(materialize, models[name]) for name in costly])
+    stored = materialize_all(*(models[name] for name in costly))
     warehouse = scratch_warehouse(spark, folder)
     report = run_suite(warehouse, models | dict(zip(costly, stored, strict=True)))
     warehouse.commit()

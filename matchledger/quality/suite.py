@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.models.facts import league_matches
 from matchledger.models.standings import latest_snapshot
+from matchledger.operators.frames import row_counts
 from matchledger.quality import columns, matches, standings
 from matchledger.quality.columns import Models
 from matchledger.schemas import Table
@@ -75,11 +76,12 @@ class SuiteReport:
 def run_suite(warehouse: Warehouse, models: Models) -> SuiteReport:
     """Run every check, and stage its offending rows as a table of its name in the audit area."""
 
-    def run(name: str) -> int:
+    def run(name: str) -> DataFrame:
         offending = CHECKS[name](models)
-        count = warehouse.write(Table.like(offending, "audit", name), offending).count()
-        log.log(logging.WARNING if count else logging.INFO, "%s: %d violations", name, count)
-        return count
+        return warehouse.write(Table.like(offending, "audit", name), offending)
 
-    counts = in_parallel(warehouse.spark, [partial(run, name) for name in CHECKS])
-    return SuiteReport(dict(zip(CHECKS, counts, strict=True)))
+    stored = in_parallel(warehouse.spark, [partial(run, name) for name in CHECKS])
+    report = SuiteReport(row_counts(dict(zip(CHECKS, stored, strict=True))))
+    for name in report.failed:
+        log.warning("%s failed with %d rows", name, report.violations[name])
+    return report

@@ -54,10 +54,10 @@ def star_report(
         .join(hosts, "home_team_id", "left")
         .join(guests, "away_team_id", "left")
         .selectExpr(
-            *("match_id", "competition_name", "season_label"),
-            *("kickoff_date", "day_name", "is_weekend", "week_start"),
-            *("home_team_name", "away_team_name", "venue"),
-            *("status", "home_score_ft", "away_score_ft"),
+            "match_id", "competition_name", "season_label",
+            "kickoff_date", "day_name", "is_weekend", "week_start",
+            "home_team_name", "away_team_name", "venue",
+            "status", "home_score_ft", "away_score_ft",
         )
     )
 
@@ -98,7 +98,7 @@ def overdue_results(matches: DataFrame, now: Column) -> DataFrame:
         .withColumn("checked_at", now)
         .where(f"kickoff_utc < checked_at - INTERVAL {OVERDUE_HOURS} HOURS")
         .select(
-            *("match_id", *SEASON, "matchday", "kickoff_utc", "status"),
+            "match_id", *SEASON, "matchday", "kickoff_utc", "status",
             *named(days_overdue="datediff(date(checked_at), kickoff_date)", has_score=HAS_SCORES),
         )
     )

@@ -6,7 +6,7 @@ history in one task. They work through each of its days first and then along the
 
 from pyspark.sql import DataFrame, Window
 
-from matchledger.functions.expressions import named, over, total
+from matchledger.functions.expressions import named, over, preceding, total
 from matchledger.functions.rules import outcome, outcome_points
 from matchledger.models.facts import results, scored_results, team_sides
 from matchledger.operators.hot_keys import join_summary, with_neighbours
@@ -39,8 +39,9 @@ def team_form(league: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     margins = ["margin", *earlier]
     outcomes = [outcome(margin, "0") for margin in margins]
     goal_difference = " + ".join(f"coalesce({margin}, 0)" for margin in margins)
-    return with_neighbours(sides, ["team_id", *SEASON], "kickoff_date", MATCH_ORDER, **earlier).select(
-        *("match_id", "team_id", *SEASON, "kickoff_utc"),
+    recent = with_neighbours(sides, ["team_id", *SEASON], "kickoff_date", MATCH_ORDER, **earlier)
+    return recent.select(
+        "match_id", "team_id", *SEASON, "kickoff_utc",
         *named(
             n_games=" + ".join(f"int({margin} IS NOT NULL)" for margin in margins),
             form=f"concat_ws(',', {', '.join(outcomes)})",
@@ -92,11 +93,7 @@ def _daily_runs(sides: DataFrame) -> DataFrame:
 
 def _with_carried_runs(days: DataFrame) -> DataFrame:
     """Add the length of each run that a team brings into a day, and when the winning one began."""
-    earlier = (
-        Window.partitionBy("team_id")
-        .orderBy("kickoff_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = preceding(["team_id"], "kickoff_date")
     last_breaks = {
         f"{run}_break": f"max(if({run}_closing < games, before + games - {run}_closing, 0))"
         for run in _RUNS
@@ -135,7 +132,7 @@ def team_streaks(league: DataFrame) -> DataFrame:
                 longest_unbeaten_run=longest("unbeaten"),
                 longest_losing_run=longest("losing"),
                 win_run_start=f"min(if({length} > 0, struct(-{length}, {start} AS day), NULL)).day",
-                current_outcome=f"CASE WHEN {wins} > 0 THEN 'W' WHEN {draws} > 0 THEN 'D' ELSE 'L' END",
+                current_outcome=f"if({wins} > 0, 'W', if({draws} > 0, 'D', 'L'))",
                 current_run=f"greatest({wins}, {draws}, {losses})",
             )
         )
@@ -161,7 +158,7 @@ def _memberships(league: DataFrame) -> DataFrame:
 
 
 def season_turnover(league: DataFrame) -> DataFrame:
-    """The teams that joined or left a competition from one season to the next, and whence or where."""
+    """The teams that joined or left a competition between seasons, with their other competition."""
     members = materialize(_memberships(league))
     seasons = members.groupBy(*SEASON).agg(
         *named(opening="min(first_kickoff)", opening_day="date(min(first_kickoff))")

@@ -1,9 +1,12 @@
 """Reports over fact_standings. Its rows are cumulative, so they pick snapshots and never add."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 
 from matchledger.functions.expressions import named, over
 from matchledger.functions.rules import SIDE_FIGURES, WIN_POINTS
+from matchledger.models.standings import latest_snapshot
 from matchledger.operators.hot_keys import join_summary
 from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
 
@@ -23,32 +26,32 @@ def named_table(
         .join(teams.select("team_id", "team_name"), "team_id", "left")
         .select(
             *TEAM_SEASON,
-            *("competition_name", "season_label", "team_name", "matchday", "as_of_date"),
-            *("position", "played", "won", "drawn", "lost", "goal_difference", "points"),
+            "competition_name", "season_label", "team_name", "matchday", "as_of_date",
+            "position", "played", "won", "drawn", "lost", "goal_difference", "points",
             *named(points_behind="leading_points - points"),
         )
     )
 
 
-def with_next_snapshot(standings: DataFrame) -> DataFrame:
-    """Add `next_date`, on which a row stops being the table in force; null for the current one."""
-    by_matchday = Window.partitionBy(*TEAM_SEASON).orderBy("matchday")
-    return standings.select("*", *over(by_matchday, next_date="lead(as_of_date)"))
+def tables_on(standings: DataFrame, day: date) -> DataFrame:
+    """Each season's table as it stood on a day; a season that had none yet gives no rows."""
+    return latest_snapshot(standings.where(f"as_of_date <= DATE '{day}'"))
 
 
 def month_end_tables(standings: DataFrame) -> DataFrame:
     """The table in force on the last day of each month from a season's first to its last."""
+    by_matchday = Window.partitionBy(*TEAM_SEASON).orderBy("matchday")
     month = "trunc(as_of_date, 'MONTH')"
     months_in_force = f"coalesce(int(months_between(trunc(next_date, 'MONTH'), {month})), 1)"
     return (
-        with_next_snapshot(standings)
+        standings.select("*", *over(by_matchday, next_date="lead(as_of_date)"))
         .where("(next_date > last_day(as_of_date)) IS NOT FALSE")
         .select("*", *named(months_on=f"explode(sequence(0, {months_in_force} - 1))"))
         .select(
             *SEASON,
             *named(on_date="last_day(add_months(as_of_date, months_on))"),
-            *("team_id", "matchday", "as_of_date"),
-            *("played", "goal_difference", "points", "position"),
+            "team_id", "matchday", "as_of_date",
+            "played", "goal_difference", "points", "position",
         )
     )
 
@@ -61,7 +64,7 @@ def games_in_hand(standings: DataFrame) -> DataFrame:
         .where("played < most_played")
         .selectExpr(
             *SNAPSHOT,
-            *("team_id", "as_of_date", "played", "most_played"),
+            "team_id", "as_of_date", "played", "most_played",
             "most_played - played AS games_in_hand",
             "points",
             f"points + {WIN_POINTS} * (most_played - played) AS possible_points",
@@ -111,8 +114,8 @@ def pre_match_positions(league: DataFrame, standings: DataFrame) -> DataFrame:
         lines = standings.selectExpr(*SNAPSHOT, *figures)
         rows = rows.join(lines, [f"{side}_team_id", *SNAPSHOT], "left")
     return rows.selectExpr(
-        *("match_id", "kickoff_date", "matchday AS snapshot_matchday", "as_of_date"),
-        *("home_position", "home_points", "away_position", "away_points"),
+        "match_id", "kickoff_date", "matchday AS snapshot_matchday", "as_of_date",
+        "home_position", "home_points", "away_position", "away_points",
     )
 
 

@@ -101,7 +101,7 @@ def remaining_schedule(league: DataFrame) -> DataFrame:
         .fillna(0, ["points", "leading_points"])
         .select(
             *TEAM_SEASON,
-            *("points", "n_open", "n_open_home"),
+            "points", "n_open", "n_open_home",
             *named(
                 max_points=max_points,
                 can_reach_leader=f"{max_points} >= leading_points",

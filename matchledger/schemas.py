@@ -40,6 +40,10 @@ class Table:
     def columns(self) -> dict[str, str]:
         return dict(column.split() for column in self.ddl.split(", "))
 
+    @property
+    def holds_json(self) -> bool:
+        return not self.columns.keys().isdisjoint({"payload", "body"})
+
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return spark.range(1).selectExpr(*nulls).limit(0)
@@ -127,7 +131,7 @@ RESPONSE_LOG = Table(
     "response_log",
     ("run_id", "response_id"),
     "run_id string, response_id bigint, run_started_at timestamp_ntz, file_name string, "
-    "verdict string",
+    "verdict string, is_loaded boolean",
 )
 
 STG_MATCHES = Table(

@@ -15,8 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Compressed JSON is much work per byte, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Checkpoints are removed once nothing refers to them, which matters to a long-running stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One build compiles several hundred stages, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,7 +27,8 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("matchledger").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("matchledger").config(map=SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -5,19 +5,25 @@ a cache, that survives the loss of executors and leaves nothing for the caller t
 """
 
 import tempfile
+import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchledger.session import in_parallel
 from matchledger.sources import files
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="matchledger-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            shared = spark.conf.get("spark.checkpoint.dir", None)
+            if not shared and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="matchledger-"))
     return context.getCheckpointDir()
 
 
@@ -32,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, but a filter on `column` then reads only its own share of the rows."""
     spark = rows.sparkSession

@@ -1,5 +1,6 @@
 """Read input tables with their declared schemas."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchledger.schemas import COMPETITIONS, Table
+from matchledger.sources import files
 
 # CSV as spreadsheets write it: quotes doubled, line breaks allowed in quotes, spaces significant.
 CSV_DIALECT = {
@@ -17,15 +19,34 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The smallest piece that Spark cuts a file into by default, and what is worth a task of parsing.
+_MIN_SPLIT_BYTES = 4 * 2**20
+_JSON_BYTES_PER_TASK = 400 * 2**10
 
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Parquet data with a table's declared columns.
+
+    Spark splits files by their size on disk, but compressed JSON is much work per byte. A table
+    of JSON texts that is too small to keep the cores busy that way is spread over them first.
+    """
+    rows = spark.read.schema(table.ddl).parquet(*paths)
+    cores = spark.sparkContext.defaultParallelism
+    if not table.holds_json or 2 * len(rows.inputFiles()) > cores:
+        return rows
+    size = sum(files.size_of(spark, path) for path in paths)
+    scan_tasks = math.ceil(size / _MIN_SPLIT_BYTES)
+    parse_tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(parse_tasks, *table.key) if parse_tasks >= 2 * scan_tasks > 0 else rows
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The file or data set NAME.parquet of a folder of input tables."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    return read_parquet(spark, table, table_path(folder, table))
 
 
 def read_competition_list(spark: SparkSession, path: str) -> DataFrame:

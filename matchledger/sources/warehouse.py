@@ -12,14 +12,16 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.operators.changes import ACTION, apply_changes
+from matchledger.operators.changes import ACTION, apply_changes, combine_changes
 from matchledger.schemas import Table
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_folder
-from matchledger.sources.tables import table_path
+from matchledger.sources.tables import read_parquet, table_path
 
-# A table is rewritten into one folder once it is spread over more than this many.
+# Once a table has more folders than this, all but the first are folded into one. The first is
+# rewritten with them only if they have grown to this share of its size.
 MAX_FOLDERS = 8
+REWRITE_SHARE = 0.25
 
 
 class ConcurrentCommit(RuntimeError):
@@ -73,9 +75,10 @@ class Warehouse:
             return table.empty(self.spark)
         entry = self._checked_entry(table)
         if not entry.patch_key:
-            return self._scan(table.ddl, entry.folders)
+            return read_parquet(self.spark, table, *map(self.locate, entry.folders))
         changes = [self.read_changes(table, folder) for folder in entry.folders[1:]]
-        return apply_changes(self._scan(table.ddl, entry.folders[:1]), changes, entry.patch_key)
+        base = read_parquet(self.spark, table, self.locate(entry.folders[0]))
+        return apply_changes(base, changes, entry.patch_key)
 
     def read_changes(self, table: Table, folder: str) -> DataFrame:
         """The change set that `patch` stored in one of the table's folders."""
@@ -83,7 +86,8 @@ class Warehouse:
 
     def attach(self, table: Table, path: str) -> None:
         """Take existing Parquet data as a table's content, without copying or changing it."""
-        self._entries[table.name] = _Entry(table.area, table.ddl, [files.qualified(self.spark, path)])
+        folders = [files.qualified(self.spark, path)]
+        self._entries[table.name] = _Entry(table.area, table.ddl, folders)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage `rows` as the whole table and return them as written."""
@@ -158,9 +162,22 @@ class Warehouse:
         entry = replace(entry, folders=[*entry.folders, folder], patch_key=patch_key)
         self._entries[table.name] = entry
         if len(entry.folders) > MAX_FOLDERS:
-            self.write(table, self.read(table))
+            self._fold(table, entry)
         return folder
 
+    def _fold(self, table: Table, entry: _Entry) -> None:
+        first, *later = entry.folders
+        sizes = [files.size_of(self.spark, self.locate(folder)) for folder in entry.folders]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            self.write(table, self.read(table))
+            return
+        self._entries[table.name] = replace(entry, folders=[first])
+        if entry.patch_key:
+            changes = [self.read_changes(table, folder) for folder in later]
+            self.patch(table, combine_changes(changes, entry.patch_key), entry.patch_key)
+        else:
+            self.append(table, self._scan(table.ddl, later))
+
 
 def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     """A warehouse in scratch space that starts out with some input tables of `folder`."""

@@ -35,8 +35,8 @@ def period_health(runs: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            *("window.start AS period_start", "window.end AS period_end", "n_runs", "n_failed"),
-            *("n_failed / n_runs AS failure_rate", "rows_changed", "rows_deleted"),
+            "window.start AS period_start", "window.end AS period_end", "n_runs", "n_failed",
+            "n_failed / n_runs AS failure_rate", "rows_changed", "rows_deleted",
             "n_failed = n_runs AS alert",
         )
     )

@@ -51,7 +51,8 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
     )
     for ours, theirs in zip(found, expected, strict=False):
         if ours != theirs:
-            close = {n: pytest.approx(v, rel=1e-9) for n, v in theirs.items() if isinstance(v, float)}
+            floats = [name for name, value in theirs.items() if isinstance(value, float)]
+            close = {name: pytest.approx(theirs[name], rel=1e-9) for name in floats}
             assert ours == theirs | close
     assert len(found) == len(expected)
 
@@ -59,5 +60,6 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
 def assert_matches_sql(found: DataFrame, sql: str, folder: str) -> None:
     """Names, order and types of the columns must agree as well as the rows."""
     ours, theirs = found.toArrow(), run_sql(sql, folder)
-    assert [(f.name, f.type.id) for f in ours.schema] == [(f.name, f.type.id) for f in theirs.schema]
+    assert ours.column_names == theirs.column_names
+    assert [kind.id for kind in ours.schema.types] == [kind.id for kind in theirs.schema.types]
     assert_same_rows(ours.to_pylist(), theirs.to_pylist())

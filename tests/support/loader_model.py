@@ -50,7 +50,8 @@ class Response:
         self.document = decode(self.body)
         self.elements = field(self.document, self.resource or "")
         self.is_skipped = not name or self.http_status == 404
-        self.is_valid = self.http_status == 200 and isinstance(self.elements, list) and self._is_whole()
+        has_list = self.http_status == 200 and isinstance(self.elements, list)
+        self.is_valid = has_list and self._is_whole()
 
     def _is_whole(self) -> bool:
         if self.resource == "standings":
@@ -65,7 +66,10 @@ class Response:
         stamp["_loaded_at"] = self.run_started_at
         if self.resource != "standings":
             (key,) = KEYS[self.resource]
-            return [stamp | {key: integer(e, "id"), "payload": json.dumps(e)} for e in self.elements]
+            return [
+                stamp | {key: integer(element, "id"), "payload": json.dumps(element)}
+                for element in self.elements
+            ]
         stamp["season_id"] = integer(self.document, "season.id")
         stamp["matchday"] = integer(self.document, "season.currentMatchday") or 0
         return [

@@ -89,8 +89,10 @@ def _fixture_list(random: Random, own: list[dict], everything: list[dict]) -> di
     listed = copy.deepcopy(own)
     for _ in range(random.choice([0, 0, 1, 2, 3, 7])):
         listed.pop(random.randrange(len(listed)))
-    listed += [dict(random.choice(own), id=random.randrange(20)) for _ in range(random.randrange(3))]
-    listed += copy.deepcopy(random.sample(own, 2) + random.sample(everything, random.random() < 0.1))
+    for _ in range(random.randrange(3)):
+        listed.append(dict(random.choice(own), id=random.randrange(20)))
+    repeated, moved = random.sample(own, 2), random.sample(everything, random.random() < 0.1)
+    listed += copy.deepcopy(repeated + moved)
     for game in random.sample(listed, len(listed) // 2):
         game["lastUpdated"] = "2026-12-05T00:00:00Z"
     for game in random.sample(listed, len(listed) // 3):
@@ -113,7 +115,8 @@ def _tables(random: Random, season: int) -> dict:
     ]
     entries += random.sample([None, 3, {"type": "AWAY"}, {"type": "AWAY", "table": [None, 1]}], 1)
     number = random.choice([season] * 20 + [0, None])
-    return {"season": {"id": number, "currentMatchday": random.choice([None, 8])}, "standings": entries}
+    matchday = random.choice([None, 8])
+    return {"season": {"id": number, "currentMatchday": matchday}, "standings": entries}
 
 
 def _responses(random: Random, seasons: dict[tuple[str, int], list[dict]]) -> list[dict]:
@@ -137,17 +140,19 @@ def _responses(random: Random, seasons: dict[tuple[str, int], list[dict]]) -> li
         name = f"{random.choice([code] * 9 + ['NEW'])}_{resource}{ending}"
         status = random.choice([200] * 40 + [404, 404, 500])
         hours = 6 * (run % 11) + random.choice([0] * 9 + [24])
-        rows.append(response(number, None if status == 404 else text, name, f"r{run}", hours, status))
+        text = None if status == 404 else text
+        rows.append(response(number, text, name, f"r{run}", hours, status))
     return rows + random.sample(rows, 15)
 
 
 def _log(random: Random) -> list[dict]:
-    lines = ["AA/teams: a: b ", "AA/teams: ", "B2/matches: late\r", "aa/teams: no", "AA/teams:no", ""]
+    lines = ["AA/teams: a: b ", "AA/teams: ", "B2/matches: late\r", "aa/teams: x", "AA/teams:x", ""]
     return [
         logged_run(
             f"old{number}",
             FIRST_NIGHT
-            - timedelta(days=random.choice([1, 2, 7, 8, 12]), minutes=random.choice([0, 9, 10, 120])),
+            - timedelta(days=random.choice([1, 2, 7, 8, 12]))
+            - timedelta(minutes=random.choice([0, 9, 10, 120])),
             random.choice(["success", "failed", "Success"]),
             failures=random.choice([None, "\n".join(random.choices(lines, k=3))]),
         )

@@ -111,3 +111,19 @@ def logged_run(run_id: str, finished_at: datetime, status="success", **fields) -
     times = {"started_at": finished_at - timedelta(minutes=1), "finished_at": finished_at}
     entry = {"run_id": run_id, "status": status, "is_refresh": True}
     return entry | times | dict.fromkeys(counts, 1) | fields
+
+
+def clean_league() -> list[dict]:
+    """The three responses of a two-team season that passes every data check."""
+    teams = [{"id": team, "name": f"Team {team}"} for team in (1, 2)]
+    matches = [match(1, 1, 2, (2, 0), "2026-08-01"), match(2, 2, 1, (1, 1), "2026-08-08", 2)]
+    lines = [
+        {"team": {"id": 1}, "playedGames": 2, "points": 4, "goalDifference": 2, "goalsFor": 3},
+        {"team": {"id": 2}, "playedGames": 2, "points": 1, "goalDifference": -2, "goalsFor": 1},
+    ]
+    tables = {"season": {"id": 7}, "standings": [{"type": "TOTAL", "table": lines}]}
+    return [
+        response(1, teams, "AA_teams.json"),
+        response(2, matches),
+        response(3, tables, "AA_standings.json"),
+    ]
