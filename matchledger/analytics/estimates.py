@@ -8,6 +8,8 @@ from matchledger.models.facts import results
 
 # 2^15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
+# The tasks' sketches are first merged in this many shares, so that no task has to take them all.
+MERGE_SHARES = 256
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
 DELAY_PERCENTILES = (50, 90, 99)
@@ -21,7 +23,8 @@ def active_teams(league: DataFrame) -> DataFrame:
     teams = "hll_union(hll_union_agg(hosts), hll_union_agg(guests))"
     return (
         results(league)
-        .groupBy(*named(first_day="trunc(kickoff_date, 'MONTH')"))
+        .select("*", *named(share=f"spark_partition_id() % {MERGE_SHARES}"))
+        .groupBy("share", *named(first_day="trunc(kickoff_date, 'MONTH')"))
         .agg(*named(n="count(*)", **sketches))
         .select("*", *named(year="left(string(first_day), 4)", month="left(string(first_day), 7)"))
         .rollup("year", "month")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from matchledger.functions.expressions import named
 from matchledger.functions.json_fields import unpack
-from matchledger.ingest.responses import RESPONSE_ORDER, SIGHTING_BLOCK, sightings
+from matchledger.ingest.responses import RESPONSE_ORDER, sightings
 from matchledger.models.staging import TEAM_FIELDS
 from matchledger.operators.frames import union_all
-from matchledger.operators.hot_keys import with_neighbours, with_row_number
+from matchledger.operators.ordered import with_neighbours, with_running_counts
 from matchledger.schemas import Table
-from matchledger.sources.scratch import materialize
 
 TRACKED = ("team_name", "venue", "club_colors", "website")
 TEAM_HISTORY = Table(
@@ -31,13 +30,12 @@ def team_versions(raw_teams: DataFrame, responses: DataFrame) -> DataFrame:
         *named(
             state=f"struct({', '.join(TRACKED)})",
             valid_from="coalesce(run_started_at, _loaded_at)",
-            block=SIGHTING_BLOCK,
         ),
     )
-    in_order = (["team_id"], "block", RESPONSE_ORDER)
+    in_order = (["team_id"], RESPONSE_ORDER)
     starts = with_neighbours(seen, *in_order, previous=("state", 1)).where("NOT state <=> previous")
-    versions = materialize(with_neighbours(starts, *in_order, valid_to=("valid_from", -1)))
-    return with_row_number(versions, *in_order, "version_no").selectExpr(
-        "team_id", "version_no", "state.*", "valid_from", "valid_to",
+    versions = with_neighbours(starts.drop("previous"), *in_order, valid_to=("valid_from", -1))
+    return with_running_counts(versions, *in_order, number="true").selectExpr(
+        "team_id", "int(number) AS version_no", "state.*", "valid_from", "valid_to",
         "valid_to IS NULL AS is_current",
     )

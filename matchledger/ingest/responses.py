@@ -18,8 +18,6 @@ RESPONSE_ORDER = ("run_started_at", "response_id")
 ELEMENT_ORDER = (*RESPONSE_ORDER, "entry_index", "line_index")
 # A stored row comes before every response in that order.
 UNFETCHED = ("CAST(NULL AS timestamp_ntz) AS run_started_at", "bigint(NULL) AS response_id")
-# Cuts RESPONSE_ORDER into stretches; runs crowd into the minutes after midnight.
-SIGHTING_BLOCK = "struct(date(run_started_at), hour(run_started_at), minute(run_started_at))"
 
 IS_VALID = "verdict = 'valid'"
 # A leftover file, a table that the source doesn't have, or an outdated one fails no run.

@@ -7,12 +7,14 @@ from matchledger.functions.expressions import named, over
 from matchledger.functions.rules import IS_LEAGUE_MATCH, SIDE_FIGURES, TABLE_ORDER
 from matchledger.models.facts import league_matches, results, team_sides
 from matchledger.models.matchdays import calendar_from, daily_counts, matchday_calendar
-from matchledger.operators.hot_keys import join_summary, split_hot_keys, with_shared_rank
+from matchledger.operators.frames import broadcast_if_small
+from matchledger.operators.hot_keys import join_summary, split_hot_keys
+from matchledger.operators.ordered import with_shared_rank
 from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
 from matchledger.sources.scratch import materialize
 
 # A season with more matches than this is spread over the cluster instead of given to one task.
-MAX_TASK_MATCHES = 200_000
+MAX_TASK_MATCHES = 100_000
 
 _SIDE_COLUMNS = ("team_id", "score_ft", "points")
 _SUMS = {name: f"sum({name})" for name in SIDE_FIGURES}
@@ -71,8 +73,8 @@ def _crowded_standings(league: DataFrame) -> DataFrame:
     """For seasons of any size: no step gathers a season, a snapshot or a team's matches."""
     figures = _side_figures(league, *SEASON, "kickoff_date")
     steps = _running_totals(figures.groupBy(*TEAM_SEASON, "kickoff_date").agg(*named(**_SUMS)))
-    snapshots = _snapshots(matchday_calendar(league))
-    lines = materialize(_totals_as_of(join_summary(steps, snapshots, SEASON)))
+    snapshots = broadcast_if_small(_snapshots(matchday_calendar(league)))
+    lines = _totals_as_of(join_summary(steps, snapshots, SEASON))
     return with_shared_rank(lines, SNAPSHOT, TABLE_ORDER, "position")
 
 
@@ -109,7 +111,7 @@ def current_totals(league: DataFrame) -> DataFrame:
 
 def with_positions(totals: DataFrame) -> DataFrame:
     """Rank one line per season and team into league tables."""
-    return _narrowed(with_shared_rank(materialize(totals), SEASON, TABLE_ORDER, "position"))
+    return _narrowed(with_shared_rank(totals, SEASON, TABLE_ORDER, "position"))
 
 
 def latest_snapshot(standings: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
+from matchledger.sources.scratch import materialize
 
-# This many short keys take some tens of megabytes on each executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# This many rows of a few short columns take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,7 +29,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(*named(_latest=latest)).select(*key, "_latest.*")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count a narrow frame, and mark it for broadcast only if it is small.
+
+    Adaptive execution would learn its size too, but only after shuffling the join's other side.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """At least those `rows` that match `keys` in its columns, without shuffling `rows`.
 
     This thins out wide rows ahead of an expensive step that doesn't mind extra ones. The keys are

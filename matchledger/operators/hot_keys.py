@@ -1,19 +1,14 @@
-"""Joins, ranks and lags that stay parallel when one key holds a large share of all rows.
-
-A window function sends all rows of a key to one task, and one open competition or one
-placeholder team can be far too much for that. These operators give the same rows as the plain
-forms without ever gathering a key.
-"""
+"""Find, split off and join keys that hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import named, over, preceding, total
-from matchledger.sources.scratch import materialize
+from matchledger.functions.expressions import total
+from matchledger.operators.frames import broadcast_if_small
 
 # This many narrow rows are about as much as a task sorts without spilling.
 ROWS_PER_TASK = 2_000_000
@@ -49,7 +44,7 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> KeySpl
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
     if largest <= max_rows:
         return KeySplit(rows, None, n_tasks)
-    hot = materialize(sizes.where(f"count > {max_rows}").drop("count"))
+    hot = broadcast_if_small(sizes.where(f"count > {max_rows}").drop("count"))
     return KeySplit(*(join_summary(rows, hot, key, how) for how in ("anti", "semi")), n_tasks)
 
 
@@ -67,68 +62,3 @@ def apply_to_whole_keys(
     bucket = F.pmod(F.xxhash64(*key), F.lit(4 * split.n_tasks))
     bucketed = split.ordinary.withColumn("_bucket", bucket).repartition(split.n_tasks, "_bucket")
     return bucketed.groupBy("_bucket").applyInPandas(function, schema)
-
-
-def with_shared_rank(
-    rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str
-) -> DataFrame:
-    """Add SQL's `rank()` within `group` by `scores`, greatest first.
-
-    Only the distinct scores of a group are sorted, with their row counts. Their number depends on
-    the range of the scores and not on the size of the group.
-    """
-    levels = rows.groupBy(*group, *scores).count()
-    ahead = preceding(group, *map(F.desc, scores))
-    rank = (F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1).cast("int")
-    return join_summary(rows, levels.select(*group, *scores, rank.alias(name)), [*group, *scores])
-
-
-def with_row_number(
-    rows: DataFrame, key: Sequence[str], block: str, order: Sequence[str], name: str
-) -> DataFrame:
-    """Add SQL's `row_number()` within `key`, with `block` as in `with_neighbours`.
-
-    Rows are numbered inside their block and shifted by the sizes of the key's earlier blocks.
-    """
-    earlier = preceding(key, block)
-    sizes = rows.groupBy(*key, block).count()
-    shifts = sizes.select(*key, block, *over(earlier, _shift="sum(count)"))
-    return (
-        join_summary(rows, shifts, [*key, block])
-        .select("*", *over(Window.partitionBy(*key, block).orderBy(*order), _place="row_number()"))
-        .select(*rows.columns, *named(**{name: "int(coalesce(_shift, 0) + _place)"}))
-    )
-
-
-def with_neighbours(
-    rows: DataFrame, key: Sequence[str], block: str, order: Sequence[str], **lags: tuple[str, int]
-) -> DataFrame:
-    """Add `name=(column, offset)`: SQL's `lag()` within `key`, or `lead()` for negative offsets.
-
-    `block` is a column that cuts the order into consecutive stretches, such as the day of a
-    timestamp. Rows look for their neighbours inside their own block first. Only the few rows at
-    the edges of each block then meet the edges of the key's other blocks.
-    """
-    reach = max(abs(offset) for _, offset in lags.values())
-    in_block = Window.partitionBy(*key, block).orderBy(*order)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    along_edges = Window.partitionBy(*key, "_interior_of").orderBy(block, *order)
-
-    def shifted(prefix: str) -> dict[str, str]:
-        return {prefix + name: f"lag({column}, {by})" for name, (column, by) in lags.items()}
-
-    is_interior = f"_place > {reach} AND _place <= _size - {reach}"
-    chosen = {
-        name: f"if(_place - ({by}) BETWEEN 1 AND _size, _near_{name}, _far_{name})"
-        for name, (_, by) in lags.items()
-    }
-    return (
-        rows.select(
-            "*",
-            *over(in_block, _place="row_number()", **shifted("_near_")),
-            *over(whole_block, _size="count(*)"),
-        )
-        .select("*", *named(_interior_of=f"if({is_interior}, struct({block}), NULL)"))
-        .select("*", *over(along_edges, **shifted("_far_")))
-        .select(*rows.columns, *named(**chosen))
-    )

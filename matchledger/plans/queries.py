@@ -12,6 +12,7 @@ from matchledger.ingest.responses import response_headers
 from matchledger.models import inputs, staging, standings
 from matchledger.models.facts import with_result
 from matchledger.operators.changes import apply_changes, with_actions
+from matchledger.operators.frames import broadcast_if_small
 from matchledger.plans import building, caching, exporting, loading, nightly
 from matchledger.plans.staging import refresh_staging
 from matchledger.reports import tables
@@ -122,7 +123,7 @@ def changed_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def standings_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a load does to the standings, with rewrites of past tables marked."""
     before, after, outdated = _effect_of_load(spark, folder)
-    outdated = materialize(outdated)
+    outdated = broadcast_if_small(outdated)
 
     def derive(matches: DataFrame) -> DataFrame:
         return materialize(standings.standings_of_seasons(matches, outdated))

@@ -1,15 +1,12 @@
-"""Reports that follow each team's matches in order of kickoff, then match id.
+"""Reports that follow each team's matches in order of kickoff, then match id."""
 
-A placeholder team can appear in any number of matches, so none of them sorts a team's whole
-history in one task. They work through each of its days first and then along the calendar.
-"""
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-
-from matchledger.functions.expressions import named, over, preceding, total
+from matchledger.functions.expressions import named, total
 from matchledger.functions.rules import outcome, outcome_points
 from matchledger.models.facts import results, scored_results, team_sides
-from matchledger.operators.hot_keys import join_summary, with_neighbours
+from matchledger.operators.hot_keys import join_summary
+from matchledger.operators.ordered import with_neighbours, with_running_counts
 from matchledger.schemas import SEASON, TEAM_SEASON
 from matchledger.sources.scratch import materialize
 
@@ -30,16 +27,13 @@ _RUNS = {
 def team_form(league: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """After each match, a team's last `games` outcomes of that season, newest first."""
     sides = team_sides(scored_results(league)).select(
-        *MATCH_ORDER,
-        *TEAM_SEASON,
-        "kickoff_date",
-        *named(margin="bigint(goals_for) - goals_against"),
+        *MATCH_ORDER, *TEAM_SEASON, *named(margin="bigint(goals_for) - goals_against")
     )
     earlier = {f"margin_{back}": ("margin", back) for back in range(1, games)}
     margins = ["margin", *earlier]
     outcomes = [outcome(margin, "0") for margin in margins]
     goal_difference = " + ".join(f"coalesce({margin}, 0)" for margin in margins)
-    recent = with_neighbours(sides, ["team_id", *SEASON], "kickoff_date", MATCH_ORDER, **earlier)
+    recent = with_neighbours(sides, ["team_id", *SEASON], MATCH_ORDER, **earlier)
     return recent.select(
         "match_id", "team_id", *SEASON, "kickoff_utc",
         *named(
@@ -59,9 +53,7 @@ def rest_bands(league: DataFrame) -> DataFrame:
         f"WHEN rest <= {MAX_NORMAL_REST_DAYS} THEN 'normal' ELSE 'long' END"
     )
     return (
-        with_neighbours(
-            sides, ["team_id", *SEASON], "kickoff_date", MATCH_ORDER, previous=("kickoff_date", 1)
-        )
+        with_neighbours(sides, ["team_id", *SEASON], MATCH_ORDER, previous=("kickoff_date", 1))
         .where("previous IS NOT NULL")
         .select("*", *named(rest="datediff(kickoff_date, previous)"))
         .groupBy("competition_code", *named(rest_band=band))
@@ -70,82 +62,53 @@ def rest_bands(league: DataFrame) -> DataFrame:
     )
 
 
-def _daily_runs(sides: DataFrame) -> DataFrame:
-    """Per team, day and kind of run: the run that opens the day, closes it, and its longest."""
-    so_far = (
-        Window.partitionBy("team_id", "kickoff_date")
-        .orderBy(*MATCH_ORDER)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    breaks = {f"{run}_break": f"max(if({extends}, 0, place))" for run, extends in _RUNS.items()}
-    lengths = {}
-    for run in _RUNS:
-        lengths[f"{run}_opening"] = f"count_if({run}_break = 0)"
-        lengths[f"{run}_closing"] = f"count(*) - max({run}_break)"
-        lengths[f"{run}_longest"] = f"max(place - {run}_break)"
+def _runs(league: DataFrame) -> DataFrame:
+    """Every run of each team. Its matches are those that follow the same number of breaks."""
+    sides = team_sides(scored_results(league)).select("team_id", *MATCH_ORDER, "result")
+    breaks = {kind: f"NOT {extends}" for kind, extends in _RUNS.items()}
+    kinds = ", ".join(f"'{kind}', {kind}, {extends}" for kind, extends in _RUNS.items())
     return (
-        sides.select("*", *over(so_far, place="count(*)"))
-        .select("*", *over(so_far, **breaks))
-        .groupBy("team_id", "kickoff_date")
-        .agg(*named(games="count(*)", **lengths))
-    )
-
-
-def _with_carried_runs(days: DataFrame) -> DataFrame:
-    """Add the length of each run that a team brings into a day, and when the winning one began."""
-    earlier = preceding(["team_id"], "kickoff_date")
-    last_breaks = {
-        f"{run}_break": f"max(if({run}_closing < games, before + games - {run}_closing, 0))"
-        for run in _RUNS
-    }
-    carried = {f"{run}_carried": f"before - coalesce({run}_break, 0)" for run in _RUNS}
-    starts_afresh = "win_closing < games OR win_carried = 0"
-    return (
-        days.select("*", *over(earlier, before="sum(games)"))
-        .fillna({"before": 0})
-        .select("*", *over(earlier, **last_breaks))
-        .select("*", *named(**carried))
-        .select("*", *over(earlier, winning_since=f"max(if({starts_afresh}, kickoff_date, NULL))"))
+        with_running_counts(sides, ["team_id"], MATCH_ORDER, game="true", **breaks)
+        .selectExpr("*", f"stack({len(_RUNS)}, {kinds}) AS (kind, breaks, extends)")
+        .where("extends")
+        .groupBy("team_id", "kind", "breaks")
+        .agg(*named(length="count(*)", start="date(min(kickoff_utc))", last_game="max(game)"))
     )
 
 
 def team_streaks(league: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs and its current run, across seasons."""
-
-    def longest(run: str) -> str:
-        return f"max(greatest({run}_carried + {run}_opening, {run}_longest))"
-
-    def current(run: str) -> str:
-        return f"max_by({run}_closing + if({run}_closing = games, {run}_carried, 0), before)"
-
-    carried_is_best = "win_carried > 0 AND win_carried + win_opening >= win_longest"
-    start = f"if({carried_is_best}, winning_since, kickoff_date)"
-    length = "greatest(win_carried + win_opening, win_longest)"
-    wins, draws, losses = map(current, ("win", "drawing", "losing"))
+    longest = {
+        f"longest_{kind}_run": f"max(if(kind = '{kind}', length, 0))"
+        for kind in ("win", "unbeaten", "losing")
+    }
+    current = "max_by(struct(kind, length), last_game) FILTER (WHERE kind != 'unbeaten')"
     return (
-        _with_carried_runs(_daily_runs(team_sides(scored_results(league))))
+        _runs(league)
         .groupBy("team_id")
         .agg(
             *named(
-                n_games="sum(games)",
-                longest_win_run=longest("win"),
-                longest_unbeaten_run=longest("unbeaten"),
-                longest_losing_run=longest("losing"),
-                win_run_start=f"min(if({length} > 0, struct(-{length}, {start} AS day), NULL)).day",
-                current_outcome=f"if({wins} > 0, 'W', if({draws} > 0, 'D', 'L'))",
-                current_run=f"greatest({wins}, {draws}, {losses})",
+                n_games="max(last_game)",
+                **longest,
+                win_run_start="min_by(start, struct(-length, start)) FILTER (WHERE kind = 'win')",
+                current=current,
             )
         )
+        .selectExpr(
+            "* EXCEPT (current)",
+            "decode(current.kind, 'win', 'W', 'drawing', 'D', 'losing', 'L') AS current_outcome",
+            "current.length AS current_run",
+        )
     )
 
 
 def _memberships(league: DataFrame) -> DataFrame:
     """Each season's teams, with the competitions of their matches just before and after it."""
-    sides = team_sides(league).select(*MATCH_ORDER, *TEAM_SEASON, "kickoff_date")
+    sides = team_sides(league).select(*MATCH_ORDER, *TEAM_SEASON)
     around = {"before": ("competition_code", 1), "after": ("competition_code", -1)}
     order = f"struct({', '.join(MATCH_ORDER)})"
     return (
-        with_neighbours(sides, ["team_id"], "kickoff_date", MATCH_ORDER, **around)
+        with_neighbours(sides, ["team_id"], MATCH_ORDER, **around)
         .groupBy("team_id", *SEASON)
         .agg(
             *named(
@@ -160,31 +123,24 @@ def _memberships(league: DataFrame) -> DataFrame:
 def season_turnover(league: DataFrame) -> DataFrame:
     """The teams that joined or left a competition between seasons, with their other competition."""
     members = materialize(_memberships(league))
-    seasons = members.groupBy(*SEASON).agg(
-        *named(opening="min(first_kickoff)", opening_day="date(min(first_kickoff))")
+    seasons = with_neighbours(
+        members.groupBy(*SEASON).agg(*named(opening="min(first_kickoff)")),
+        ["competition_code"],
+        ["opening", "season_id"],
+        previous=("season_id", 1),
+        following=("season_id", -1),
     )
-    successions = materialize(
-        with_neighbours(
-            seasons,
-            ["competition_code"],
-            "opening_day",
-            ["opening", "season_id"],
-            previous_season_id=("season_id", 1),
-        )
-        .where("previous_season_id IS NOT NULL")
-        .select(*SEASON, "previous_season_id")
-    )
-    key = [*TEAM_SEASON, "previous_season_id"]
-    later = join_summary(members, successions, SEASON)
-    earlier = join_summary(
-        members.withColumnRenamed("season_id", "previous_season_id"),
-        successions,
-        ["competition_code", "previous_season_id"],
-    )
-    joined = later.join(earlier, key, "anti").select(
-        *key, *named(movement="'joined'", other_competition_code="came_from")
-    )
-    left = earlier.join(later, key, "anti").select(
-        *key, *named(movement="'left'", other_competition_code="went_to")
+    # Each membership stands on both sides of a change of season. Teams that stay cancel out.
+    moves = """stack(2,
+        previous, season_id, 'joined', came_from,
+        season_id, following, 'left', went_to
+    ) AS (previous_season_id, season_id, movement, other)"""
+    return (
+        join_summary(members, seasons, SEASON)
+        .selectExpr("competition_code", "team_id", moves)
+        .dropna(subset=["previous_season_id", "season_id"])
+        .groupBy(*TEAM_SEASON, "previous_season_id")
+        .agg(*named(n="count(*)", movement="max(movement)", other_competition_code="max(other)"))
+        .where("n = 1")
+        .drop("n")
     )
-    return joined.unionByName(left)

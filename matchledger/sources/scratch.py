@@ -18,12 +18,15 @@ _CHOOSING_FOLDER = threading.Lock()
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and not context.master.startswith("local"):
+        current = context.getCheckpointDir() or ""
+        if shared and not current.startswith(files.qualified(spark, shared)):
+            context.setCheckpointDir(shared)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="matchledger-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="matchledger-"))
     return context.getCheckpointDir()
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from matchledger.functions.expressions import named
 from matchledger.functions.rules import is_result
-from matchledger.ingest.responses import RESPONSE_ORDER, SIGHTING_BLOCK, UNFETCHED, sightings
+from matchledger.ingest.responses import RESPONSE_ORDER, UNFETCHED, sightings
 from matchledger.models.staging import match_fields, with_derived_fields, with_match_fields
 from matchledger.operators.changes import replacement
-from matchledger.operators.hot_keys import join_summary, with_neighbours
+from matchledger.operators.frames import broadcast_if_small
+from matchledger.operators.hot_keys import join_summary
+from matchledger.operators.ordered import with_neighbours
 from matchledger.schemas import Table
-from matchledger.sources.scratch import materialize
 from matchledger.sources.warehouse import Warehouse
 from matchledger.streaming.runner import merge_batches
 
@@ -35,14 +36,14 @@ _STATE = "struct(status, winner, home_score_ft AS home_score, away_score_ft AS a
 
 def find_corrections(seen: DataFrame) -> DataFrame:
     """The sightings that differ from a final result just before them."""
-    states = seen.select("match_id", *RESPONSE_ORDER, *named(new=_STATE, block=SIGHTING_BLOCK))
+    states = seen.select("match_id", *RESPONSE_ORDER, *named(new=_STATE))
     values = {
         f"{side}_{name}": f"{side}.{name}"
         for name in ("status", "winner", "home_score", "away_score")
         for side in ("old", "new")
     }
     return (
-        with_neighbours(states, ["match_id"], "block", RESPONSE_ORDER, old=("new", 1))
+        with_neighbours(states, ["match_id"], RESPONSE_ORDER, old=("new", 1))
         .where(f"{is_result('old.status')} AND old != new")
         .select("match_id", *RESPONSE_ORDER, *named(**values))
     )
@@ -59,7 +60,7 @@ def merge_corrections(warehouse: Warehouse, responses: DataFrame) -> None:
     new = warehouse.append(RESULT_SIGHTINGS, rows)
     seen = warehouse.read(RESULT_SIGHTINGS)
     # Most matches have only ever been seen in one state, and those need not be put in order.
-    unsettled = materialize(
+    unsettled = broadcast_if_small(
         join_summary(seen, new.select("match_id").distinct(), ["match_id"], "semi")
         .groupBy("match_id")
         .agg(*named(n_states=f"count(DISTINCT {_STATE})"))

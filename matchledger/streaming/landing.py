@@ -6,6 +6,8 @@ from matchledger.ingest.responses import IS_VALID, check_responses, list_entries
 from matchledger.schemas import Table
 from matchledger.streaming.runner import run
 
+SALTS = 1024
+
 LANDED_ELEMENTS = Table(
     "landing",
     "landed_elements",
@@ -18,9 +20,12 @@ LANDED_ELEMENTS = Table(
 def land_responses(responses: DataFrame, root: str, interval: str | None = None) -> None:
     """Land each valid response once, however often or late it is delivered.
 
-    The stream's state holds just the ids that it has seen.
+    The stream's state holds just the ids that it has seen. Streams drop duplicates only after the
+    shuffle, so a salted pass comes first and keeps a flood of copies from meeting in one task.
     """
-    documents = check_responses(responses.dropDuplicates(["response_id"])).where(IS_VALID)
+    salted = responses.selectExpr("*", f"spark_partition_id() % {SALTS} AS salt")
+    distinct = salted.dropDuplicates(["response_id", "salt"]).dropDuplicates(["response_id"])
+    documents = check_responses(distinct).where(IS_VALID)
     elements = with_table_lines(list_entries(documents)).where("skip_reason IS NULL")
     writer = elements.select(*LANDED_ELEMENTS.columns).writeStream.format("parquet")
     name = LANDED_ELEMENTS.name

@@ -12,10 +12,9 @@ from matchledger.models.staging import (
 )
 from matchledger.models.standings import team_totals, with_positions
 from matchledger.operators.changes import newer_rows, replacement
-from matchledger.operators.frames import latest_per_key
+from matchledger.operators.frames import broadcast_if_small, latest_per_key, union_all
 from matchledger.operators.hot_keys import join_summary
 from matchledger.schemas import SEASON, TEAM_SEASON, Table
-from matchledger.sources.scratch import materialize
 from matchledger.sources.warehouse import Warehouse
 from matchledger.streaming.runner import merge_batches
 
@@ -63,7 +62,7 @@ def merge_tables(warehouse: Warehouse, responses: DataFrame) -> None:
     before = warehouse.read(LIVE_MATCHES)
     changes = merge_matches(warehouse, responses)
     replaced = before.join(changes, "match_id", "semi")
-    touched = materialize(changes.select(*SEASON).union(replaced.select(*SEASON)).distinct())
+    touched = broadcast_if_small(union_all([changes, replaced]).select(*SEASON).distinct())
     matches = join_summary(warehouse.read(LIVE_MATCHES), touched, SEASON, "semi")
     warehouse.patch(LIVE_TABLES, replacement(_tables_of(matches), cleared=touched), SEASON)
 

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from matchledger.operators.changes import apply_changes, newer_rows, replacement
 from matchledger.operators.frames import latest_per_key, prefilter
 from matchledger.operators.graphs import connected_components
-from matchledger.operators.hot_keys import (
-    join_summary,
-    split_hot_keys,
-    with_neighbours,
-    with_row_number,
-    with_shared_rank,
-)
+from matchledger.operators.hot_keys import join_summary, split_hot_keys
+from matchledger.operators.ordered import with_neighbours, with_running_counts, with_shared_rank
 from tests.support.comparing import assert_same_rows
 
 
@@ -37,16 +32,20 @@ def in_order(spark):
     return Window.partitionBy("key").orderBy("day", "id")
 
 
-def test_neighbours_equal_lag_and_lead(rows, in_order):
+@pytest.mark.parametrize("max_rows", [0, 100, 400])
+def test_neighbours_equal_lag_and_lead(rows, in_order, max_rows):
     offsets = {"back": 1, "far_back": 4, "ahead": -2}
     lags = {name: ("value", offset) for name, offset in offsets.items()}
     plain = {name: F.lag("value", offset).over(in_order) for name, offset in offsets.items()}
-    assert_same_rows(with_neighbours(rows, ["key"], "day", ["id"], **lags), rows.withColumns(plain))
+    found = with_neighbours(rows, ["key"], ["day", "id"], max_rows, **lags)
+    assert_same_rows(found, rows.withColumns(plain))
 
 
-def test_row_numbers_equal_the_window_function(rows, in_order):
-    plain = rows.withColumn("n", F.row_number().over(in_order))
-    assert_same_rows(with_row_number(rows, ["key"], "day", ["id"], "n"), plain)
+@pytest.mark.parametrize("max_rows", [0, 100, 400])
+def test_running_counts_equal_the_window_functions(rows, in_order, max_rows):
+    plain = {"n": F.row_number().over(in_order), "set": F.count("value").over(in_order)}
+    found = with_running_counts(rows, ["key"], ["day", "id"], max_rows, n="true", set="value > 0")
+    assert_same_rows(found, rows.withColumns(plain))
 
 
 def test_shared_ranks_equal_the_window_function(rows):

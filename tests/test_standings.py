@@ -1,6 +1,7 @@
 """League tables on small seasons that can be followed by hand."""
 
 from datetime import date
+from operator import itemgetter
 
 import pytest
 
@@ -76,9 +77,12 @@ def test_awarded_matches_count_and_running_ones_do_not(tables):
 
 def test_the_table_on_a_day_is_the_last_one_taken_by_then(spark, messy_folder):
     day = date(2026, 1, 31)
-    expected = [row for row in sql_rows("table_on_date", messy_folder) if row.pop("on_date") == day]
-    found = tables_on(read_standings(spark, messy_folder), day)
-    assert_same_rows(found.select(*expected[0]), expected)
+    season = itemgetter("competition_code", "season_id")
+    taken = [row for row in sql_rows("fact_standings", messy_folder) if row["as_of_date"] <= day]
+    taken.sort(key=itemgetter("as_of_date", "matchday"))
+    last = {season(row): row["matchday"] for row in taken}
+    expected = [row for row in taken if row["matchday"] == last[season(row)]]
+    assert_same_rows(tables_on(read_standings(spark, messy_folder), day), expected)
 
 
 @pytest.mark.parametrize("max_task_matches", [0, 60])
