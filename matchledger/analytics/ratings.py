@@ -14,9 +14,9 @@ from matchledger.models.facts import scored_results
 from matchledger.operators.equations import conjugate_gradients
 from matchledger.operators.frames import union_all
 from matchledger.operators.graphs import connected_components
-from matchledger.operators.hot_keys import apply_to_whole_keys, split_hot_keys
+from matchledger.operators.hot_keys import KeySplit, apply_to_whole_keys, split_hot_keys
 from matchledger.schemas import SEASON
-from matchledger.sources.scratch import materialize, materialize_by
+from matchledger.sources.scratch import materialize, scratch_table
 
 # The most matches that one call of a NumPy kernel gets; they take about 200 MB there.
 MAX_TASK_MATCHES = 1_000_000
@@ -34,9 +34,16 @@ def _games(league: DataFrame, *kept: str) -> DataFrame:
     return materialize(scored_results(league).selectExpr(*kept, *teams, score))
 
 
+def _split_into_webs(games: DataFrame, max_task_matches: int) -> KeySplit:
+    """Label each match with the `component` of teams that are linked by having met, and split."""
+    webs = connected_components(games.selectExpr("home AS a", "away AS b"))
+    labelled = materialize(games.join(webs.withColumnRenamed("node", "home"), "home"))
+    return split_hot_keys(labelled, ["component"], max_task_matches)
+
+
 def _elo_by_month(games: DataFrame) -> DataFrame:
     """Elo for a web of any size, with one pass of joins for each month of the calendar."""
-    games = materialize_by(games, "month")
+    games = scratch_table(games, "month")
     start = f"double({kernels.ELO_START})"
     teams = games.selectExpr("explode(array(home, away)) AS team_id").groupBy("team_id")
     ratings = materialize(teams.agg(*named(n_games="count(*)", rating=start, peak_rating=start)))
@@ -54,18 +61,16 @@ def _elo_by_month(games: DataFrame) -> DataFrame:
         gains = played.withColumn("gain", gain).selectExpr(
             "stack(2, home, gain, away, -gain) AS (team_id, rating)"
         )
-        ratings = materialize(union_all([ratings, gains]).groupBy("team_id").agg(*updated))
+        ratings = scratch_table(union_all([ratings, gains]).groupBy("team_id").agg(*updated))
     return ratings
 
 
 def elo_ratings(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES) -> DataFrame:
     """Each team's final and highest Elo rating, updated monthly and never reset."""
     games = _games(league, "12 * year(kickoff_date) + month(kickoff_date) AS month")
-    webs = connected_components(games.selectExpr("home AS a", "away AS b"))
-    labelled = materialize(games.join(webs.withColumnRenamed("node", "home"), "home"))
-    parts = split_hot_keys(labelled, ["component"], max_task_matches)
-    rated = apply_to_whole_keys(parts, ["component"], kernels.elo, _ELO_COLUMNS)
-    return rated if parts.hot is None else rated.unionByName(_elo_by_month(parts.hot))
+    webs = _split_into_webs(games, max_task_matches)
+    rated = apply_to_whole_keys(webs, ["component"], kernels.elo, _ELO_COLUMNS)
+    return rated if webs.hot is None else rated.unionByName(_elo_by_month(webs.hot))
 
 
 def _colley_by_joins(games: DataFrame) -> DataFrame:
@@ -92,6 +97,12 @@ def _colley_by_joins(games: DataFrame) -> DataFrame:
 
 def colley_ratings(league: DataFrame, max_task_matches: int = MAX_TASK_MATCHES) -> DataFrame:
     """Ratings per season by wins and losses, corrected for the opponents met (Colley, 2002)."""
-    parts = split_hot_keys(_games(league, *SEASON), SEASON, max_task_matches)
-    rated = apply_to_whole_keys(parts, SEASON, kernels.colley, _COLLEY_COLUMNS)
-    return rated if parts.hot is None else rated.unionByName(_colley_by_joins(parts.hot))
+    seasons = split_hot_keys(_games(league, *SEASON), SEASON, max_task_matches)
+    rated = [apply_to_whole_keys(seasons, SEASON, kernels.colley, _COLLEY_COLUMNS)]
+    if seasons.hot is not None:
+        # A huge season is usually played in groups that never meet.
+        webs = _split_into_webs(seasons.hot, max_task_matches)
+        rated.append(apply_to_whole_keys(webs, ["component"], kernels.colley, _COLLEY_COLUMNS))
+        if webs.hot is not None:
+            rated.append(_colley_by_joins(webs.hot))
+    return union_all(rated)

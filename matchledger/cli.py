@@ -123,11 +123,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def night(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Restore, load, build, check, export and save, unless the night has succeeded already."""
+    listed = read_competition_list(spark, args.competition_list)
     nightly.run_night(
         Warehouse(spark, args.warehouse),
         args.night,
-        _read_responses(spark, args.responses),
-        read_competition_list(spark, args.competition_list),
+        in_scope(_read_responses(spark, args.responses), listed),
+        listed,
         args.export,
         args.restore_from,
         args.strict,

@@ -42,7 +42,9 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Write the match fact: keys, scores, result flag and each side's points."""
-    return publish(schemas.FACT_MATCHES, facts.match_fact(stg_matches(spark, folder)))
+    fields = (*staging.RESULT_FIELDS, *staging.HALF_TIME_FIELDS, "group_name", "duration")
+    matches = inputs.read_match_fields(spark, folder, *fields)
+    return publish(schemas.FACT_MATCHES, facts.match_fact(matches))
 
 
 def fact_team_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.sources.scratch import materialize
+from matchledger.sources.scratch import scratch_table
 
 
 def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
@@ -15,7 +15,7 @@ def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float)
     and they go on until no equation is off by more than `tolerance`.
     """
     start = named(solution="0D", residual="target", direction="0D")
-    state = materialize(unknowns.select("*", *start))
+    state = scratch_table(unknowns.select("*", *start))
     previous_energy = 1.0
     while True:
         error, energy = state.selectExpr(
@@ -32,7 +32,7 @@ def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float)
             .groupBy("node")
             .agg(*named(pull="sum(weight * direction)"))
         )
-        state = materialize(
+        state = scratch_table(
             state.join(pulls, "node", "left").selectExpr(
                 "* EXCEPT (pull)", "diagonal * direction + coalesce(pull, 0) AS image"
             )

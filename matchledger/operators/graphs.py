@@ -9,22 +9,18 @@ from pyspark.sql import DataFrame
 
 from matchledger.functions.expressions import named
 from matchledger.kernels.graphs import label_components
-from matchledger.sources.scratch import materialize
+from matchledger.sources.scratch import materialize, scratch_table
 
 # Once the contracted graph has no more edges than this, one task finishes it.
 MAX_TASK_EDGES = 100_000
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = named(a="least(a, b)", b="greatest(a, b)")
-    return materialize(edges.where("a != b").select(*ends).distinct())
-
-
 def connected_components(
     edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES, seed: int = 0
 ) -> DataFrame:
     """Each `node` that an edge (`a`, `b`) links to another, with one node of its `component`."""
-    edges = _simple(edges)
+    simple = edges.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
+    edges = scratch_table(simple)
     if edges.count() <= max_task_edges:
         node_type = dict(edges.dtypes)["a"]
         schema = f"node {node_type}, component {node_type}"

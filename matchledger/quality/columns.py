@@ -89,7 +89,7 @@ def orphaned_keys(
         return models[parent].select(*named(parent=f"'{parent}'", missing_value=f"string({key})"))
 
     used = union_all(used_values(model, links) for model, links in parents.items())
-    referenced = sorted({parent for links in parents.values() for parent in links.values()})
-    known = union_all(map(known_values, referenced))
+    pointed_to = sorted({parent for links in parents.values() for parent in links.values()})
+    known = union_all(map(known_values, pointed_to))
     orphans = used.join(known, ["missing_value", "parent"], "anti")
     return orphans.select("model", "column_name", "missing_value", "n_rows")

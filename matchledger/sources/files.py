@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, path: str) -> int:
+    """The number of names in a folder; 1 for a file."""
+    system, location = _resolve(spark, path)
+    return len(system.listStatus(location))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _resolve(spark, path)

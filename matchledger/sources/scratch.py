@@ -1,6 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder, `spark.checkpoint.dir`.
 
-A result that is read several times, or that an iteration builds on, is checkpointed there. Unlike
+A result that is read several times, or that an iteration builds on, is written there. Unlike
 a cache, that survives the loss of executors and leaves nothing for the caller to release.
 """
 
@@ -46,9 +46,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, but a filter on `column` then reads only its own share of the rows."""
+def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `materialize`, but as a Parquet table whose true size the planner can see.
+
+    Iterations need this. A checkpoint keeps the size estimated for its plan, and over repeated
+    joins that number grows so fast that planning comes to a halt after some twenty passes.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
+    clustered = rows.hint("rebalance", partition_by) if partition_by else rows
+    clustered.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

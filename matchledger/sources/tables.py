@@ -36,7 +36,7 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """
     rows = spark.read.schema(table.ddl).parquet(*paths)
     cores = spark.sparkContext.defaultParallelism
-    if not table.holds_json or 2 * len(rows.inputFiles()) > cores:
+    if not table.holds_json or sum(files.count_entries(spark, path) for path in paths) > cores / 2:
         return rows
     size = sum(files.size_of(spark, path) for path in paths)
     scan_tasks = math.ceil(size / _MIN_SPLIT_BYTES)

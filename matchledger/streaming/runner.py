@@ -13,6 +13,8 @@ from matchledger.sources.warehouse import Warehouse
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that each get committed.
 MAX_BATCH_BYTES = 256 * 2**30
+# Batches are numbered within a query, whose id is new only if its progress folder was lost.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 def read_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -41,16 +43,16 @@ def merge_batches(
     The batch's number is committed with them. If Spark offers it again because the job stopped
     before it had noted its own progress, it is skipped.
     """
-    last_batch = f"{name}_batch"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(batch.sparkSession, root)
-        if number <= warehouse.marks.get(last_batch, -1):
+        batch_id = [batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), number]
+        if warehouse.marks.get(name) == batch_id:
             # A stateful stream saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         merge(warehouse, batch)
-        warehouse.marks[last_batch] = number
+        warehouse.marks[name] = batch_id
         warehouse.commit()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)

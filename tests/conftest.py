@@ -39,7 +39,7 @@ def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def folder(request) -> str:
     """Each set of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_folder")

@@ -57,9 +57,9 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(found: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(ours: pa.Table, sql: str, folder: str) -> None:
     """Names, order and types of the columns must agree as well as the rows."""
-    ours, theirs = found.toArrow(), run_sql(sql, folder)
+    theirs = run_sql(sql, folder)
     assert ours.column_names == theirs.column_names
     assert [kind.id for kind in ours.schema.types] == [kind.id for kind in theirs.schema.types]
     assert_same_rows(ours.to_pylist(), theirs.to_pylist())

@@ -75,12 +75,12 @@ def direct_colley(folder: str) -> list[dict]:
 
 @pytest.fixture
 def lopsided_folder(tmp_path) -> str:
-    """A season of 40 matches over three months, mostly of team 0, beside one of a single match."""
+    """A web of 40 matches over 30 months, a lone match in its season, and one in another."""
     crowded = [
-        match(n, n % 3 and n % 5, 5 + n % 7, (n % 4, n % 3), f"2026-0{1 + n % 3}-10")
+        match(n, n % 3 and n % 5, 5 + n % 7, (n % 4, n % 3), f"202{n % 5}-0{1 + n % 6}-10")
         for n in range(40)
     ]
-    matches = [*crowded, match(99, 50, 51, (1, 0), season=8)]
+    matches = [*crowded, match(98, 40, 41, (0, 1)), match(99, 50, 51, (1, 0), season=8)]
     return write_tables(tmp_path, raw_matches=list(map(stored, matches)))
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES, Table
 from matchledger.sources.warehouse import Warehouse
 from matchledger.streaming import corrections, health, landing, live
-from matchledger.streaming.runner import read_stream
+from matchledger.streaming.runner import merge_batches, read_stream
 from tests.support.comparing import assert_same_rows
 from tests.support.faults import stop_at_commit
 from tests.support.samples import (
@@ -69,6 +69,18 @@ def test_tables_stay_right_through_a_stop_and_a_late_response(spark, arrive, roo
     assert follow(response(1, results)) == [(7, 1, 1, 1), (7, 2, 1, 1), (7, 3, 1, 3), (7, 4, 1, 0)]
 
 
+def test_a_batch_that_was_committed_just_before_a_stop_is_not_merged_again(spark, arrive, root):
+    def keep(warehouse: Warehouse, batch) -> None:
+        warehouse.append(API_RESPONSES, batch)
+
+    with stop_at_commit(1, just_after=True), pytest.raises(StreamingQueryException):
+        merge_batches(arrive(response(1, [])), root, "kept", keep)
+    merge_batches(arrive(response(2, [])), root, "kept", keep)
+    warehouse = Warehouse(spark, root)
+    assert sorted(row.response_id for row in warehouse.read(API_RESPONSES).collect()) == [1, 2]
+    assert None not in warehouse.marks["kept"]
+
+
 def test_a_late_response_takes_its_place_among_the_corrections(spark, arrive, root):
     raw = frame(spark, RAW_MATCHES, [stored(match(1, score=(1, 0)))])
 
