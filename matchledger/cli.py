@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.functions.file_names import RESOURCE_NAMES
 from matchledger.ingest.guard import MAX_DELETES
 from matchledger.ingest.scope import UnknownCompetition, in_scope
-from matchledger.plans import building, caching, exporting, loading, nightly, staging
+from matchledger.plans import building, caching, exporting, loading, nightly, replaying, staging
 from matchledger.quality.suite import run_suite
 from matchledger.reports import operations
 from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES
@@ -73,9 +73,10 @@ def load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load a backlog of fixture lists night by night, going on where an earlier try stopped."""
-    loading.replay_backlog(Warehouse(spark, args.warehouse), _read_responses(spark, args.responses))
-    return True
+    """Load a backlog of responses night by night, going on where an earlier try stopped."""
+    listed = read_competition_list(spark, args.competition_list)
+    responses = in_scope(_read_responses(spark, args.responses), listed)
+    return replaying.replay_backlog(Warehouse(spark, args.warehouse), responses)
 
 
 def cache(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -204,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seasons", nargs="+", default=(), type=_season, metavar="YEAR|current")
     options.add_argument("--max-deletes", type=int, default=MAX_DELETES, help="per fixture list")
 
-    command(replay, "warehouse", "responses")
+    command(replay, "warehouse", "responses", "competition-list")
     options = command(cache, "cache", "responses")
     options.add_argument("--save-as", metavar="PATH", help="a new folder for the cache as files")
     command(restore, "warehouse", "documents")

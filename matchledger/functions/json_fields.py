@@ -62,11 +62,19 @@ def _struct_type(leaves: Mapping[str, str]) -> str:
     return f"struct<{','.join(declare(key, below) for key, below in members.items())}>"
 
 
+def wrapped(text: str) -> str:
+    """SQL for the object `{"pair": [text, null], "length": bytes of text}`.
+
+    Spark's parsers stop after the first value and ignore what follows. If they find exactly this
+    shape, `text` was one JSON value and nothing more.
+    """
+    return f"""concat('{{"pair":[', {text}, ',null],"length":', octet_length({text}), '}}')"""
+
+
 def _parse(text: str, fields: Mapping[str, Field], native: Collection[str]) -> tuple[str, str]:
     """SQL that parses `text`, and SQL that makes the struct of `fields` from that as `parsed`.
 
-    The parser itself converts the `native` types; the others are read as text and cast. It would
-    stop after the first value, so `text` is wrapped in an object whose end it must reach.
+    The parser itself converts the `native` types; the others are read as text and cast.
     """
 
     def value(field: Field) -> str:
@@ -79,15 +87,13 @@ def _parse(text: str, fields: Mapping[str, Field], native: Collection[str]) -> t
 
     leaves = {path: kind if kind in native else "string" for path, kind in fields.values()}
     schema = f"pair array<{_struct_type(leaves)}>, length int, fault string"
-    length = f"octet_length({text})"
-    wrapped = f"""concat('{{"pair":[', {text}, ',null],"length":', {length}, '}}')"""
     members = ", ".join(f"{value(field)} AS `{name}`" for name, field in fields.items())
     is_sole_object = (
-        f"parsed.length = {length} AND size(parsed.pair) = 2 "
+        f"parsed.length = octet_length({text}) AND size(parsed.pair) = 2 "
         "AND parsed.pair[0] IS NOT NULL AND parsed.pair[1] IS NULL"
     )
     return (
-        f"from_json({wrapped}, '{schema}', {_OPTIONS})",
+        f"from_json({wrapped(text)}, '{schema}', {_OPTIONS})",
         f"if({is_sole_object}, {let('object', 'parsed.pair[0]', f'struct({members})')}, NULL)",
     )
 

@@ -10,7 +10,7 @@ from matchledger.models.matchdays import calendar_from, daily_counts, matchday_c
 from matchledger.operators.frames import broadcast_if_small
 from matchledger.operators.hot_keys import join_summary, split_hot_keys
 from matchledger.operators.ordered import with_shared_rank
-from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
+from matchledger.schemas import FACT_STANDINGS, SEASON, SEASON_BY_TEAM, SNAPSHOT, TEAM_SEASON
 from matchledger.sources.scratch import materialize
 
 # A season with more matches than this is spread over the cluster instead of given to one task.
@@ -34,7 +34,7 @@ def _side_figures(league: DataFrame, *kept: str) -> DataFrame:
 
 def _running_totals(figures: DataFrame) -> DataFrame:
     """A team's totals after each of its steps through the season; they hold until `next_date`."""
-    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("kickoff_date")
+    in_order = Window.partitionBy(*SEASON_BY_TEAM).orderBy("kickoff_date")
     return figures.select(
         *TEAM_SEASON,
         "kickoff_date",
@@ -48,7 +48,10 @@ def _snapshots(calendar: DataFrame) -> DataFrame:
 
 
 def _totals_as_of(steps_and_snapshots: DataFrame) -> DataFrame:
-    """Keep the step that holds at each snapshot. Before a team's first, all its totals are 0."""
+    """Keep the step that holds at each snapshot. Before a team's first, all its totals are 0.
+
+    These filters become the join's condition, so it emits only one row per team and snapshot.
+    """
     started = "kickoff_date <= as_of_date"
     totals = {name: f"if({started}, {name}, 0)" for name in SIDE_FIGURES}
     return (
@@ -64,9 +67,9 @@ def _ordinary_standings(league: DataFrame, n_tasks: int) -> DataFrame:
     league = league.repartition(n_tasks, *SEASON)
     steps = _running_totals(_side_figures(league, *SEASON, "kickoff_date"))
     snapshots = _snapshots(calendar_from(daily_counts(league)))
-    lines = _totals_as_of(steps.join(snapshots.hint("merge"), list(SEASON)))
-    table = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, TABLE_ORDER))
-    return lines.select("*", *over(table, position="rank()"))
+    lines = _totals_as_of(steps.join(snapshots.hint("shuffle_hash"), list(SEASON)))
+    table = Window.partitionBy("season_id", "matchday", "competition_code")
+    return lines.select("*", *over(table.orderBy(*map(F.desc, TABLE_ORDER)), position="rank()"))
 
 
 def _crowded_standings(league: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from matchledger.models import inputs, staging, standings
 from matchledger.models.facts import with_result
 from matchledger.operators.changes import apply_changes, with_actions
 from matchledger.operators.frames import broadcast_if_small
-from matchledger.plans import building, caching, exporting, loading, nightly
+from matchledger.plans import building, caching, exporting, loading, nightly, replaying
 from matchledger.plans.staging import refresh_staging
 from matchledger.reports import tables
 from matchledger.schemas import (
@@ -75,8 +75,8 @@ def ingest_standings(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_backlog_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up night by night, and give what each night changed in each competition."""
     warehouse = scratch_warehouse(spark, folder, RAW_MATCHES)
-    loading.replay_backlog(warehouse, read_table(spark, folder, API_RESPONSES))
-    return warehouse.read(loading.REPLAYED_NIGHTS)
+    replaying.replay_backlog(warehouse, read_table(spark, folder, API_RESPONSES), matches_only=True)
+    return warehouse.read(replaying.REPLAYED_NIGHTS)
 
 
 def response_cache(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from matchledger.functions.expressions import named
-from matchledger.functions.json_fields import Field, from_text, with_document
-from matchledger.functions.json_values import typed_paths
+from matchledger.functions.expressions import let, named
+from matchledger.functions.json_fields import Field, from_text, read_fields
+from matchledger.functions.json_values import shape_of, typed_paths
 from matchledger.models.staging import MATCH_FIELDS, STANDING_FIELDS, TEAM_FIELDS
 from matchledger.operators.frames import union_all
 from matchledger.operators.hot_keys import join_summary
@@ -31,10 +31,11 @@ def unreadable_values(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, field in typed.items()
         )
         texts = {name: Field(field.path) for name, field in typed.items()}
-        return with_document(rows, texts).selectExpr(
+        found = f"if(document IS NULL, array('$'), array_compact(array({lost})))"
+        return rows.selectExpr(
             f"'{table_name}' AS table_name",
             "competition_code",
-            f"explode(if(document IS NULL, array('$'), array_compact(array({lost})))) AS path",
+            f"explode({let('document', read_fields('payload', texts), found)}) AS path",
         )
 
     return (
@@ -55,9 +56,8 @@ def field_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, table in raw_tables.items()
     )
     sizes = rows.groupBy("table_name").agg(*named(table_size="count(*)"))
-    described = """schema_of_variant(try_parse_json('{"payload":' || payload || ',"end":0}'))"""
     return (
-        rows.groupBy(*named(shape=f"md5(coalesce({described}, payload))"), "table_name")
+        rows.groupBy(*named(shape=f"md5(coalesce({shape_of('payload')}, payload))"), "table_name")
         .agg(*named(example="any_value(payload)", n="count(*)", first="min(_loaded_at)"))
         .withColumn("paths", typed_paths("example"))
         .selectExpr("table_name", "inline(paths)", "n", "first")

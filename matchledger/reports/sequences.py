@@ -7,7 +7,7 @@ from matchledger.functions.rules import outcome, outcome_points
 from matchledger.models.facts import results, scored_results, team_sides
 from matchledger.operators.hot_keys import join_summary
 from matchledger.operators.ordered import with_neighbours, with_running_counts
-from matchledger.schemas import SEASON, TEAM_SEASON
+from matchledger.schemas import SEASON, SEASON_BY_TEAM, TEAM_SEASON
 from matchledger.sources.scratch import materialize
 
 MATCH_ORDER = ("kickoff_utc", "match_id")
@@ -33,7 +33,7 @@ def team_form(league: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     margins = ["margin", *earlier]
     outcomes = [outcome(margin, "0") for margin in margins]
     goal_difference = " + ".join(f"coalesce({margin}, 0)" for margin in margins)
-    recent = with_neighbours(sides, ["team_id", *SEASON], MATCH_ORDER, **earlier)
+    recent = with_neighbours(sides, SEASON_BY_TEAM, MATCH_ORDER, **earlier)
     return recent.select(
         "match_id", "team_id", *SEASON, "kickoff_utc",
         *named(
@@ -53,7 +53,7 @@ def rest_bands(league: DataFrame) -> DataFrame:
         f"WHEN rest <= {MAX_NORMAL_REST_DAYS} THEN 'normal' ELSE 'long' END"
     )
     return (
-        with_neighbours(sides, ["team_id", *SEASON], MATCH_ORDER, previous=("kickoff_date", 1))
+        with_neighbours(sides, SEASON_BY_TEAM, MATCH_ORDER, previous=("kickoff_date", 1))
         .where("previous IS NOT NULL")
         .select("*", *named(rest="datediff(kickoff_date, previous)"))
         .groupBy("competition_code", *named(rest_band=band))
@@ -109,7 +109,7 @@ def _memberships(league: DataFrame) -> DataFrame:
     order = f"struct({', '.join(MATCH_ORDER)})"
     return (
         with_neighbours(sides, ["team_id"], MATCH_ORDER, **around)
-        .groupBy("team_id", *SEASON)
+        .groupBy(*SEASON_BY_TEAM)
         .agg(
             *named(
                 first_kickoff="min(kickoff_utc)",

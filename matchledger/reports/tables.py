@@ -8,7 +8,7 @@ from matchledger.functions.expressions import named, over
 from matchledger.functions.rules import SIDE_FIGURES, WIN_POINTS
 from matchledger.models.standings import latest_snapshot
 from matchledger.operators.hot_keys import join_summary
-from matchledger.schemas import FACT_STANDINGS, SEASON, SNAPSHOT, TEAM_SEASON
+from matchledger.schemas import FACT_STANDINGS, SEASON, SEASON_BY_TEAM, SNAPSHOT, TEAM_SEASON
 
 
 def named_table(
@@ -40,7 +40,7 @@ def tables_on(standings: DataFrame, day: date) -> DataFrame:
 
 def month_end_tables(standings: DataFrame) -> DataFrame:
     """The table in force on the last day of each month from a season's first to its last."""
-    by_matchday = Window.partitionBy(*TEAM_SEASON).orderBy("matchday")
+    by_matchday = Window.partitionBy(*SEASON_BY_TEAM).orderBy("matchday")
     month = "trunc(as_of_date, 'MONTH')"
     months_in_force = f"coalesce(int(months_between(trunc(next_date, 'MONTH'), {month})), 1)"
     return (
@@ -75,7 +75,7 @@ def games_in_hand(standings: DataFrame) -> DataFrame:
 
 def position_history(standings: DataFrame) -> DataFrame:
     """Each team's path through a season's tables: extremes, time on top and biggest moves."""
-    by_matchday = Window.partitionBy(*TEAM_SEASON).orderBy("matchday")
+    by_matchday = Window.partitionBy(*SEASON_BY_TEAM).orderBy("matchday")
     return (
         standings.select("*", *over(by_matchday, previous="lag(position)"))
         .groupBy(*TEAM_SEASON)

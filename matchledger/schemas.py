@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 SEASON = ("competition_code", "season_id")
 SNAPSHOT = (*SEASON, "matchday")
 TEAM_SEASON = (*SEASON, "team_id")
+# The same key for sorting, which is quickest if the first column tells most rows apart.
+SEASON_BY_TEAM = ("team_id", *SEASON)
 AUDIT = ("_source_file", "_loaded_at")
 
 

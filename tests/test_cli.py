@@ -43,6 +43,11 @@ def test_scope_and_failures_show_in_the_exit_code(run, tmp_path):
     assert set(pq.read_table(tmp_path / "rows")["competition_code"].to_pylist()) == {"B2"}
 
 
+def test_a_replay_signals_a_failed_run(run):
+    paths = "--warehouse @w --competition-list @list.csv"
+    assert run(f"replay {paths} --responses @faulty/api_responses.parquet") == 1
+
+
 def test_a_strict_night_signals_a_failed_run(run):
     paths = "--warehouse @w --competition-list @list.csv --export @out"
     assert run(f"night {paths} --responses @faulty/api_responses.parquet --strict") == 1

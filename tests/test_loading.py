@@ -3,7 +3,7 @@
 import pytest
 
 from matchledger.ingest.merge import MATCHES
-from matchledger.plans import caching, loading
+from matchledger.plans import caching, loading, replaying
 from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES, RAW_TEAMS, RESPONSE_LOG
 from matchledger.sources.documents import write_documents
 from matchledger.sources.warehouse import Warehouse
@@ -93,16 +93,22 @@ def test_a_run_that_arrives_after_a_later_one_does_not_undo_it(stocked, fetched)
 
 def test_a_stopped_replay_goes_on_with_the_first_missing_night(spark, stocked, fetched):
     # Each night drops four matches, which the guard only allows one night at a time.
-    responses = fetched(response(2, FIXTURES[8:], run="r2", hours=24), response(1, FIXTURES[4:]))
+    responses = fetched(
+        response(2, FIXTURES[8:], run="r2", hours=24),
+        response(3, [{"id": 1}], "AA_teams.json", run="r2", hours=24),
+        response(1, FIXTURES[4:]),
+    )
     with stop_at_commit(2), pytest.raises(Stopped):
-        loading.replay_backlog(stocked, responses)
+        replaying.replay_backlog(stocked, responses)
     assert sorted(stamps(stocked)) == [4, 5, 6, 7, 8, 9]
 
     resumed = Warehouse(spark, stocked.root)
-    loading.replay_backlog(resumed, responses)
+    assert replaying.replay_backlog(resumed, responses)
     assert sorted(stamps(resumed)) == [8, 9]
-    nights = resumed.read(loading.REPLAYED_NIGHTS).orderBy("night")
+    nights = resumed.read(replaying.REPLAYED_NIGHTS).orderBy("night")
     assert nights.select("n_deleted", "n_matches").collect() == [(4, 6), (4, 2)]
+    assert resumed.marks["replayed_nights"] == ["2026-12-05", "2026-12-06"]
+    assert (resumed.read(RAW_TEAMS).count(), resumed.read(LOAD_RUNS).count()) == (1, 2)
 
 
 def test_neither_a_bad_nor_a_late_fetch_replaces_a_cached_document(warehouse, fetched):
