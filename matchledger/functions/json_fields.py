@@ -43,8 +43,6 @@ class Field(NamedTuple):
 
 def from_text(text: str, sql_type: str) -> str:
     """SQL for a text as `sql_type`; null unless it is spelt as one."""
-    if sql_type == "string":
-        return text
     return rf"try_cast(regexp_extract({text}, r'\A{SPELLINGS[sql_type]}\z') AS {sql_type})"
 
 

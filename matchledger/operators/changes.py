@@ -14,6 +14,7 @@ from matchledger.operators.frames import union_all
 from matchledger.operators.hot_keys import join_summary
 
 ACTION = "action"
+IS_WRITTEN = f"{ACTION} != 'deleted'"
 
 
 def newer_rows(
@@ -51,7 +52,7 @@ def combine_changes(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFra
 def with_actions(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """The table after some change sets, oldest first, with each row's action or else `kept`."""
     combined = combine_changes([stored.withColumn(ACTION, F.lit("kept")), *changes], key)
-    return combined.where(f"{ACTION} != 'deleted'").selectExpr(*stored.columns, ACTION)
+    return combined.where(IS_WRITTEN).selectExpr(*stored.columns, ACTION)
 
 
 def apply_changes(stored: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

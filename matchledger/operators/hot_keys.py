@@ -45,7 +45,8 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> KeySpl
     if largest <= max_rows:
         return KeySplit(rows, None, n_tasks)
     hot = broadcast_if_small(sizes.where(f"count > {max_rows}").drop("count"))
-    return KeySplit(*(join_summary(rows, hot, key, how) for how in ("anti", "semi")), n_tasks)
+    ordinary_rows = join_summary(rows, hot, key, "anti")
+    return KeySplit(ordinary_rows, join_summary(rows, hot, key, "semi"), n_tasks)
 
 
 def apply_to_whole_keys(

@@ -1,21 +1,16 @@
 """The batch jobs, each run on a folder of input tables with a warehouse in scratch space."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.functions.json_fields import Field, unpack
-from matchledger.ingest.batch import RUN_COUNTS, Batch
+from matchledger.ingest.batch import RUN_COUNTS
 from matchledger.ingest.cache import newest_documents
 from matchledger.ingest.merge import MATCHES, STANDINGS, TEAMS, Resource
-from matchledger.ingest.responses import response_headers
-from matchledger.models import inputs, staging, standings
+from matchledger.models import staging
 from matchledger.models.facts import with_result
-from matchledger.operators.changes import apply_changes, with_actions
-from matchledger.operators.frames import broadcast_if_small
-from matchledger.plans import building, caching, exporting, loading, nightly, replaying
+from matchledger.operators.changes import with_actions
+from matchledger.plans import building, caching, exporting, loading, nightly, previewing, replaying
 from matchledger.plans.staging import refresh_staging
-from matchledger.reports import tables
 from matchledger.schemas import (
     API_RESPONSES,
     COMPETITIONS,
@@ -25,12 +20,10 @@ from matchledger.schemas import (
     RAW_STANDINGS,
     RAW_TEAMS,
     SEASON,
-    SNAPSHOT,
     Table,
 )
-from matchledger.session import in_parallel
 from matchledger.sources.documents import utc_now, write_documents
-from matchledger.sources.scratch import materialize, materialize_all, scratch_folder
+from matchledger.sources.scratch import scratch_folder
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -97,39 +90,19 @@ def rebuild_from_cache(spark: SparkSession, folder: str) -> DataFrame:
     return caching.restored_contents(warehouse)
 
 
-def _effect_of_load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The matches before and after a load that isn't stored, and the seasons that it outdates."""
-    responses = read_table(spark, folder, API_RESPONSES)
-    before, headers = materialize_all(
-        inputs.read_matches(spark, folder), response_headers(responses)
-    )
-    batch = Batch(responses, headers, before.select("match_id", *SEASON))
-    changes = batch.changes(MATCHES, batch.compare(MATCHES, read_table(spark, folder, RAW_MATCHES)))
-    totals = standings.current_totals(standings.standings_input(before))
-    typed, built = materialize_all(
-        with_result(staging.with_match_fields(changes, *staging.RESULT_FIELDS).drop("payload")),
-        totals.select(*SNAPSHOT, "played", "_loaded_at"),
-    )
-    after = apply_changes(before, [typed], RAW_MATCHES.key)
-    return before, after, standings.outdated_seasons(after, built)
+def _preview(spark: SparkSession, folder: str) -> previewing.LoadPreview:
+    stored, responses = (read_table(spark, folder, table) for table in (RAW_MATCHES, API_RESPONSES))
+    return previewing.preview_load(stored, responses)
 
 
 def changed_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """The seasons whose standings a load outdates, even if it only takes a result away."""
-    *_, outdated = _effect_of_load(spark, folder)
-    return outdated
+    return _preview(spark, folder).outdated
 
 
 def standings_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a load does to the standings, with rewrites of past tables marked."""
-    before, after, outdated = _effect_of_load(spark, folder)
-    outdated = broadcast_if_small(outdated)
-
-    def derive(matches: DataFrame) -> DataFrame:
-        return materialize(standings.standings_of_seasons(matches, outdated))
-
-    old, new = in_parallel(spark, [partial(derive, before), partial(derive, after)])
-    return tables.standings_changes(old, new)
+    return previewing.preview_standings(_preview(spark, folder))
 
 
 def _warehouse_with_standings(spark: SparkSession, folder: str, *stored: Table) -> Warehouse:

@@ -51,7 +51,7 @@ class Table:
         return spark.range(1).selectExpr(*nulls).limit(0)
 
     def compare(self, found: dict[str, str]) -> list[ColumnVerdict]:
-        """Judge every declared or found column: ok, missing, unexpected or wrong_type."""
+        """A verdict on every declared or found column: ok, missing, unexpected or wrong_type."""
         declared = self.columns
 
         def verdict(name: str) -> str:

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.operators.changes import ACTION, apply_changes, combine_changes
+from matchledger.operators.changes import ACTION, IS_WRITTEN, apply_changes, combine_changes
 from matchledger.schemas import Table
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_folder
@@ -50,7 +50,8 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         names = files.list_names(spark, f"{self.root}/_commits")
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        commits = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.version = max(commits, default=0)
         self.marks: dict = {}
         self._entries: dict[str, _Entry] = {}
         if self.version:
@@ -105,9 +106,12 @@ class Warehouse:
 
         Only the changes are written. The files that hold all other keys stay as they are.
         """
-        if not self.has(table):
-            self.write(table, table.empty(self.spark))
-        return self.read_changes(table, self._extend(table, changes, list(key or table.key)))
+        if self.has(table):
+            folder = self._extend(table, changes, list(key or table.key))
+        else:
+            folder = self._store(table, changes.where(IS_WRITTEN), [ACTION])
+            self._entries[table.name] = _Entry(table.area, table.ddl, [folder])
+        return self.read_changes(table, folder)
 
     def drop(self, table: Table) -> None:
         """Take a table out of the warehouse. Its files stay, for readers of earlier commits."""

@@ -2,12 +2,15 @@
 
 import json
 from datetime import date, datetime
+from random import Random
 
 import pyarrow as pa
 import pytest
 
 from matchledger.functions.json_fields import Field, unpack, with_document
 from matchledger.kernels.json_objects import differences, typed_paths
+from tests.support import loader_model as model
+from tests.support.samples import match
 
 VOLATILE = ("lastUpdated", "season.currentMatchday")
 
@@ -69,6 +72,24 @@ def test_a_text_must_be_exactly_one_object(spark):
     assert {row.payload: row.document.a for row in found if row.document} == dict.fromkeys(whole, 1)
 
 
+def test_randomly_damaged_texts_are_read_as_python_reads_them(spark):
+    random, whole = Random(1), json.dumps(match(1, score=(2, 0), referees=[{"id": 3}]))
+
+    def damage(text: str) -> str:
+        start = random.randrange(len(text))
+        inserted = random.choice([*'{}[]",:\\ -.e0\n', "", "", "null", "[1]", "{}"])
+        return text[:start] + inserted + text[start + random.choice([0, 1, 1, 2, 9]) :]
+
+    texts = [damage(random.choice([whole, damage(whole)])) for _ in range(20_000)]
+    paths = {"season": "season.id", "day": "matchday", "goals": "score.fullTime.home"}
+    rows = spark.createDataFrame([(text,) for text in texts], "payload string")
+    fields = {name: Field(path, "bigint") for name, path in paths.items()}
+    for text, document in with_document(rows, fields).collect():
+        decoded = model.decode(text)
+        expected = tuple(model.integer(decoded, path) for path in paths.values())
+        assert document == (None if decoded is None else expected), text
+
+
 @pytest.mark.parametrize(
     ("old", "new", "expected"),
     [
