@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.models import inputs
 from matchledger.models.facts import team_match_fact
 from matchledger.models.staging import HALF_TIME_FIELDS, SEASON_FIELDS
-from matchledger.models.standings import current_totals
+from matchledger.models.standings import current_totals, standings_input
 from matchledger.quality import columns, matches, payloads, standings
 from matchledger.quality.suite import run_suite
 from matchledger.schemas import RAW_MATCHES, RAW_STANDINGS, RAW_TEAMS
@@ -22,7 +22,7 @@ def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run every check, store its offending rows, and tell whether the build may be published."""
     models = inputs.read_models(spark, folder)
-    costly = ("fact_standings", "stg_standings", "dim_teams", "dim_seasons", "dim_date")
+    costly = ("fact_standings", "dim_teams", "dim_seasons", "dim_date")
     stored = materialize_all(*(models[name] for name in costly))
     warehouse = scratch_warehouse(spark, folder)
     report = run_suite(warehouse, models | dict(zip(costly, stored, strict=True)))
@@ -94,8 +94,10 @@ def check_snapshot_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Teams whose derived figures differ from those that the source publishes."""
-    league = inputs.read_standings_input(spark, folder, "status")
-    published = inputs.read_published_lines(spark, folder)
+    league, published = materialize_all(
+        standings_input(inputs.read_matches(spark, folder), "status"),
+        inputs.read_published_lines(spark, folder).where("is_total_standing"),
+    )
     return standings.unreconciled_teams(current_totals(league), league, published)
 
 

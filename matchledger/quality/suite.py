@@ -14,6 +14,7 @@ from matchledger.quality import columns, matches, standings
 from matchledger.quality.columns import Models
 from matchledger.schemas import Table
 from matchledger.session import in_parallel
+from matchledger.sources.scratch import materialize
 from matchledger.sources.tables import literal_rows
 from matchledger.sources.warehouse import Warehouse
 
@@ -75,6 +76,8 @@ class SuiteReport:
 
 def run_suite(warehouse: Warehouse, models: Models) -> SuiteReport:
     """Run every check, and stage its offending rows as a table of its name in the audit area."""
+    # Several checks read this view, which would parse the payloads each time.
+    models = {**models, "stg_standings": materialize(models["stg_standings"])}
 
     def run(name: str) -> DataFrame:
         offending = CHECKS[name](models)

@@ -6,6 +6,7 @@ from matchledger.functions.expressions import named, over, total
 from matchledger.functions.rules import HAS_SCORES, IS_OPEN, MATCH_GOALS
 from matchledger.models.dimensions import calendar_attributes
 from matchledger.models.facts import scored_results
+from matchledger.operators.frames import broadcast_if_small
 from matchledger.operators.hot_keys import join_summary
 from matchledger.schemas import SEASON
 
@@ -48,9 +49,9 @@ def star_report(
     hosts = teams.selectExpr("team_id AS home_team_id", "team_name AS home_team_name", "venue")
     guests = teams.selectExpr("team_id AS away_team_id", "team_name AS away_team_name")
     return (
-        join_summary(matches, labels, SEASON, "left")
+        join_summary(matches, broadcast_if_small(labels), SEASON, "left")
         .join(competitions, "competition_code", "left")
-        .join(days, "kickoff_date", "left")
+        .join(broadcast_if_small(days), "kickoff_date", "left")
         .join(hosts, "home_team_id", "left")
         .join(guests, "away_team_id", "left")
         .selectExpr(
