@@ -7,15 +7,19 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path within it for a URI as Spark spells it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each `body` to its `file_name` in a folder given as a URI, and pass the names on.
 
     A file appears whole or not at all, so a task that is lost can simply run again.
     """
-    if folder.startswith("file:"):
-        system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        system, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    system, root = locate(folder)
     for batch in batches:
         for name, body in zip(batch["file_name"], batch["body"], strict=True):
             draft = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
