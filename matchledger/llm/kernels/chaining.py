@@ -3,6 +3,7 @@
 Throughout, `x` is a word's place in a document and `y` one in the source that it repeats.
 """
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ import numpy as np
 
 from matchledger.llm.kernels.edits import edit_distance
 from matchledger.llm.kernels.hashing import hash_windows
+from matchledger.llm.kernels.intervals import merged
 from matchledger.llm.kernels.ragged import Ragged, ranges
 
 Anchor = tuple[int, int]
@@ -68,6 +70,8 @@ class PassageRules:
     def __post_init__(self):
         if self.min_words < self.seed_words + self.window - 1:
             raise ValueError("a passage of min_words might hold no seed; narrow the window")
+        if not 0 < self.window <= 32:
+            raise ValueError("window must lie in 1..32")
 
     def seeds(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
         """The seeds of each text, and their places in it."""
@@ -134,6 +138,27 @@ class PassageRules:
     def _is_near(self, earlier: Anchor, later: Anchor) -> bool:
         return max(later[0] - earlier[0], later[1] - earlier[1]) <= self.max_gap
 
+    def doubtful_stretches(
+        self, matched: Sequence[tuple[int, int]], passages: Iterable[tuple[int, int]]
+    ) -> dict[int, int]:
+        """The stretches of `min_words` that might repeat exactly, yet aren't within the passages.
+
+        `matched` has the sorted (x, seed) of a document's seeds that earlier ones hold too. Every
+        window of a repeated stretch has one of those, and so has each other place of that stretch.
+        Gives the seeds of the first windows; bit n is set if a stretch starts n words before.
+        """
+        n_windows = self.min_words - self.seed_words - self.window + 2
+        is_doubtful = np.zeros(matched[-1][0] + 1 if matched else 0, bool)
+        for start, end in merged((max(x - self.window + 1, 0), x + 1) for x, _ in matched):
+            is_doubtful[start : max(end - n_windows + 1, 0)] = True
+        for start, end in merged(passages):
+            is_doubtful[start : end - self.min_words + 1] = False
+        starts, leads = np.flatnonzero(is_doubtful).tolist(), defaultdict(int)
+        for x, seed in matched if starts else ():
+            for start in starts[bisect(starts, x - self.window) : bisect(starts, x)]:
+                leads[seed] |= 1 << (x - start)
+        return leads
+
     def align(self, words: list, source: list, chain: Iterable[Anchor]) -> Iterator[Passage]:
         """The passages along a chain: exact runs, joined across cheap gaps and then extended."""
         parts: list[Passage] = []

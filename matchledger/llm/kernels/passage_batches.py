@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from matchledger.llm.kernels.chaining import Passage, PassageRules
-from matchledger.llm.kernels.hashing import GOLDEN, factorize_rows
+from matchledger.llm.kernels.hashing import factorize_rows, hash_windows
 from matchledger.llm.kernels.intervals import merged
-from matchledger.llm.kernels.ragged import offsets_of, ranges, struct_of
+from matchledger.llm.kernels.ragged import Ragged, offsets_of, ranges, struct_of
 from matchledger.llm.kernels.text import bare_words, folded, sliced
 
 # For alignment a word is four bytes of its hash.
@@ -17,6 +17,7 @@ WORD_BYTES = 4
 _ANCHORS = pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32())]))
 _CHAINS = pa.list_(pa.struct([("source_id", pa.int64()), ("anchors", _ANCHORS)]))
 _PASSAGES = pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields]))
+_REQUESTS = pa.list_(pa.struct([("seed", pa.int64()), ("leads", pa.int64())]))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -27,31 +28,50 @@ def _tuples(lists: pa.ListArray) -> Iterator[Iterator[tuple[int, ...]]]:
         yield zip(*(field[start:end].tolist() for field in fields), strict=True)
 
 
+def _seed_rows(batch: pa.RecordBatch, seeds: Ragged, places: np.ndarray) -> pa.RecordBatch:
+    """A row for each seed of each document, which tells whether it is its first place there."""
+    is_first = np.zeros(len(places), bool)
+    is_first[factorize_rows(seeds)[0]] = True
+    owners = batch.select(["doc_id", "text_hash"]).take(seeds.owners())
+    columns = seeds.values.view(np.int64), places.astype(np.int32), is_first
+    return pa.record_batch([*owners, *columns], [*owners.schema.names, "seed", "x", "is_first"])
+
+
 def list_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each seed of each document, which tells whether it is its first place there.
+    for batch in sliced(batches):
+        yield _seed_rows(batch, *rules.seeds(bare_words(folded(batch["text"])).hashes))
+
 
-    Where a seed recurs in a document, its n-th place is a seed of its own as well. That one leads
-    to the n-th place in a source, so repetitive texts line up with those that repeat as often.
+def list_stretches(
+    rules: PassageRules, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Like `list_seeds`, but for the whole stretches of `min_words` that `requests` ask for.
+
+    A request is a place and a number, whose bit n asks for the stretch from n words before it.
     """
     for batch in sliced(batches):
-        seeds, places = rules.seeds(bare_words(folded(batch["text"])).hashes)
-        numbers = factorize_rows(seeds)[1]
-        ranks = np.empty(len(numbers), np.uint64)
-        ranks[np.argsort(numbers, kind="stable")] = ranges(0, np.bincount(numbers))
-        ranked = seeds.values + ranks * GOLDEN
-        rows = np.concatenate([np.arange(len(ranks)), np.flatnonzero(ranks)])
-        yield pa.record_batch(
-            {
-                "seed": np.concatenate([ranked, seeds.values[ranks > 0]]).view(np.int64),
-                "doc_id": batch["doc_id"].take(seeds.owners()[rows]),
-                "x": places[rows].astype(np.int32),
-                "is_first": np.arange(len(rows)) < len(ranks),
-            }
-        )
+        stretches = hash_windows(bare_words(folded(batch["text"])).hashes, rules.min_words)
+        places, leads = (field.to_numpy() for field in batch["requests"].flatten().flatten())
+        request, lead = np.nonzero(leads[:, None] >> np.arange(64) & 1)
+        owners = np.repeat(np.arange(len(batch)), batch["requests"].value_lengths())[request]
+        starts = places[request] - lead
+        fits = (starts >= 0) & (starts < stretches.sizes[owners])
+        is_wanted = np.zeros(len(stretches.values), bool)
+        is_wanted[(stretches.offsets[owners] + starts)[fits]] = True
+        yield _seed_rows(batch, stretches.where(is_wanted), ranges(0, stretches.sizes)[is_wanted])
 
 
 def chain_matches(rules: PassageRules, matches: pa.Array) -> pa.Array:
-    return pa.array([list(rules.chains_by_source(row)) for row in _tuples(matches)], _CHAINS)
+    chains = (rules.chains_by_source(match[:3] for match in row) for row in _tuples(matches))
+    return pa.array(list(map(list, chains)), _CHAINS)
+
+
+def request_stretches(rules: PassageRules, matches: pa.Array, passages: pa.Array) -> pa.Array:
+    requests = [
+        list(rules.doubtful_stretches([(x, seed) for x, _, _, seed in row], covered).items())
+        for row, covered in zip(_tuples(matches), _tuples(passages), strict=True)
+    ]
+    return pa.array(requests, _REQUESTS)
 
 
 def pack_words(texts: pa.Array) -> pa.Array:

@@ -4,14 +4,17 @@ Words are compared without case and punctuation. Each seed of a document is join
 place in the corpus, in the document with the smallest id. A seed thus has one partner however
 common it is, and the work grows with the corpus and not with the number of pairs. A document's
 matches are chained for each source, and only the words along the chains travel to be aligned.
+
+A seed's first place may hold just a fragment of a passage that later documents share in full. The
+few stretches where that could be so are compared whole, so no exact repeat is ever missed.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import named
+from matchledger.functions.expressions import named, over
 from matchledger.llm.corpus import broadcast_if_light, identified_texts, text_udf
 from matchledger.llm.kernels.chaining import PassageRules
 from matchledger.llm.kernels.passage_batches import (
@@ -20,13 +23,18 @@ from matchledger.llm.kernels.passage_batches import (
     chain_matches,
     cut_words,
     list_seeds,
+    list_stretches,
     pack_words,
+    request_stretches,
 )
 from matchledger.sources.scratch import scratch_table
 
+_SEEDS = "doc_id long, text_hash long, seed long, x int, is_first boolean"
 _CHAINS = "array<struct<source_id: long, anchors: array<struct<x: int, y: int>>>>"
 _PASSAGES = "array<struct<x: long, x_end: long, y: long, y_end: long, edits: long>>"
+_REQUESTS = "array<struct<seed: long, leads: long>>"
 _CUT = "text string, spans array<struct<start: long, end: long>>, n_cut_words long"
+_MATCHES = "filter(shared, seed -> seed.source_id < doc_id)"
 
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -39,25 +47,25 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     Repeats within one document don't count, nor do repeated rows. Null texts and rows without id
     have no passages and are nobody's source.
     """
-    texts = identified_texts(docs).where("doc_id IS NOT NULL")
-    chains = scratch_table(_chains(texts, rules))
-    with_source = chains.join(_words_of(texts, chains, "source_id"), "source_id").select(
-        *chains.columns, _words_along("y", rules).alias("source_words")
-    )
-    align = text_udf(partial(align_chains, rules), _PASSAGES)
-    anchors = F.expr("transform(anchors, a -> struct(a.x - x_from AS x, a.y - y_from AS y))")
-    aligned = with_source.join(_words_of(texts, chains, "doc_id"), "doc_id").select(
-        *("doc_id", "text_hash", "source_id", "x_from", "y_from"),
-        F.inline(align(_words_along("x", rules), "source_words", anchors)),
+    texts = _hashed_texts(docs).where("doc_id IS NOT NULL")
+    # A text has at most one seed per word, which bounds these lists.
+    seeds = scratch_table(
+        _with_first_places(texts.mapInArrow(partial(list_seeds, rules), _SEEDS).drop("text_hash"))
+        .groupBy("doc_id")
+        .agg(*named(shared="sort_array(collect_set(struct(x, source_id, y, seed)))"))
     )
-    return aligned.select(
+    aligned = scratch_table(_align(_chain(seeds, rules), texts, rules))
+    exact = _exact_passages(_doubtful_stretches(seeds, aligned, texts, rules), rules)
+    known = aligned.selectExpr("doc_id AS id", "text_hash AS hash", "x AS low", "x_end AS high")
+    is_known = F.expr("doc_id = id AND text_hash = hash AND low <= x AND x_end <= high")
+    return aligned.unionByName(exact.join(known, is_known, "anti")).select(
         "doc_id",
-        *named(start_word="x_from + x", end_word="x_from + x_end"),
+        *named(start_word="x", end_word="x_end"),
         "source_id",
-        *named(source_start_word="y_from + y", source_end_word="y_from + y_end"),
+        *named(source_start_word="y", source_end_word="y_end"),
         "edits",
         "text_hash",
-    ).distinct()
+    )
 
 
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -71,8 +79,7 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
         .groupBy("doc_id", "text_hash")
         .agg(*named(cuts="collect_set(struct(start_word, end_word))"))
     )
-    texts = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    marked = texts.join(
+    marked = _hashed_texts(docs).join(
         broadcast_if_light(cuts, row_bytes="80 + 32 * size(cuts)"), ["doc_id", "text_hash"], "left"
     )
     has_repeats = F.col("cuts").isNotNull()
@@ -86,43 +93,93 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
     )
 
 
-def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each chain's `doc_id`, `source_id` and `anchors`, and where the words to align begin."""
-    seeds = scratch_table(
-        texts.mapInArrow(partial(list_seeds, rules), "seed long, doc_id long, x int, is_first boolean")
-    )
-    origins = scratch_table(
+def _hashed_texts(docs: DataFrame) -> DataFrame:
+    return identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+
+
+def _with_first_places(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each with the `source_id` and `y` of its first place."""
+    seeds = scratch_table(seeds)
+    firsts = (
         seeds.where("is_first")
         .groupBy("seed")
         .agg(*named(source_id="min(doc_id)", y="min_by(x, doc_id)", n_documents="count(*)"))
-        .where("n_documents > 1")
     )
-    # A document has at most two matches per word, which bounds these lists.
-    matches = (
-        seeds.join(origins, "seed")
-        .where("source_id < doc_id")
-        .groupBy("doc_id")
-        .agg(*named(matches="sort_array(collect_set(struct(x, source_id, y)))"))
-    )
-    chain = text_udf(partial(chain_matches, rules), _CHAINS)
+    return seeds.join(scratch_table(firsts.where("n_documents > 1").drop("n_documents")), "seed")
+
+
+def _chain(seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each chain's `doc_id`, `source_id` and `anchors`, and where the words to align begin."""
+    chains = text_udf(partial(chain_matches, rules), _CHAINS)(F.expr(_MATCHES))
     margins = {f"{axis}_from": f"greatest(anchors[0].{axis} - {rules.max_gap}, 0)" for axis in "xy"}
-    return matches.select("doc_id", F.inline(chain("matches"))).select("*", *named(**margins))
+    return scratch_table(seeds.select("doc_id", F.inline(chains)).select("*", *named(**margins)))
+
+
+def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages along the chains. A source's words are cut down before they move a second time."""
 
+    def words_of(role: str) -> DataFrame:
+        return (
+            texts.withColumnRenamed("doc_id", role)
+            .join(broadcast_if_light(chains.select(role).distinct()), role)
+            .select(role, "text_hash", text_udf(pack_words, "binary")("text").alias("words"))
+            .dropDuplicates([role, "text_hash"])
+        )
 
-def _words_of(texts: DataFrame, chains: DataFrame, role: str) -> DataFrame:
-    """The packed `words` of the texts whose ids stand in the column `role` of the chains."""
-    wanted = broadcast_if_light(chains.select(role).distinct())
-    words = text_udf(pack_words, "binary")("text")
+    def words_along(axis: str) -> Column:
+        start = F.col(f"{axis}_from")
+        end = F.element_at("anchors", -1)[axis] + rules.seed_words + rules.max_gap
+        return F.substring("words", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
+
+    anchors = F.expr("transform(anchors, a -> struct(a.x - x_from AS x, a.y - y_from AS y))")
+    passages = text_udf(partial(align_chains, rules), _PASSAGES)(words_along("x"), "source", anchors)
+    places = {place: f"{place} + {place[0]}_from" for place in ("x", "x_end", "y", "y_end")}
     return (
-        texts.withColumnRenamed("doc_id", role)
-        .join(wanted, role)
-        .select(role, F.xxhash64("text").alias("text_hash"), words.alias("words"))
-        .dropDuplicates([role, "text_hash"])
+        chains.join(words_of("source_id"), "source_id")
+        .select(*chains.columns, words_along("y").alias("source"))
+        .join(words_of("doc_id"), "doc_id")
+        .select("doc_id", "text_hash", "source_id", "x_from", "y_from", F.inline(passages))
+        .select("doc_id", "text_hash", "source_id", "edits", *named(**places))
+        .distinct()
     )
 
 
-def _words_along(axis: str, rules: PassageRules) -> Column:
-    """The part of `words` that a chain covers on one axis, with a margin at both ends."""
-    start = F.col(f"{axis}_from")
-    end = F.element_at("anchors", -1)[axis] + rules.seed_words + rules.max_gap
-    return F.substring("words", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
+def _doubtful_stretches(
+    seeds: DataFrame, aligned: DataFrame, texts: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The stretches that alignment may have missed, and all that could equal them, as seeds."""
+    covered = aligned.groupBy("doc_id").agg(*named(passages="collect_set(struct(x, x_end))"))
+    request = text_udf(partial(request_stretches, rules), _REQUESTS)
+    by_seed = (
+        seeds.join(covered, "doc_id", "left")
+        .select(F.inline(request(F.expr(_MATCHES), "passages")))
+        .groupBy("seed")
+        .agg(*named(leads="bit_or(leads)"))
+    )
+    # Requests within 32 words of a text are merged, which keeps those of repetitive texts short.
+    by_document = (
+        seeds.select("doc_id", F.inline("shared"))
+        .join(broadcast_if_light(by_seed), "seed")
+        .groupBy("doc_id", *named(place="x | 31"))
+        .agg(*named(leads="bit_or(shiftleft(leads, (x | 31) - x))"))
+        .groupBy("doc_id")
+        .agg(*named(requests="collect_list(struct(place, leads))"))
+    )
+    requested = texts.join(broadcast_if_light(by_document, "48 + 32 * size(requests)"), "doc_id")
+    return requested.mapInArrow(partial(list_stretches, rules), _SEEDS)
+
+
+def _exact_passages(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Merge the stretches that follow each other both in a document and in its source."""
+    diagonal = ["doc_id", "text_hash", "source_id", "shift"]
+    return (
+        _with_first_places(stretches)
+        .where("source_id < doc_id")
+        .select(*diagonal[:-1], "x", *named(shift="y - x"))
+        .distinct()
+        .select("*", *over(Window.partitionBy(diagonal).orderBy("x"), step="row_number()"))
+        .groupBy(*diagonal, *named(run="x - step"))
+        .agg(*named(x="min(x)", x_end=f"max(x) + {rules.min_words}"))
+        .select("*", *named(y="x + shift", y_end="x_end + shift", edits="0"))
+        .drop("shift", "run")
+    )
