@@ -54,7 +54,8 @@ def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def factorize_rows(keys: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Like `factorize`, but equal hashes in different rows count as different."""
-    return factorize(keys.values + keys.owners().view(np.uint64) * GOLDEN)
+    salts = mix(np.arange(len(keys), dtype=np.uint64))
+    return factorize(keys.values + np.repeat(salts, keys.sizes))
 
 
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Count character n-grams, and add up their weights from sorted hash arrays.
 
 Texts are read as if order - 1 characters U+0000 stood between them, which mark both start and end.
-An n-gram's key is a hash of its model and of its characters from last to first, so the keys of all
-its suffixes arise on the way.
+An n-gram's key is a hash of its model and its characters. The work is quickest on rows that are
+sorted by model, as each slice of them then has fewer distinct n-grams.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,13 +21,13 @@ _MAX_HELD_GRAMS = 2**21
 _GRAMS_PER_BATCH = 2**16
 
 
-def _suffix_keys(seeds: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
-    """The keys of the n-grams' suffixes of each length, from the empty one to the whole."""
-    keys = seeds.view(np.uint64)
-    yield keys
-    for characters in grams.T[::-1]:
-        keys = keys * GOLDEN + characters
-        yield keys
+def _suffix_keys(models: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
+    """The key of the last `length` characters of each n-gram."""
+    keys = models.astype(np.uint64)
+    for characters in grams.T[::-1][:length]:
+        keys *= GOLDEN
+        keys += characters
+    return keys.view(np.int64)
 
 
 def gram_keys(grams: pa.Array, models: pa.Array) -> pa.Array:
@@ -46,9 +46,7 @@ class _Counts(NamedTuple):
 
     def numbered(self) -> tuple["_Counts", np.ndarray]:
         """The counts with each n-gram of a model once, and every old line's place in them."""
-        for keys in _suffix_keys(self.models, self.grams):
-            whole = keys
-        firsts, numbers = factorize(whole)
+        firsts, numbers = factorize(_suffix_keys(self.models, self.grams, self.grams.shape[1]))
         totals = np.bincount(numbers, self.counts).astype(np.int64)
         return _Counts(self.models[firsts], self.grams[firsts], totals), numbers
 
@@ -98,15 +96,24 @@ class WeightArrays:
     def score(self, texts: pa.Array, models: pa.Array) -> pa.Array:
         """For each text, the `known` sum of weights, and the keys to look up `elsewhere`."""
         distinct, places = _distinct_grams(texts, models, self.order)
-        keys = np.stack(list(_suffix_keys(distinct.models, distinct.grams)), axis=1).view(np.int64)
-        # Sorted probes keep the binary searches within the processor's cache.
-        probes, numbers = np.unique(keys, return_inverse=True)
-        is_found, rows = find_sorted(self.keys, probes)
-        weights = np.zeros(len(probes))
-        weights[is_found] = self.weights[rows]
-        known = places.holding(weights[numbers].sum(axis=1)[places.values]).sums()
-        is_open = ~(is_found[numbers] | self.is_complete)
-        return struct_of(known=known, elsewhere=_tally(keys, is_open, places))
+        lengths = range(self.order + 1)
+        keys = [_suffix_keys(distinct.models, distinct.grams, length) for length in lengths]
+        weights, is_found = zip(*map(self._look_up, keys), strict=True)
+        is_open = ~(np.stack(is_found, axis=1) | self.is_complete)
+        return struct_of(
+            known=places.holding(sum(weights)[places.values]).sums(),
+            elsewhere=_tally(np.stack(keys, axis=1), is_open, places),
+        )
+
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight, or 0, and whether it was found."""
+        firsts, numbers = factorize(keys)
+        # Probing in sorted order keeps the binary searches within the processor's cache.
+        order = np.argsort(keys[firsts])
+        is_hit, rows = find_sorted(self.keys, keys[firsts[order]])
+        weights, is_found = np.zeros(len(firsts)), np.zeros(len(firsts), bool)
+        weights[order[is_hit]], is_found[order] = self.weights[rows], is_hit
+        return weights[numbers], is_found[numbers]
 
 
 def _tally(keys: np.ndarray, is_open: np.ndarray, places: Ragged) -> pa.Array:

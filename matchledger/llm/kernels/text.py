@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -89,12 +90,21 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Runs:
-    """Stretches of texts: their hashes by text, and their places in the flat array of all texts."""
+    """Stretches of texts, by their places in the flat array of all texts."""
 
-    hashes: Ragged
+    texts: Ragged
     starts: np.ndarray
     ends: np.ndarray
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return np.diff(np.searchsorted(self.starts, self.texts.offsets))
+
+    @cached_property
+    def hashes(self) -> Ragged:
+        hashes = hash_spans(self.texts.values, self.starts, self.ends)
+        return Ragged(hashes, offsets_of(self.counts))
+
 
 def runs(texts: Ragged, inside: np.ndarray, *cuts: np.ndarray) -> Runs:
     """The longest stretches of each text that a mask marks, cut again at the given places."""
@@ -104,8 +114,7 @@ def runs(texts: Ragged, inside: np.ndarray, *cuts: np.ndarray) -> Runs:
     before, after = padded[:-1], padded[1:]
     starts = np.flatnonzero(after & (is_cut | ~before))
     ends = np.flatnonzero(before & (is_cut | ~after))
-    hashes = hash_spans(texts.values, starts, ends)
-    return Runs(Ragged(hashes, np.searchsorted(starts, texts.offsets)), starts, ends)
+    return Runs(texts, starts, ends)
 
 
 def spaced_words(data: Ragged) -> Runs:

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
@@ -30,6 +30,8 @@ ORDER = 5
 MAX_BROADCAST_GRAMS = 4_000_000
 # Below single characters, all of Unicode's code points are equally likely.
 N_CHARACTERS = 0x110000
+_SCORING_SLICE_BYTES = 2**20
+_SUMS = "known double, elsewhere array<struct<key: long, times: long>>"
 
 
 @dataclass(frozen=True)
@@ -75,8 +77,10 @@ def fit_models(texts: DataFrame, order: int = ORDER) -> NgramModels:
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """Every n-gram's `frequency` and `count`. A shorter one counts the characters seen before it."""
-    partial_counts = texts.select("model", "text").mapInArrow(
-        partial(count_grams, order), "model long, gram string, frequency long"
+    partial_counts = (
+        texts.select("model", "text")
+        .sortWithinPartitions("model")
+        .mapInArrow(partial(count_grams, order), "model long, gram string, frequency long")
     )
     longest = partial_counts.groupBy("model", "gram").agg(*named(frequency="sum(frequency)"))
     tables = [scratch_table(longest).withColumn("count", F.col("frequency"))]
@@ -124,7 +128,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
 def log_probabilities(
     texts: DataFrame,
     models: NgramModels,
-    keep: Sequence[str],
+    keep: Sequence[str | Column],
     max_broadcast_grams: int = MAX_BROADCAST_GRAMS,
 ) -> DataFrame:
     """The columns `keep` of every row, and the natural `log_probability` of its `text` and its end.
@@ -137,11 +141,12 @@ def log_probabilities(
     def score(texts: pa.Array, models: pa.Array) -> pa.Array:
         return arrays.value.score(texts, models)
 
-    sums = text_udf(score, "known double, elsewhere array<struct<key: long, times: long>>", 2**20)
+    sums = text_udf(score, _SUMS, _SCORING_SLICE_BYTES)("text", "model")
     uniform = (F.length("text") + models.order - 1) * -float(np.log(N_CHARACTERS))
     scored = scratch_table(
-        texts.select(F.struct(*keep).alias("row"), uniform.alias("base"), sums("text", "model").alias("s"))
-        .selectExpr("row", "base + s.known AS known", "s.elsewhere")
+        texts.sortWithinPartitions("model")
+        .select(F.struct(*keep).alias("row"), uniform.alias("base"), sums.alias("sums"))
+        .selectExpr("row", "base + sums.known AS known", "sums.elsewhere")
         .withColumn("row_id", F.monotonically_increasing_id())
     )
     if commonest.is_complete:

@@ -56,10 +56,9 @@ def judge_quality(docs: DataFrame, order: int = ORDER, bands: Bands = Bands()) -
     models = fit_models(texts.withColumn("model", F.xxhash64("language", "half")), order)
 
     measures = text_udf(measure, ", ".join(f"{name} long" for name in (*MEASURES, "n_bare_words")))
-    crossed = texts.select(
-        "*", measures("text").alias("measures"), *named(model="xxhash64(language, NOT half)")
-    )
-    scored = log_probabilities(crossed, models, keep=["doc_id", "language", "half", "measures"])
+    crossed = texts.withColumn("model", F.xxhash64("language", ~F.col("half")))
+    keep = ["doc_id", "language", "half", measures("text").alias("measures")]
+    scored = log_probabilities(crossed, models, keep)
     judged = scored.selectExpr("*", "measures.*", "greatest(measures.n_bare_words, 1) AS n").select(
         "*",
         *named(
