@@ -106,7 +106,7 @@ class PassageRules:
         return ((source, chain) for source, own in anchors.items() for chain in self.chains(own))
 
     def best_chains_to(self, anchors: Sequence[Anchor]) -> tuple[list[int], list[int]]:
-        """For each of the sorted anchors, the best score of a chain ending there, and its last link.
+        """For each of the sorted anchors, the best chain that ends there: score and last link.
 
         An anchor earns twice `max_gap`, and each word stepped over in either text costs 1. That
         cost splits into a term for each end, so the best predecessor is a prefix maximum over `y`.
@@ -184,7 +184,8 @@ class PassageRules:
         overlap = max(left.x_end - run.x, left.y_end - run.y, 0)
         if overlap >= run.x_end - run.x:
             return None
-        gap = edit_distance(words[left.x_end : run.x + overlap], source[left.y_end : run.y + overlap])
+        x, y = run.x + overlap, run.y + overlap
+        gap = edit_distance(words[left.x_end : x], source[left.y_end : y])
         edits = left.edits + gap
         if gap > self.max_gap_edits or 100 * edits > self.error_percent * (run.x_end - left.x):
             return None
@@ -206,8 +207,8 @@ class PassageRules:
                     if reach.get(diagonal, -1) < start <= min(n_words, n_source - diagonal):
                         reach[diagonal] = start
             for diagonal, start in reach.items():
-                ahead = _n_equal(words, source, x + step * start, y + step * (start + diagonal), step)
-                reach[diagonal] = done = start + ahead
+                onward = x + step * start, y + step * (start + diagonal)
+                reach[diagonal] = done = start + _n_equal(words, source, *onward, step)
                 if (gain := self.error_percent * done - 100 * edits) > best_gain:
                     best, best_gain = (done, done + diagonal, edits), gain
         return best

@@ -40,8 +40,9 @@ class Similarity:
         """Each text's set, sorted."""
         words = spaced_words(utf8_bytes(pc.ascii_lower(texts))).hashes
         lacking = np.where(words.sizes > 0, np.maximum(self.shingle_words - words.sizes, 0), 0)
-        padded = np.insert(words.values, np.repeat(words.offsets[1:], lacking), 0)
-        shingles = hash_windows(Ragged(padded, offsets_of(words.sizes + lacking)), self.shingle_words)
+        filled = np.insert(words.values, np.repeat(words.offsets[1:], lacking), 0)
+        padded = Ragged(filled, offsets_of(words.sizes + lacking))
+        shingles = hash_windows(padded, self.shingle_words)
         for row in shingles:
             row.sort()
         is_new = np.ones(len(shingles.values) + 1, bool)

@@ -86,7 +86,7 @@ def count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 @dataclass(frozen=True)
 class WeightArrays:
-    """Sorted `keys` with their `weights`: a whole model if `is_complete`, else its commonest part."""
+    """Sorted `keys` and their `weights`: all of them if `is_complete`, else the commonest."""
 
     order: int
     keys: np.ndarray
@@ -124,4 +124,4 @@ def _tally(keys: np.ndarray, is_open: np.ndarray, places: Ragged) -> pa.Array:
     by_text = Ragged(by_place.values, by_place.offsets[places.offsets])
     firsts, numbers = factorize_rows(by_text)
     entries = struct_of(key=by_text.values[firsts].view(np.int64), times=np.bincount(numbers))
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, by_text.offsets).astype(np.int32), entries)
+    return Ragged(entries, np.searchsorted(firsts, by_text.offsets)).to_arrow()

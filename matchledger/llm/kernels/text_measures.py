@@ -37,8 +37,8 @@ def measure(texts: pa.Array) -> pa.Array:
 def _repeated_lines(data: Ragged, words: Runs) -> np.ndarray:
     """The number of lines with a word that equal an earlier line of their text."""
     lines = runs(data, data.values != ord("\n"))
-    n_words = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
-    worded = lines.hashes.where(n_words > 0)
+    first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    worded = lines.hashes.where(first_word < end_word)
     firsts, _ = factorize_rows(worded)
     return worded.sizes - np.diff(np.searchsorted(firsts, worded.offsets))
 

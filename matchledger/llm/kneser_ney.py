@@ -36,14 +36,14 @@ _SUMS = "known double, elsewhere array<struct<key: long, times: long>>"
 
 @dataclass(frozen=True)
 class NgramModels:
-    """`weights` has the `key` and `weight` of each n-gram, and its `level`: log2 of its frequency."""
+    """`weights` has each n-gram's `key`, `weight` and `level`, the log2 of its frequency."""
 
     order: int
     weights: DataFrame
 
 
 def fit_models(texts: DataFrame, order: int = ORDER) -> NgramModels:
-    """Estimate a model from each `text` with the same `model`, a 64-bit hash; neither may be null."""
+    """A model for each `model`, a 64-bit hash, from its rows' `text`. Neither may be null."""
     if order < 2:
         raise ValueError("order must be at least 2")
     terms = scratch_table(_discounted(_adjusted_counts(texts, order)))
@@ -76,7 +76,7 @@ def fit_models(texts: DataFrame, order: int = ORDER) -> NgramModels:
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram's `frequency` and `count`. A shorter one counts the characters seen before it."""
+    """Every n-gram's `frequency` and `count`. For a shorter one, that of its extensions."""
     partial_counts = (
         texts.select("model", "text")
         .sortWithinPartitions("model")
@@ -86,12 +86,13 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     tables = [scratch_table(longest).withColumn("count", F.col("frequency"))]
     for _ in range(order - 1):
         suffixes = tables[-1].groupBy("model", *named(gram="substring(gram, 2)"))
-        tables.append(scratch_table(suffixes.agg(*named(frequency="sum(frequency)", count="count(*)"))))
+        shorter = suffixes.agg(*named(frequency="sum(frequency)", count="count(*)"))
+        tables.append(scratch_table(shorter))
     return union_all(tables).withColumn("length", F.length("gram"))
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
-    """Each n-gram's `own` share of its context, and the `backoff` share that the context has left."""
+    """Each n-gram's `own` share of its context, and the `backoff` share that is left over."""
 
     def n_seen(times: int) -> str:
         return f"count_if(count = {times})"
@@ -99,7 +100,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     def discount(times: int) -> str:
         """The usual estimate from the counts of counts, or half the count where that fails."""
         scale = f"try_divide({n_seen(1)}, {n_seen(1)} + 2 * {n_seen(2)})"
-        estimate = f"{times} - {times + 1} * {scale} * try_divide({n_seen(times + 1)}, {n_seen(times)})"
+        decline = f"try_divide({n_seen(times + 1)}, {n_seen(times)})"
+        estimate = f"{times} - {times + 1} * {scale} * {decline}"
         return f"if({estimate} > 0 AND {estimate} < {times}, {estimate}, {times / 2}D)"
 
     discounts = counts.groupBy("model", "length").agg(

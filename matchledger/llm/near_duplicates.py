@@ -29,6 +29,7 @@ _MIN_TEXT_BYTES = 2048
 # A host with more blocks than this has its documents screened before they are compared.
 _CROWDED_BLOCKS = 8
 _MAX_TASK_LINKS = 16_000
+_SKETCH = "n_shingles long, digest binary, buckets array<long>"
 
 
 def find_near_duplicates(
@@ -41,8 +42,8 @@ def find_near_duplicates(
     null. Rows that share an id are one document, which has the links of all their texts.
     """
     texts = identified_texts(docs)
-    sketch = text_udf(similarity.sketches, "n_shingles long, digest binary, buckets array<long>")
-    sketches = scratch_table(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
+    sketch = text_udf(similarity.sketches, _SKETCH)("text")
+    sketches = scratch_table(texts.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = scratch_table(
         linkable.groupBy("digest").agg(
@@ -82,11 +83,9 @@ def _links_in_buckets(
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(*named(first_id="min(doc_id)", size="count(*)"))
     members = scratch_table(entries.join(scratch_table(buckets.where("size > 1")), "bucket"))
-    candidates = scratch_table(
-        texts.join(broadcast_if_light(members.select("doc_id").distinct()), "doc_id").select(
-            "*", *named(lot="xxhash64(text)", weight=f"greatest(octet_length(text), {_MIN_TEXT_BYTES})")
-        )
-    )
+    wanted = broadcast_if_light(members.select("doc_id").distinct())
+    sizing = named(lot="xxhash64(text)", weight=f"greatest(octet_length(text), {_MIN_TEXT_BYTES})")
+    candidates = scratch_table(texts.join(wanted, "doc_id").select("*", *sizing))
 
     stars = members.select(
         "doc_id", *named(host="first_id", component="doc_id", is_probe="doc_id = first_id")
@@ -121,7 +120,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _seat(guests: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each text once per `host`, however many buckets lead it there, but without the text itself."""
+    """A narrow row for each text and `host`, however many buckets lead it there."""
     weights = candidates.select("doc_id", "lot", "weight")
     return scratch_table(guests.distinct().join(weights, "doc_id").distinct())
 
@@ -160,7 +159,10 @@ def _without_hopeless(
 def _compare(
     seats: DataFrame, candidates: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """At each host, compare the texts that are probes with all texts, one pair of blocks at a time."""
+    """At each host, compare the texts that are probes with all texts.
+
+    A host has a grid of tiles. Probes are dealt by lot to its rows, and all texts to its columns.
+    """
     grids = seats.groupBy("host").agg(
         *named(
             n_rows=f"ceil(sum(if(is_probe, weight, 0)) / {block_bytes})",
@@ -170,10 +172,11 @@ def _compare(
     row, column = "pmod(lot, n_rows)", "pmod(lot, n_columns)"
     own_column = f"sequence({column}, n_rows * n_columns - 1, n_columns)"
     own_row = f"sequence({row} * n_columns, ({row} + 1) * n_columns - 1)"
+    own_tiles = f"array_union({own_column}, if(is_probe, {own_row}, array()))"
     tiles = (
         join_summary(seats, grids.where("n_rows > 0"), ["host"])
         .join(candidates.drop("weight").dropDuplicates(["doc_id", "lot"]), ["doc_id", "lot"])
-        .withColumn("tile", F.expr(f"explode(array_union({own_column}, if(is_probe, {own_row}, array())))"))
+        .withColumn("tile", F.explode(F.expr(own_tiles)))
         .withColumn("is_probe", F.expr(f"is_probe AND tile DIV n_columns = {row}"))
         .select("host", "tile", "component", "is_probe", "text")
     )

@@ -98,7 +98,7 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
 
 
 def _with_first_places(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents hold, each with the `source_id` and `y` of its first place."""
+    """The seeds that several documents hold, with the `source_id` and `y` of the first place."""
     seeds = scratch_table(seeds)
     firsts = (
         seeds.where("is_first")
@@ -116,7 +116,7 @@ def _chain(seeds: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages along the chains. A source's words are cut down before they move a second time."""
+    """The passages along the chains. A source's words are cut down before they move again."""
 
     def words_of(role: str) -> DataFrame:
         return (
@@ -132,7 +132,8 @@ def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFram
         return F.substring("words", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
 
     anchors = F.expr("transform(anchors, a -> struct(a.x - x_from AS x, a.y - y_from AS y))")
-    passages = text_udf(partial(align_chains, rules), _PASSAGES)(words_along("x"), "source", anchors)
+    align = text_udf(partial(align_chains, rules), _PASSAGES)
+    passages = align(words_along("x"), "source", anchors)
     places = {place: f"{place} + {place[0]}_from" for place in ("x", "x_end", "y", "y_end")}
     return (
         chains.join(words_of("source_id"), "source_id")

@@ -7,7 +7,6 @@ raise or lower their score. The kinds and their rules are listed in `kernels.rec
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchledger.llm.corpus import text_udf, whole_text, with_text
 from matchledger.llm.kernels.recognizers import find_spans, mask_spans

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import named
 from matchledger.llm.corpus import read_corpus_table
 from matchledger.llm.decontamination import find_contamination
 from matchledger.llm.kernels.min_max_hash import Similarity
@@ -68,12 +67,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
         )
 
-    counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in BASE_KINDS}
-    base_spans = F.filter("spans", lambda span: span.kind.isin(*BASE_KINDS))
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
     return find_personal_data(_documents(spark, folder)).select(
         "doc_id",
-        *named(**counts),
-        F.sha2(listed(base_spans), 256).alias("base_sha256"),
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(spans_of(*BASE_KINDS)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
 

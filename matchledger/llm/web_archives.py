@@ -54,7 +54,9 @@ def write_packages(
     """
     spark = pages.sparkSession
     hashed = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").alias("text")
+        F.col("page_id").cast("long"),
+        whole_text("url").alias("url"),
+        whole_text("html").alias("text"),
     ).withColumn("digest", F.sha2("text", 256))
     originals = (
         hashed.where(F.octet_length("text") >= min_revisit_bytes)
