@@ -1,5 +1,7 @@
 """Solve a sparse system of linear equations that is too large for one task."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,29 @@ from matchledger.functions.expressions import named
 from matchledger.sources.scratch import scratch_table
 
 
-def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+def conjugate_gradients(
+    unknowns: DataFrame, links: DataFrame, tolerance: float, patience: int = 50
+) -> DataFrame:
     """Add the `solution` of a symmetric, positive definite system.
 
     `unknowns` has a `node`, its `diagonal` entry and its `target` on the right-hand side. `links`
     has the other entries as `node`, `other` and `weight`. Each iteration is one join and one sum,
-    and they go on until no equation is off by more than `tolerance`.
+    and they go on until no equation is off by more than `tolerance`. If the error stops
+    falling before that, the system isn't as required and ArithmeticError is raised.
     """
     start = named(solution="0D", residual="target", direction="0D")
     state = scratch_table(unknowns.select("*", *start))
-    previous_energy = 1.0
+    previous_energy, least_energy, n_stalled = 1.0, math.inf, 0
     while True:
         error, energy = state.selectExpr(
             "coalesce(max(abs(residual)), 0)", "sum(residual * residual / diagonal)"
         ).first()
         if error <= tolerance:
             return state.select(*unknowns.columns, "solution")
+        n_stalled = 0 if energy < least_energy else n_stalled + 1
+        least_energy = min(least_energy, energy)
+        if n_stalled > patience or not 0 < energy < math.inf:
+            raise ArithmeticError(f"no progress: an equation is still off by {error}")
 
         turn = F.lit(energy / previous_energy)
         direction = F.expr("residual / diagonal") + turn * F.col("direction")
@@ -37,7 +46,10 @@ def conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float)
                 "* EXCEPT (pull)", "diagonal * direction + coalesce(pull, 0) AS image"
             )
         )
-        step = F.lit(energy / state.selectExpr("sum(direction * image)").first()[0])
+        curvature = state.selectExpr("sum(direction * image)").first()[0]
+        if not curvature > 0:
+            raise ArithmeticError("the system is not positive definite")
+        step = F.lit(energy / curvature)
         moved = {
             "solution": F.col("solution") + step * F.col("direction"),
             "residual": F.col("residual") - step * F.col("image"),
