@@ -5,6 +5,7 @@ that isn't exactly one JSON object. Digit strings count as integers, and one bad
 a row its other fields.
 """
 
+import uuid
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -24,6 +25,10 @@ _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
+# A number with a fraction or an exponent, and all before it, strings included, since the last one.
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)([-+.\deE]++)'
+# Marks such a number while it passes through a parser as a string. No document can know this text.
+_SHIELD = uuid.uuid4().hex
 
 
 class Field(NamedTuple):
@@ -129,3 +134,16 @@ def with_document(rows: DataFrame, fields: Mapping[str, Field], text: str = "pay
 def list_texts(text: str, key: str) -> str:
     """SQL for the JSON text of each element of the list `key` in a well-formed object."""
     return f"from_json({text}, '`{key}` array<string>').`{key}`"
+
+
+def exact_list_texts(text: str, key: str) -> str:
+    """Like `list_texts`, but every number keeps its digits.
+
+    Spark would round a fraction to a double on the way, so fractions make the trip as strings.
+    """
+    shielded = f"""regexp_replace({text}, r'{_NEXT_FRACTION}', '$1"{_SHIELD}$2"')"""
+    restored = f"""regexp_replace(element, '"?{_SHIELD}([^"]*)"?', '$1')"""
+    return (
+        rf"if({text} RLIKE r'\d[.eE][-+\d]', "
+        f"transform({list_texts(shielded, key)}, element -> {restored}), {list_texts(text, key)})"
+    )

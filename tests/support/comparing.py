@@ -1,6 +1,7 @@
 """Compare Spark's rows with expected ones, in any order."""
 
 import json
+from fractions import Fraction
 from functools import cache
 
 import duckdb
@@ -31,11 +32,12 @@ def records(rows: DataFrame) -> list[dict]:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    """Sorted by everything but the floats, with payloads in one spelling."""
+    """Sorted by everything but the floats, with payloads in one spelling that rounds no number."""
 
     def respelt(row: dict) -> dict:
         try:
-            return row | {"payload": json.dumps(json.loads(row["payload"]), sort_keys=True)}
+            value = json.loads(row["payload"], parse_float=Fraction)
+            return row | {"payload": json.dumps(value, sort_keys=True, default=repr)}
         except (KeyError, ValueError):
             return row
 
