@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.functions.file_names import RESOURCE_NAMES
 from matchledger.ingest.guard import MAX_DELETES
 from matchledger.ingest.scope import UnknownCompetition, in_scope
-from matchledger.plans import building, caching, exporting, loading, nightly, replaying, staging
+from matchledger.plans import (
+    building,
+    caching,
+    exporting,
+    loading,
+    nightly,
+    replaying,
+    requesting,
+    staging,
+)
 from matchledger.quality.suite import run_suite
 from matchledger.reports import operations
-from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES
+from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES, RUN_REQUESTS
 from matchledger.session import start_session
 from matchledger.sources.documents import new_run_id, read_documents, utc_now, write_documents
 from matchledger.sources.tables import read_competition_list
@@ -34,6 +43,7 @@ _QUERY_PACKAGES = ("analytics", "ingest", "models", "plans", "quality", "reports
 _PATHS = {
     "warehouse": "the warehouse's folder",
     "responses": "Parquet files of fetched responses",
+    "requests": "Parquet files with the arguments of runs, which tell what files each must bring",
     "competition-list": "the CSV list of competitions in scope",
     "documents": "a folder of files named CODE_RESOURCE[_YEAR].json",
     "export": "the folder that takes the exported marts",
@@ -58,6 +68,14 @@ def _read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(API_RESPONSES.ddl).parquet(path)
 
 
+def _read_requests(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RUN_REQUESTS.ddl).parquet(path)
+
+
+def _refresh(args: argparse.Namespace) -> building.Refresh:
+    return building.Refresh.FULL if args.full else building.Refresh.CHANGES
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load fetched responses or a folder of documents into the raw tables."""
     if args.documents:
@@ -72,6 +90,25 @@ def load(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not report.n_failed_runs
 
 
+def fulfil(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load the requested runs whose files have all landed, and fail those that are overdue."""
+    warehouse = Warehouse(spark, args.warehouse)
+    report = requesting.load_requests(
+        warehouse,
+        _read_requests(spark, args.requests),
+        read_competition_list(spark, args.competition_list),
+        [_read_responses(spark, path) for path in args.responses],
+        waiting_since=utc_now() - timedelta(hours=args.wait_hours),
+        max_deletes=args.max_deletes,
+    )
+    warehouse.commit()
+    report.load.files.where("message IS NOT NULL").select("run_id", "message").show(truncate=False)
+    if report.n_refused:
+        report.refused.show(truncate=False)
+        raise UnknownCompetition(f"{report.n_refused} requests were refused for unknown codes")
+    return not report.load.n_failed_runs
+
+
 def replay(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load a backlog of responses night by night, going on where an earlier try stopped."""
     listed = read_competition_list(spark, args.competition_list)
@@ -100,7 +137,7 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> bool:
 def build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build and check the marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    checks = building.build_warehouse(warehouse, args.competition_list, incremental=not args.full)
+    checks = building.build_warehouse(warehouse, args.competition_list, _refresh(args))
     if checks.passed or not args.strict:
         warehouse.commit()
     return checks.passed
@@ -116,16 +153,16 @@ def check(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Export the marts as Parquet and print where each one is."""
-    for name, path in exporting.export_marts(Warehouse(spark, args.warehouse), args.export).items():
-        print(name, path)
+    """Export the marts as Parquet and print each one's rows and path."""
+    for name, mart in exporting.export_marts(Warehouse(spark, args.warehouse), args.export).items():
+        print(name, mart.n_rows, mart.path)
     return True
 
 
 def night(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Restore, load, build, check, export and save, unless the night has succeeded already."""
     listed = read_competition_list(spark, args.competition_list)
-    nightly.run_night(
+    report = nightly.run_night(
         Warehouse(spark, args.warehouse),
         args.night,
         in_scope(_read_responses(spark, args.responses), listed),
@@ -133,8 +170,10 @@ def night(spark: SparkSession, args: argparse.Namespace) -> bool:
         args.export,
         args.restore_from,
         args.strict,
+        _refresh(args),
+        _read_requests(spark, args.requests) if args.requests else None,
     )
-    return True
+    return report is None or report.succeeded
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -205,6 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seasons", nargs="+", default=(), type=_season, metavar="YEAR|current")
     options.add_argument("--max-deletes", type=int, default=MAX_DELETES, help="per fixture list")
 
+    options = command(fulfil, "warehouse", "requests", "competition-list")
+    options.add_argument("--responses", required=True, nargs="+", metavar="PATH", help="deliveries")
+    options.add_argument("--wait-hours", type=float, default=6, help="for a run's missing files")
+    options.add_argument("--max-deletes", type=int, default=MAX_DELETES, help="per fixture list")
+
     command(replay, "warehouse", "responses", "competition-list")
     options = command(cache, "cache", "responses")
     options.add_argument("--save-as", metavar="PATH", help="a new folder for the cache as files")
@@ -219,6 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command(night, "warehouse", "responses", "competition-list", "export")
     options.add_argument("--night", type=date.fromisoformat, default=operations.night_of(utc_now()))
     options.add_argument("--restore-from", metavar="PATH", help="documents for an empty warehouse")
+    options.add_argument("--requests", metavar="PATH", help=_PATHS["requests"])
+    options.add_argument("--full", action="store_true", help="derive unchanged seasons again too")
     options.add_argument("--strict", action="store_true", help="stop at a failed run or check")
     command(status, "warehouse")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.ingest import guard, merge
 from matchledger.ingest.batch import read_headers_and_held
 from matchledger.ingest.history import TEAM_HISTORY, team_versions
+from matchledger.ingest.late import with_known_at
 from matchledger.ingest.merge import MATCHES
 from matchledger.ingest.responses import (
     list_entries,
@@ -40,10 +41,11 @@ def match_delete_guard(spark: SparkSession, folder: str) -> DataFrame:
     headers, held = read_headers_and_held(
         read_table(spark, folder, API_RESPONSES), read_table(spark, folder, RAW_MATCHES)
     )
-    lists = valid(headers, "matches")
-    return guard.with_refusals(lists, guard.stale_matches(lists, held)).selectExpr(
+    held = with_known_at(held, RAW_MATCHES, known=None)
+    counted = materialize(guard.with_stale_counts(valid(headers, "matches"), held))
+    return guard.with_stale_ids(counted, held).selectExpr(
         "response_id", "competition_code", "bigint(n_elements) AS n_received", "n_stored",
-        "bigint(size(stale_ids)) AS n_stale", "stale_ids", "refused",
+        "n_stale", "stale_ids", f"n_stale > {guard.MAX_DELETES} AS refused",
     )
 
 

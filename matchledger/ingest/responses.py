@@ -4,13 +4,19 @@ An answer with status 200 and a cut or empty body is the failure that would othe
 successful load of nothing. Every response therefore gets a verdict, and only valid ones are read.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from matchledger.functions.expressions import named
 from matchledger.functions.file_names import FILE_RESOURCE, RESOURCE_NAMES, file_name_parts
-from matchledger.functions.json_fields import Field, list_texts, unpack, with_document
+from matchledger.functions.json_fields import (
+    Field,
+    exact_list_texts,
+    list_texts,
+    unpack,
+    with_document,
+)
 from matchledger.operators.frames import latest_per_key
 
 # Later responses, and later elements within one, overrule earlier ones.
@@ -20,8 +26,6 @@ ELEMENT_ORDER = (*RESPONSE_ORDER, "entry_index", "line_index")
 UNFETCHED = ("CAST(NULL AS timestamp_ntz) AS run_started_at", "bigint(NULL) AS response_id")
 
 IS_VALID = "verdict = 'valid'"
-# A leftover file, a table that the source doesn't have, or an outdated one fails no run.
-IS_REJECTED = "verdict NOT IN ('valid', 'stray_file', 'not_found', 'superseded')"
 
 _ORIGIN = (*RESPONSE_ORDER, "run_id", "file_name", "competition_code", "resource", "season_year")
 
@@ -40,7 +44,6 @@ _TABLE_FIELDS = {
     "standing_type": Field("type"),
     "stage": Field("stage"),
     "group_name": Field("group"),
-    "lines": Field("table[]"),
 }
 _LINE_FIELDS = {"line_team_id": Field("team.id", "bigint")}
 
@@ -63,7 +66,8 @@ def _by_resource(**choices: str) -> str:
     return f"CASE resource {branches} END"
 
 
-_ENTRY_TEXTS = _by_resource(**{name: list_texts("body", name) for name in RESOURCE_NAMES})
+def _entry_texts(texts_of: Callable[[str, str], str]) -> str:
+    return _by_resource(**{name: texts_of("body", name) for name in RESOURCE_NAMES})
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         standings="array_size(document.table_types)",
     )
     # A list with an element that is no object has no keys, but its texts can still be counted.
-    length = f"coalesce({listed}, array_size({_ENTRY_TEXTS}))"
+    length = f"coalesce({listed}, array_size({_entry_texts(list_texts)}))"
     return (
         with_document(responses.select("*", *file_name_parts()), _BODY_FIELDS, "body")
         .select(
@@ -95,7 +99,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
             ),
         )
         .select("*", *named(verdict=_VERDICT))
-        .drop("document", "declared_count")
+        .drop("document")
     )
 
 
@@ -125,7 +129,9 @@ def with_bodies(headers: DataFrame, responses: DataFrame) -> DataFrame:
 def list_entries(documents: DataFrame) -> DataFrame:
     """One row per element of each valid document's list, with its JSON text as `payload`."""
     lists = named(
-        texts=_ENTRY_TEXTS, ids="coalesce(ids, array())", seasons="coalesce(season_ids, array())"
+        texts=_entry_texts(exact_list_texts),
+        ids="coalesce(ids, array())",
+        seasons="coalesce(season_ids, array())",
     )
     kept = (*_ORIGIN, "season_id", "matchday")
     return (
@@ -152,9 +158,9 @@ def with_table_lines(entries: DataFrame) -> DataFrame:
     """
     is_table = "resource = 'standings'"
     table_text = f"if({is_table}, payload, NULL)"
+    line_texts = f"if({is_table}, {exact_list_texts('payload', 'table')}, array(payload))"
     lines = unpack(entries, _TABLE_FIELDS, table_text).selectExpr(
-        "* EXCEPT (line_index, payload, lines)",
-        f"posexplode(if({is_table}, lines, array(payload))) AS (line_index, payload)",
+        "* EXCEPT (line_index, payload)", f"posexplode({line_texts}) AS (line_index, payload)"
     )
     skip_reason = f"""CASE
         WHEN {is_table} AND standing_type IS NULL THEN 'no_type'

@@ -38,14 +38,21 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """At least those `rows` that match `keys` in its columns, without shuffling `rows`.
-
-    This thins out wide rows ahead of an expensive step that doesn't mind extra ones. The keys are
-    counted first, and if they are too many to broadcast, all rows pass.
+def prefilter(
+    rows: DataFrame, keys: DataFrame, group: str, max_keys: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """At least those `rows` that match `keys` in its columns, without shuffling whole rows.
+
+    This thins out wide rows ahead of an expensive step that doesn't mind extra ones. If there are
+    too many distinct keys to broadcast, they are joined to the rows' key and `group` columns alone,
+    and the rows of the groups found there pass. Groups are hashed to a bounded number of slots.
     """
     if keys.count() > max_keys:
-        return rows
+        keys = materialize(keys.distinct())
+        if keys.count() > max_keys:
+            slot = F.pmod(F.xxhash64(group), F.lit(MAX_BROADCAST_ROWS))
+            slots = rows.join(keys, keys.columns, "semi").select(slot.alias("_slot")).distinct()
+            return rows.join(F.broadcast(materialize(slots)), slot == F.col("_slot"), "semi")
     return rows.join(F.broadcast(keys), keys.columns, "semi").select(*rows.columns)
 
 

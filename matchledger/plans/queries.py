@@ -5,34 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.functions.json_fields import Field, unpack
 from matchledger.ingest.batch import RUN_COUNTS
 from matchledger.ingest.cache import newest_documents
-from matchledger.ingest.merge import MATCHES, STANDINGS, TEAMS, Resource
+from matchledger.ingest.merge import MATCHES, RESOURCES, STANDINGS, TEAMS, Resource
 from matchledger.models import staging
 from matchledger.models.facts import with_result
-from matchledger.operators.changes import with_actions
-from matchledger.plans import building, caching, exporting, loading, nightly, previewing, replaying
+from matchledger.operators.changes import ACTION, IS_WRITTEN, with_actions
+from matchledger.operators.frames import union_all
+from matchledger.plans import (
+    building,
+    caching,
+    exporting,
+    loading,
+    nightly,
+    previewing,
+    replaying,
+    requesting,
+)
 from matchledger.plans.staging import refresh_staging
 from matchledger.schemas import (
     API_RESPONSES,
+    AUDIT,
     COMPETITIONS,
     FACT_STANDINGS,
+    LATE_RESPONSES,
     LOAD_RUNS,
     RAW_MATCHES,
     RAW_STANDINGS,
     RAW_TEAMS,
+    RUN_REQUESTS,
     SEASON,
     Table,
 )
 from matchledger.sources.documents import utc_now, write_documents
-from matchledger.sources.scratch import scratch_folder
+from matchledger.sources.scratch import materialize_all, scratch_folder
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import Warehouse, scratch_warehouse
 
 _LAST_UPDATED = {"last_updated": Field("lastUpdated")}
+_RAW_TABLES = (RAW_TEAMS, RAW_MATCHES, RAW_STANDINGS)
 
 
 def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load all runs into the raw tables, each all or nothing, and give their outcomes."""
-    warehouse = scratch_warehouse(spark, folder, RAW_TEAMS, RAW_MATCHES, RAW_STANDINGS)
+    warehouse = scratch_warehouse(spark, folder, *_RAW_TABLES)
     report = loading.load_runs(warehouse, read_table(spark, folder, API_RESPONSES))
     warehouse.commit()
     return report.runs.select("run_id", "started_at", "status", *RUN_COUNTS, "failed_files")
@@ -65,6 +79,40 @@ def ingest_standings(spark: SparkSession, folder: str) -> DataFrame:
     return unpack(_merged(spark, folder, STANDINGS), shown)
 
 
+def ingest_late_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored key after the late responses, and what they did to it."""
+    warehouse = scratch_warehouse(spark, folder, *_RAW_TABLES)
+    loading.load_runs(warehouse, read_table(spark, folder, API_RESPONSES))
+    warehouse.commit()
+    before = Warehouse(spark, warehouse.root)
+    report = loading.load_runs(warehouse, read_table(spark, folder, LATE_RESPONSES))
+    warehouse.commit()
+
+    def outcome(resource: Resource) -> DataFrame:
+        table, changes = resource.table, report.changes[resource.name]
+        stored = before.read(table)
+        deletions = changes.where(f"NOT {IS_WRITTEN}").select(*table.key, ACTION)
+        gone = stored.join(deletions, list(table.key))
+        return union_all([with_actions(stored, [changes], table.key), gone]).selectExpr(
+            "*", f"'{table.name}' AS table_name", f"{resource.id_column} AS entity_id"
+        )
+
+    return unpack(union_all(map(outcome, RESOURCES)), _LAST_UPDATED).select(
+        "table_name", "competition_code", "entity_id", "season_id", "matchday", "standing_type",
+        ACTION, "payload", "last_updated", *AUDIT,
+    )
+
+
+def ingest_requested_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry out the requested runs once both deliveries are in, and tell each file's outcome."""
+    warehouse = scratch_warehouse(spark, folder, *_RAW_TABLES)
+    tables = (RUN_REQUESTS, COMPETITIONS, API_RESPONSES, LATE_RESPONSES)
+    requests, competitions, *deliveries = (read_table(spark, folder, table) for table in tables)
+    report = requesting.load_requests(warehouse, requests, competitions, deliveries)
+    warehouse.commit()
+    return report.load.files
+
+
 def ingest_backlog_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up night by night, and give what each night changed in each competition."""
     warehouse = scratch_warehouse(spark, folder, RAW_MATCHES)
@@ -144,7 +192,7 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.commit()
     target = scratch_folder(spark)
     exporting.export_marts(warehouse, target)
-    return exporting.measure_export(Warehouse(spark, target))
+    return exporting.measure_export(spark, target)
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,5 +201,24 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, API_RESPONSES)
     competitions = read_table(spark, folder, COMPETITIONS)
     target = scratch_folder(spark)
-    nightly.run_night(warehouse, utc_now().date(), responses, competitions, target)
-    return nightly.season_overview(Warehouse(spark, target))
+    today, by_stamps = utc_now().date(), building.Refresh.STAMPS
+    nightly.run_night(warehouse, today, responses, competitions, target, refresh=by_stamps)
+    return nightly.season_overview(exporting.read_export(spark, target))
+
+
+def republish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and export before and after the late responses, and count what the export changes."""
+    warehouse = scratch_warehouse(spark, folder, *_RAW_TABLES)
+    target = scratch_folder(spark)
+
+    def publish(delivery: Table) -> dict[str, DataFrame]:
+        loading.load_runs(warehouse, read_table(spark, folder, delivery))
+        warehouse.commit()
+        building.build_marts(warehouse, read_table(spark, folder, COMPETITIONS))
+        warehouse.commit()
+        exporting.export_marts(warehouse, target)
+        return exporting.read_export(spark, target)
+
+    first = publish(API_RESPONSES)
+    kept = dict(zip(first, materialize_all(*first.values()), strict=True))
+    return exporting.compare_exports(kept, publish(LATE_RESPONSES))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
 from matchledger.ingest.batch import Batch
+from matchledger.ingest.failures import IS_REJECTED
 from matchledger.ingest.guard import held_matches
+from matchledger.ingest.late import LISTINGS, later_knowledge
 from matchledger.ingest.merge import MATCHES
-from matchledger.ingest.responses import IS_REJECTED, valid
+from matchledger.ingest.responses import valid
 from matchledger.operators.changes import ACTION, apply_changes
 from matchledger.operators.frames import union_all
-from matchledger.plans.loading import pending_responses, stage_runs, stage_table
+from matchledger.plans.loading import headers_and_held, stage_runs, stage_table, unjudged
 from matchledger.schemas import RAW_MATCHES, Table
 from matchledger.sources.scratch import materialize
 from matchledger.sources.warehouse import Warehouse
@@ -53,11 +55,14 @@ def replay_backlog(warehouse: Warehouse, responses: DataFrame, matches_only: boo
     REPLAYED_NIGHTS. After a stop the job goes on with the first night that is missing.
     `matches_only` is for a warehouse that keeps no other raw table.
     """
-    responses, headers, held = pending_responses(warehouse, responses)
+    pending = unjudged(warehouse, responses, run="concat(run_id, '@', date(run_started_at))")
+    responses = pending.withColumn("is_refresh", F.lit(True))
+    headers, held = headers_and_held(warehouse, responses)
+    known = later_knowledge([warehouse.read(LISTINGS)], headers)
     night = F.to_date("run_started_at")
     all_succeeded = True
     for (day,) in sorted(headers.select(night).distinct().collect()):
-        batch = Batch(responses.where(night == day), headers.where(night == day), held)
+        batch = Batch(responses.where(night == day), headers.where(night == day), held, known)
         if matches_only:
             changes = stage_table(warehouse, batch, MATCHES)
         else:

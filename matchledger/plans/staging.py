@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from matchledger.models.staging import typed_matches, typed_standings, typed_teams
 from matchledger.operators.changes import ACTION
 from matchledger.schemas import MARTS, RAW_MATCHES, RAW_STANDINGS, RAW_TEAMS, STG_MATCHES
+from matchledger.sources.scratch import scratch_table
 from matchledger.sources.warehouse import Warehouse
 
 # The folders of raw_matches that the stored stg_matches reflects.
@@ -18,14 +19,13 @@ def is_staged(warehouse: Warehouse) -> bool:
 
 def refresh_staging(warehouse: Warehouse, incremental: bool = True) -> DataFrame:
     """Bring the stored stg_matches up to date, from the latest change sets where possible."""
-    folders, staged = warehouse.folders(RAW_MATCHES), warehouse.marks.get(_STAGED)
-    if incremental and staged and folders[:1] == staged[:1]:
-        for folder in (folder for folder in folders if folder not in staged):
-            changes = warehouse.read_changes(RAW_MATCHES, folder)
+    unstaged = warehouse.changes_since(RAW_MATCHES, warehouse.marks.get(_STAGED))
+    if incremental and unstaged is not None:
+        for changes in unstaged:
             warehouse.patch(STG_MATCHES, typed_matches(changes, ACTION))
     else:
         warehouse.write(STG_MATCHES, typed_matches(warehouse.read(RAW_MATCHES)))
-    warehouse.marks[_STAGED] = folders
+    warehouse.marks[_STAGED] = warehouse.folders(RAW_MATCHES)
     return warehouse.read(STG_MATCHES)
 
 
@@ -43,8 +43,9 @@ def typed_views(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The typed views and the marts, by name."""
-    return typed_views(warehouse) | {mart.name: warehouse.read(mart) for mart in MARTS}
+    """The typed views and the marts by name, with the source's tables parsed just once."""
+    models = typed_views(warehouse) | {mart.name: warehouse.read(mart) for mart in MARTS}
+    return models | {"stg_standings": scratch_table(models["stg_standings"])}
 
 
 def register_views(warehouse: Warehouse) -> None:

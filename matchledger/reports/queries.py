@@ -7,7 +7,7 @@ from matchledger.models import dimensions, inputs, standings
 from matchledger.models.staging import HALF_TIME_FIELDS, SEASON_FIELDS
 from matchledger.reports import matches, operations, sequences, tables, teams
 from matchledger.sources.scratch import materialize
-from matchledger.sources.tables import read_table
+from matchledger.sources.tables import read_table, table_path
 
 
 def _matches_with_seasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,8 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The five most recently finished load runs."""
-    return operations.last_runs(read_table(spark, folder, schemas.LOAD_RUNS))
+    # The counters are shown in the width that the given log stores them in.
+    return operations.last_runs(spark.read.parquet(table_path(folder, schemas.LOAD_RUNS)))
 
 
 def nightly_run_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared columns and keys of the input tables and the marts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,16 @@ class ColumnVerdict(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's area of the warehouse, name, key, and columns as `name type, name type`."""
+    """A table's area of the warehouse, name, key, and columns as `name type, name type`.
+
+    A `bucketed` table is stored in buckets of competitions, so that a job can read just some.
+    """
 
     area: str
     name: str
     key: tuple[str, ...]
     ddl: str
+    bucketed: bool = False
 
     @classmethod
     def like(cls, rows: DataFrame, area: str, name: str) -> "Table":
@@ -84,6 +88,7 @@ API_RESPONSES = Table(
     "response_id bigint, run_id string, run_started_at timestamp_ntz, file_name string, "
     "http_status int, body string",
 )
+LATE_RESPONSES = replace(API_RESPONSES, name="late_responses")
 RUN_REQUESTS = Table(
     "landing",
     "run_requests",
@@ -104,6 +109,7 @@ RAW_TEAMS = Table(
     ("team_id",),
     "team_id bigint, competition_code string, payload string, _source_file string, "
     "_loaded_at timestamp_ntz",
+    bucketed=True,
 )
 RAW_MATCHES = Table(
     "raw",
@@ -111,6 +117,7 @@ RAW_MATCHES = Table(
     ("match_id",),
     "match_id bigint, competition_code string, payload string, _source_file string, "
     "_loaded_at timestamp_ntz",
+    bucketed=True,
 )
 RAW_STANDINGS = Table(
     "raw",
@@ -119,14 +126,15 @@ RAW_STANDINGS = Table(
     "competition_code string, season_id bigint, team_id bigint, matchday int, "
     "standing_type string, stage string, group_name string, payload string, "
     "_source_file string, _loaded_at timestamp_ntz",
+    bucketed=True,
 )
 LOAD_RUNS = Table(
     "raw",
     "load_runs",
     ("run_id",),
     "run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, status string, "
-    "season_year int, is_refresh boolean, endpoints_loaded int, rows_received int, "
-    "rows_changed int, rows_deleted int, failures string",
+    "season_year int, is_refresh boolean, endpoints_loaded bigint, rows_received bigint, "
+    "rows_changed bigint, rows_deleted bigint, failures string",
 )
 RESPONSE_LOG = Table(
     "raw",
@@ -147,6 +155,7 @@ STG_MATCHES = Table(
     "home_score_ft int, away_score_ft int, home_score_ht int, away_score_ht int, "
     "_source_file string, _loaded_at timestamp_ntz, status string, status_raw string, "
     "kickoff_date date",
+    bucketed=True,
 )
 
 DIM_COMPETITIONS = Table(
@@ -186,6 +195,7 @@ FACT_MATCHES = Table(
     "home_score_ft int, away_score_ft int, home_score_ht int, away_score_ht int, "
     "total_goals_ft int, home_points int, away_points int, has_result boolean, "
     "_loaded_at timestamp_ntz",
+    bucketed=True,
 )
 FACT_TEAM_MATCHES = Table(
     "marts",
@@ -195,6 +205,7 @@ FACT_TEAM_MATCHES = Table(
     "season_id bigint, kickoff_date date, kickoff_utc timestamp_ntz, matchday int, stage string, "
     "status string, is_home boolean, has_result boolean, goals_for int, goals_against int, "
     "goal_difference int, points int, result string, _loaded_at timestamp_ntz",
+    bucketed=True,
 )
 FACT_STANDINGS = Table(
     "marts",
@@ -203,6 +214,7 @@ FACT_STANDINGS = Table(
     "competition_code string, season_id bigint, team_id bigint, matchday int, as_of_date date, "
     "played int, won int, drawn int, lost int, goals_for int, goals_against int, "
     "goal_difference int, points int, position int, _loaded_at timestamp_ntz",
+    bucketed=True,
 )
 MARTS = (
     DIM_COMPETITIONS,

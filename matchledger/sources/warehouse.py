@@ -3,6 +3,9 @@
 Every write goes to a new folder. `commit` then adds one small, numbered manifest that names the
 folders of each table, and readers follow the newest manifest. A job that stops earlier has changed
 nothing that anyone can see, and no stored file is ever overwritten or removed.
+
+The large tables are partitioned by a hash bucket of their competition and sorted by season. A job
+that concerns a few competitions reads only their buckets, however long the history is.
 """
 
 import json
@@ -10,18 +13,28 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchledger.operators.changes import ACTION, IS_WRITTEN, apply_changes, combine_changes
-from matchledger.schemas import Table
+from matchledger.operators.frames import union_all
+from matchledger.schemas import SEASON, Table
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_folder
 from matchledger.sources.tables import read_parquet, table_path
 
-# Once a table has more folders than this, all but the first are folded into one. The first is
-# rewritten with them only if they have grown to this share of its size.
+# Once a table has more folders than this, the newest are folded into one. A folder is rewritten
+# with them only if those after it have grown to this share of its size.
 MAX_FOLDERS = 8
 REWRITE_SHARE = 0.25
+# The number of buckets of a new warehouse. About one per gigabyte of matches suits a large one.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.matchledger.buckets", 8
+
+_BUCKET = "bucket"
+_BUCKETED_ENDING = "-by-bucket"
+
+# Some buckets of a table; None stands for all.
+Buckets = Sequence[int] | None
 
 
 class ConcurrentCommit(RuntimeError):
@@ -53,15 +66,22 @@ class Warehouse:
         commits = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(commits, default=0)
         self.marks: dict = {}
+        self.n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         self._entries: dict[str, _Entry] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.marks = manifest["marks"]
+            self.n_buckets = manifest.get("buckets", self.n_buckets)
             self._entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
 
     def has(self, table: Table) -> bool:
         return table.name in self._entries
 
+    def require(self, *tables: Table) -> None:
+        """Raise SchemaMismatch if one of the tables is stored with other columns."""
+        for table in filter(self.has, tables):
+            self._checked_entry(table)
+
     def tables(self) -> list[Table]:
         """Every table, with the columns it is stored with."""
         return [Table(entry.area, name, (), entry.ddl) for name, entry in self._entries.items()]
@@ -70,20 +90,52 @@ class Warehouse:
         """The folders that make up a table, oldest first; relative to `root` unless attached."""
         return list(self._entries[table.name].folders) if self.has(table) else []
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, buckets: Buckets = None) -> DataFrame:
         """A table's rows; none if it was never written. SchemaMismatch if stored otherwise."""
         if not self.has(table):
             return table.empty(self.spark)
         entry = self._checked_entry(table)
         if not entry.patch_key:
-            return read_parquet(self.spark, table, *map(self.locate, entry.folders))
-        changes = [self.read_changes(table, folder) for folder in entry.folders[1:]]
-        base = read_parquet(self.spark, table, self.locate(entry.folders[0]))
-        return apply_changes(base, changes, entry.patch_key)
+            return union_all(self._scan(table, folder, buckets) for folder in entry.folders)
+        first, *later = entry.folders
+        changes = [self._changes_for(buckets, table, folder) for folder in later]
+        return apply_changes(self._scan(table, first, buckets), changes, entry.patch_key)
 
-    def read_changes(self, table: Table, folder: str) -> DataFrame:
+    def read_changes(self, table: Table, folder: str, buckets: Buckets = None) -> DataFrame:
         """The change set that `patch` stored in one of the table's folders."""
-        return self._scan(f"{table.ddl}, {ACTION} string", [folder])
+        rows = self.spark.read.schema(f"{table.ddl}, {ACTION} string").parquet(self.locate(folder))
+        return self._within(buckets, rows)
+
+    def changes_since(self, table: Table, seen: Sequence[str] | None) -> list[DataFrame] | None:
+        """The change sets that lead on from when the table had the folders `seen`, oldest first.
+
+        They may repeat earlier changes. None means that the table has been rewritten since.
+        """
+        folders = self.folders(table)
+        if not seen or folders[:1] != seen[:1]:
+            return None
+        return [self.read_changes(table, folder) for folder in folders if folder not in seen]
+
+    def buckets_of(self, table: Table, rows: DataFrame) -> Buckets:
+        """The buckets of the rows' competitions; all if the table isn't stored in buckets."""
+        if not any(folder.endswith(_BUCKETED_ENDING) for folder in self.folders(table)):
+            return None
+        return sorted(bucket for (bucket,) in rows.select(self._bucket()).distinct().collect())
+
+    def buckets_holding(self, table: Table, rows: DataFrame, id_column: str) -> Buckets:
+        """`buckets_of` the rows, and those where the table has their ids under another competition.
+
+        The other buckets are searched, in two columns, only if some id isn't where it is expected.
+        """
+        expected = self.buckets_of(table, rows)
+        if expected is None or len(expected) == self.n_buckets:
+            return None
+        unplaced = rows.select(id_column).join(self.read(table, expected), id_column, "anti")
+        if unplaced.isEmpty():
+            return expected
+        others = self.read(table, sorted(set(range(self.n_buckets)) - set(expected)))
+        moved = others.join(unplaced, id_column, "semi")
+        return sorted([*expected, *self.buckets_of(table, moved)])
 
     def attach(self, table: Table, path: str) -> None:
         """Take existing Parquet data as a table's content, without copying or changing it."""
@@ -99,7 +151,7 @@ class Warehouse:
         """Stage further rows for a table that is never patched and return them as written."""
         if not self.has(table):
             return self.write(table, rows)
-        return self._scan(table.ddl, [self._extend(table, rows, None)])
+        return self._scan(table, self._extend(table, rows, None))
 
     def patch(self, table: Table, changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Stage a change set by `key`, by default the table's own, and return it as written.
@@ -120,7 +172,8 @@ class Warehouse:
     def commit(self) -> None:
         """Publish everything staged, in one step."""
         tables = {name: asdict(entry) for name, entry in sorted(self._entries.items())}
-        manifest = json.dumps({"tables": tables, "marks": self.marks}, indent=2)
+        state = {"tables": tables, "marks": self.marks, "buckets": self.n_buckets}
+        manifest = json.dumps(state, indent=2)
         try:
             files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         except FileExistsError as error:
@@ -149,20 +202,44 @@ class Warehouse:
         table.require(replace(table, ddl=entry.ddl).columns)
         return entry
 
-    def _scan(self, ddl: str, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*map(self.locate, folders))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("competition_code"), F.lit(self.n_buckets)).cast("int")
+
+    def _scan(self, table: Table, folder: str, buckets: Buckets = None) -> DataFrame:
+        return self._within(buckets, read_parquet(self.spark, table, self.locate(folder)))
+
+    def _within(self, buckets: Buckets, rows: DataFrame) -> DataFrame:
+        if buckets is not None:
+            bucket = F.col(_BUCKET) if _BUCKET in rows.columns else self._bucket()
+            rows = rows.where(bucket.isin(list(buckets)))
+        return rows.drop(_BUCKET)
+
+    def _changes_for(self, buckets: Buckets, table: Table, folder: str) -> DataFrame:
+        """A change set as some buckets see it: a key that is now in another one is deleted."""
+        inside, key = self.read_changes(table, folder, buckets), self._entries[table.name].patch_key
+        if buckets is None or "competition_code" in key:
+            return inside
+        keys = self.read_changes(table, folder).select(*key, F.lit("deleted").alias(ACTION))
+        return union_all([inside, keys])
 
     def _store(self, table: Table, rows: DataFrame, extra: Sequence[str] = ()) -> str:
         table.require({name: kind for name, kind in rows.dtypes if name not in extra})
         folder = f"tables/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*table.columns, *extra).write.parquet(self.locate(folder))
+        rows = rows.selectExpr(*table.columns, *extra)
+        if table.bucketed:
+            folder += _BUCKETED_ENDING
+            order = dict.fromkeys(name for name in (*SEASON, *table.key) if name in table.columns)
+            clustered = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows = clustered.sortWithinPartitions(_BUCKET, *order)
+        rows.write.parquet(self.locate(folder), partitionBy=_BUCKET if table.bucketed else None)
         return folder
 
     def _extend(self, table: Table, rows: DataFrame, patch_key: list[str] | None) -> str:
         entry = self._checked_entry(table)
         if len(entry.folders) > 1 and entry.patch_key != patch_key:
             raise ValueError(f"{table.name} was extended by {entry.patch_key or 'appending'}")
-        folder = self._store(table, rows, [ACTION] if patch_key else [])
+        # One job's rows are too few for buckets; they get them when they are folded.
+        folder = self._store(replace(table, bucketed=False), rows, [ACTION] if patch_key else [])
         entry = replace(entry, folders=[*entry.folders, folder], patch_key=patch_key)
         self._entries[table.name] = entry
         if len(entry.folders) > MAX_FOLDERS:
@@ -170,17 +247,20 @@ class Warehouse:
         return folder
 
     def _fold(self, table: Table, entry: _Entry) -> None:
-        first, *later = entry.folders
         sizes = [files.size_of(self.spark, self.locate(folder)) for folder in entry.folders]
-        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+        n_kept = 0
+        while n_kept < len(sizes) - 2 and sum(sizes[n_kept + 1 :]) < REWRITE_SHARE * sizes[n_kept]:
+            n_kept += 1
+        kept, later = entry.folders[:n_kept], entry.folders[n_kept:]
+        if not kept:
             self.write(table, self.read(table))
             return
-        self._entries[table.name] = replace(entry, folders=[first])
         if entry.patch_key:
             changes = [self.read_changes(table, folder) for folder in later]
-            self.patch(table, combine_changes(changes, entry.patch_key), entry.patch_key)
+            folded = self._store(table, combine_changes(changes, entry.patch_key), [ACTION])
         else:
-            self.append(table, self._scan(table.ddl, later))
+            folded = self._store(table, union_all(self._scan(table, folder) for folder in later))
+        self._entries[table.name] = replace(entry, folders=[*kept, folded])
 
 
 def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
@@ -192,8 +272,8 @@ def scratch_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Wareh
 
 
 def publish(table: Table, rows: DataFrame) -> DataFrame:
-    """Commit one table to a warehouse in scratch space and return it as stored."""
+    """Commit one table to scratch space, where it will only be read whole, and return it."""
     warehouse = Warehouse(rows.sparkSession, scratch_folder(rows.sparkSession))
-    stored = warehouse.write(table, rows)
+    stored = warehouse.write(replace(table, bucketed=False), rows)
     warehouse.commit()
     return stored

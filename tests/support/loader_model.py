@@ -90,9 +90,9 @@ class Response:
         return {(integer(element, "id"),) for element in self.elements}
 
 
-def read_responses(folder: str) -> list[Response]:
+def read_responses(folder: str, table: str = "api_responses") -> list[Response]:
     """Each response once, earliest first."""
-    distinct = {row["response_id"]: row for row in read_rows(folder, "api_responses")}
+    distinct = {row["response_id"]: row for row in read_rows(folder, table)}
     responses = [Response(**row) for row in distinct.values()]
     return sorted(responses, key=lambda r: (r.run_started_at, r.response_id))
 
@@ -171,3 +171,47 @@ def merge(state: State, responses: list[Response], resource: str) -> State:
 def loaded_table(folder: str, resource: str) -> list[dict]:
     responses = successful(read_responses(folder), read_state(folder, "matches"))
     return list(merge(read_state(folder, resource), responses, resource).values())
+
+
+def both_loads(folder: str) -> tuple[dict[str, State], dict[str, State]]:
+    """Each resource's table after the first delivery, and after the late one."""
+    first = read_responses(folder)
+    used = [r for r in successful(first, read_state(folder, "matches")) if r.is_valid]
+    before = {resource: merge(read_state(folder, resource), used, resource) for resource in KEYS}
+    held = seasons_of(before["matches"])
+    listed_at = {season: r.run_started_at for r in valid(used, "matches") for season in r.seasons()}
+    listed_at |= {
+        (r.resource, key): r.run_started_at for r in used for key in keyed(r.rows(), r.resource)
+    }
+
+    def has_a_say(r: Response, key: tuple, season: tuple | None) -> bool:
+        stamp = before[r.resource].get(key, {}).get("_loaded_at")
+        times = filter(None, [stamp, listed_at.get((r.resource, key)), listed_at.get(season)])
+        return all(time <= r.run_started_at for time in times)
+
+    def is_refused(r: Response) -> bool:
+        return r.resource == "matches" and sum(has_a_say(r, k, held[k]) for k in stale(r, held)) > 5
+
+    late = read_responses(folder, "late_responses")
+    faulty = [r for r in late if (is_refused(r) if r.is_valid else not r.is_skipped)]
+    closed = {r.run_id for r in first + faulty}
+    late = [r for r in late if r.run_id not in closed]
+    after = {}
+    for resource, state in before.items():
+        after[resource] = {key: row | {"action": "kept"} for key, row in state.items()}
+        latest = {}
+        for r in valid(late, resource):
+            for row in r.rows():
+                (key,) = keyed([row], resource)
+                season = seasons_of({key: row})[key] if resource == "matches" else None
+                if has_a_say(r, key, season):
+                    latest[key] = row
+        for key, row in latest.items():
+            if key not in state or content(row, resource) != content(state[key], resource):
+                after[resource][key] = row | {"action": "updated" if key in state else "inserted"}
+    last_lists = {season: (r, r.keys()) for r in valid(late, "matches") for season in r.seasons()}
+    for key, season in seasons_of(after["matches"]).items():
+        last, listed = last_lists.get(season, (None, {key}))
+        if key not in listed and has_a_say(last, key, season):
+            del after["matches"][key]
+    return before, after

@@ -8,7 +8,15 @@ import json
 from datetime import date, timedelta
 from random import Random
 
-from tests.support.samples import FIRST_NIGHT, STORED_AT, logged_run, match, response, stored
+from tests.support.samples import (
+    FIRST_NIGHT,
+    STORED_AT,
+    logged_run,
+    match,
+    request,
+    response,
+    stored,
+)
 
 CODES = ("AA", "007", "B2", "GONE")
 _BAD_VALUES = (None, "", "n/a", " 2", "+2", "2 ", "02", "3", -1, 1.5, 40, True, [], {"x": 1})
@@ -145,6 +153,18 @@ def _responses(random: Random, seasons: dict[tuple[str, int], list[dict]]) -> li
     return rows + random.sample(rows, 15)
 
 
+def _late_responses(random: Random, seasons: dict[tuple[str, int], list[dict]]) -> list[dict]:
+    """Runs from before, between and after the first ones, and more files for some of those."""
+    rows = []
+    for row in _responses(random, seasons):
+        run = int(row["run_id"][1:])
+        started = row["run_started_at"] + timedelta(hours=[0, 3, -130, 30][run % 4])
+        rows.append(
+            row | {"run_id": f"{'r' if run < 8 else 'late'}{run}", "run_started_at": started}
+        )
+    return rows
+
+
 def _log(random: Random) -> list[dict]:
     lines = ["AA/teams: a: b ", "AA/teams: ", "B2/matches: late\r", "aa/teams: x", "AA/teams:x", ""]
     return [
@@ -202,9 +222,18 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         for row in random.sample(rows, 1 + len(rows) // 60):
             row["payload"] = _broken(random, row["payload"])
     names = {"AA": ' A, "the" first\nleague ', "007": "", "B2": None, "IDLE": "#Łódź \\"}
-    return raw | {
+    tables = raw | {
         "competitions": [{"competition_code": c, "competition_name": n} for c, n in names.items()],
         "api_responses": _responses(random, seasons),
         "load_runs": _log(random),
         "run_requests": _requests(random),
+        "late_responses": _late_responses(random, seasons),
     }
+    # Each late run was asked for just one of its files, so that some requests are met in full.
+    asked = {row["run_id"]: row["file_name"] for row in tables["late_responses"]}
+    for run_id, name in asked.items():
+        code, resource, *year = name.strip().removesuffix(".json").split("_")
+        if run_id.startswith("late"):
+            season = {"season_year": int(*year) if year else None}
+            tables["run_requests"].append(request(run_id, [code], resource) | season)
+    return tables

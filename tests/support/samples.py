@@ -19,6 +19,7 @@ INPUT_TABLES = (
     schemas.LOAD_RUNS,
     schemas.RUN_REQUESTS,
     schemas.API_RESPONSES,
+    schemas.LATE_RESPONSES,
 )
 STORED_AT = datetime(2026, 12, 1, 0, 5)
 FIRST_NIGHT = datetime(2026, 12, 5)
@@ -106,6 +107,17 @@ def response(number, body, file="AA_matches.json", run="r1", hours=0, status=200
     }
 
 
+def request(run_id: str, codes: list[str] | None, *endpoints: str, hours=0) -> dict:
+    """The arguments of a run for the current season."""
+    return {
+        "run_id": run_id,
+        "started_at": FIRST_NIGHT + timedelta(hours=hours),
+        "is_refresh": True,
+        "competition_args": codes,
+        "endpoint_args": list(endpoints),
+    }
+
+
 def logged_run(run_id: str, finished_at: datetime, status="success", **fields) -> dict:
     counts = ("endpoints_loaded", "rows_received", "rows_changed", "rows_deleted")
     times = {"started_at": finished_at - timedelta(minutes=1), "finished_at": finished_at}

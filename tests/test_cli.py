@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchledger.cli import main
-from tests.support.samples import clean_league, match, response, write_tables
+from tests.support.samples import clean_league, match, request, response, write_tables
 
 
 @pytest.fixture
@@ -27,8 +27,8 @@ def test_from_responses_to_an_export(run, capsys):
     assert "Team 2" in capsys.readouterr().out
 
     assert run("export --warehouse @w --export @out") == 0
-    paths = dict(line.split() for line in capsys.readouterr().out.splitlines())
-    assert pq.read_table(paths["fact_standings"]).num_rows == 4
+    name, n_rows, path = capsys.readouterr().out.splitlines()[-1].split()
+    assert (name, n_rows, pq.read_table(path).num_rows) == ("fact_standings", "4", 4)
 
 
 def test_scope_and_failures_show_in_the_exit_code(run, tmp_path):
@@ -48,9 +48,17 @@ def test_a_replay_signals_a_failed_run(run):
     assert run(f"replay {paths} --responses @faulty/api_responses.parquet") == 1
 
 
-def test_a_strict_night_signals_a_failed_run(run):
+@pytest.mark.parametrize("option", ["--strict", "--full"])
+def test_a_night_signals_a_failed_run(run, option):
     paths = "--warehouse @w --competition-list @list.csv --export @out"
-    assert run(f"night {paths} --responses @faulty/api_responses.parquet --strict") == 1
+    assert run(f"night {paths} --responses @faulty/api_responses.parquet {option}") == 1
+
+
+@pytest.mark.parametrize(("codes", "exit_code"), [(["aa"], 0), (None, 1), (["aa", "zz"], 2)])
+def test_success_missing_files_and_unknown_codes_are_told_apart(run, tmp_path, codes, exit_code):
+    write_tables(tmp_path / "asked", run_requests=[request("r1", codes, hours=-10**5)])
+    paths = "--warehouse @w --competition-list @list.csv --requests @asked/run_requests.parquet"
+    assert run(f"fulfil {paths} --responses @clean/api_responses.parquet") == exit_code
 
 
 def test_streams_and_named_queries(run, capsys):

@@ -1,15 +1,40 @@
 """What loads leave in the warehouse, also when they fail, stop or are repeated."""
 
+from functools import partial
+
 import pytest
 
-from matchledger.ingest.merge import MATCHES
+from matchledger.ingest.merge import MATCHES, RESOURCES, rows_in_reach
+from matchledger.ingest.responses import response_headers
 from matchledger.plans import caching, loading, replaying
-from matchledger.schemas import API_RESPONSES, LOAD_RUNS, RAW_MATCHES, RAW_TEAMS, RESPONSE_LOG
+from matchledger.plans.requesting import load_requests
+from matchledger.schemas import (
+    API_RESPONSES,
+    AUDIT,
+    COMPETITIONS,
+    LOAD_RUNS,
+    RAW_MATCHES,
+    RAW_TEAMS,
+    RESPONSE_LOG,
+    RUN_REQUESTS,
+)
+from matchledger.session import in_parallel
 from matchledger.sources.documents import write_documents
 from matchledger.sources.warehouse import Warehouse
-from tests.support.comparing import assert_same_rows
+from matchledger.streaming.landing import LANDED_ELEMENTS, land_batch
+from tests.support.comparing import assert_same_rows, records
 from tests.support.faults import Stopped, stop_at_commit
-from tests.support.samples import FIRST_NIGHT, STORED_AT, frame, match, response, stored
+from tests.support.plans import shuffled_columns
+from tests.support.samples import (
+    FIRST_NIGHT,
+    STORED_AT,
+    frame,
+    logged_run,
+    match,
+    request,
+    response,
+    stored,
+)
 
 FIXTURES = [match(number) for number in range(10)]
 
@@ -63,7 +88,8 @@ def test_a_failed_run_is_logged_with_every_failure_and_loads_nothing(stocked, fe
     assert stamps(stocked) == dict.fromkeys(range(10), STORED_AT)
     assert [row.team_id for row in stocked.read(RAW_TEAMS).collect()] == [2]
     assert dict(stocked.read(LOAD_RUNS).select("run_id", "failures").collect()) == {
-        "r1": "AA/matches: too_many_deletes\nAA/standings: bad_json",
+        "r1": "AA/matches: the list would delete 6 stored matches, more than 5 (AA_matches.json)\n"
+        "AA/standings: the body is empty or not one whole JSON object (AA_standings.json)",
         "r2": None,
     }
     assert stocked.read(RESPONSE_LOG).count() == 5
@@ -88,7 +114,122 @@ def test_a_run_that_arrives_after_a_later_one_does_not_undo_it(stocked, fetched)
     assert loading.load_table(stocked, fetched(newer), MATCHES).count() == 2
     assert loading.load_table(stocked, fetched(response(1, FIXTURES)), MATCHES).isEmpty()
     verdicts = stocked.read(RESPONSE_LOG).select("response_id", "verdict")
-    assert dict(verdicts.collect()) == {1: "superseded", 2: "valid"}
+    assert dict(verdicts.collect()) == {1: "valid", 2: "valid"}
+
+
+def test_two_runs_leave_the_same_content_in_whatever_order_they_arrive(spark, fetched, tmp_path):
+    def run(number: int, teams: list, matchday: int, matches: list) -> list[dict]:
+        lines = [{"team": {"id": team["id"]}, "points": matchday} for team in teams]
+        season = {"id": 7, "currentMatchday": matchday}
+        table = {"season": season, "standings": [{"type": "TOTAL", "table": lines}]}
+        bodies = {"teams": teams, "matches": matches, "standings": table}
+        return [
+            response(10 * number + place, body, f"AA_{name}.json", f"r{number}", hours=number)
+            for place, (name, body) in enumerate(bodies.items())
+        ]
+
+    def load(name: str, *deliveries: list[dict]) -> list[list[dict]]:
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        for delivery in deliveries:
+            loading.load_runs(warehouse, fetched(*delivery))
+        assert warehouse.read(LOAD_RUNS).select("endpoints_loaded").collect() == [(3,), (3,)]
+        return [records(warehouse.read(kind.table).drop(*AUDIT)) for kind in RESOURCES]
+
+    first = run(1, [{"id": 1, "name": "Old"}, {"id": 2}], 4, [match(1), match(2)])
+    second = run(2, [{"id": 1, "name": "New"}], 5, [match(1, score=(1, 0)), match(3)])
+    orders = {"once": [first + second], "forwards": [first, second], "backwards": [second, first]}
+    together, *others = in_parallel(spark, [partial(load, name, *orders[name]) for name in orders])
+    assert list(map(len, together)) == [2, 2, 3]
+    for tables in others:
+        for found, expected in zip(tables, together, strict=True):
+            assert_same_rows(found, expected)
+
+
+def test_a_failed_run_stays_failed_when_more_of_it_lands(warehouse, fetched, caplog):
+    bad, good = response(1, [], "AA_teams.json"), response(2, FIXTURES)
+    loading.load_runs(warehouse, fetched(bad))
+    report = loading.load_runs(warehouse, fetched(bad, good))
+    assert (report.n_runs, report.row_counts["raw_matches"]) == (0, 0)
+    assert warehouse.read(LOAD_RUNS).select("run_id", "status").collect() == [("r1", "failed")]
+    assert "1 responses landed after their run was judged" in caplog.text
+
+
+def test_a_requested_run_waits_for_its_files_and_is_judged_once(spark, warehouse, fetched):
+    codes = {"good_first": "AA", "bad_first": "B2", "lost": "C", "whole": "D"}
+    listed = frame(spark, COMPETITIONS, [{"competition_code": code} for code in codes.values()])
+    asked = [request(run, [code.lower()], "teams", "matches") for run, code in codes.items()]
+    requests = frame(spark, RUN_REQUESTS, [*asked, request("misspelt", ["D", "XX"], "teams")])
+    miscounted = {"count": 3, "teams": [{"id": 1}]}
+    first = fetched(
+        response(1, [match(1)], "AA_matches.json", "good_first"),
+        response(2, miscounted, "B2_teams.json", "bad_first"),
+        response(3, [match(3)], "C_matches.json", "lost"),
+        response(4, [match(4)], "D_matches.json", "whole"),
+        response(5, [{"id": 5}], "D_teams.json", "misspelt"),
+    )
+    second = fetched(
+        response(1, None, "AA_teams.json", "good_first", status=503),
+        response(2, [match(2)], "B2_matches.json", "bad_first"),
+        response(4, [{"id": 4}], "D_teams.json", "whole"),
+    )
+    load = partial(load_requests, warehouse, requests, listed)
+
+    waiting = load([first], waiting_since=STORED_AT)
+    assert (waiting.load.n_runs, waiting.n_refused) == (0, 1)
+    assert not any(waiting.load.row_counts.values())
+    assert load([first, second]).load.n_failed_runs == 3
+    repeated = load([first, second]).load
+    assert (repeated.n_runs, *repeated.row_counts.values()) == (0, 1, 1, 0)
+    assert sorted(warehouse.read(LOAD_RUNS).select("run_id", "failures").collect()) == [
+        ("bad_first", "B2/teams: the list has 1 elements but declares 3 (B2_teams.json)"),
+        ("good_first", "AA/teams: the source answered with HTTP status 503 (AA_teams.json)"),
+        ("lost", "C/teams: no response has landed (C_teams.json)"),
+        ("whole", None),
+    ]
+
+
+def test_counts_beyond_32_bits_are_logged_in_full(spark, warehouse):
+    totals = frame(spark, LOAD_RUNS, [logged_run("r1", FIRST_NIGHT, rows_received=2**40)])
+    loading.log_runs(warehouse, totals.selectExpr("*", "0 AS lines_skipped"))
+    assert warehouse.read(LOAD_RUNS).first().rows_received == 2**40
+
+
+def test_numbers_keep_every_digit_and_a_change_in_the_last_counts(warehouse, fetched):
+    def fields(last_digit: int) -> str:
+        numbers = f"12345678901234567890.5, 0.1234567890123456789012{last_digit}, 1e400, -2.50E-3"
+        return rf'"id": 1, "team": {{"id": 1}}, "odds": [{numbers}], "note": "\\\" 1.5, $1"'
+
+    def delivery(run: int, last_digit: int):
+        listed = f"[{{{fields(last_digit)}}}]"
+        table = f'"season": {{"id": 7}}, "standings": [{{"type": "TOTAL", "table": {listed}}}]'
+        bodies = {
+            "teams": f'"teams": {listed}', "matches": f'"matches": {listed}', "standings": table
+        }
+        return fetched(
+            *(
+                response(10 * run + place, f"{{{body}}}", f"AA_{name}.json", f"r{run}", hours=run)
+                for place, (name, body) in enumerate(bodies.items())
+            )
+        )
+
+    for run, last_digit in enumerate([3, 4]):
+        loading.load_runs(warehouse, delivery(run, last_digit))
+        expected = [{"payload": f"{{{fields(last_digit)}}}"}]
+        for resource in RESOURCES:
+            assert_same_rows(warehouse.read(resource.table).select("payload"), expected)
+    land_batch(warehouse, delivery(1, 4))
+    assert_same_rows(warehouse.read(LANDED_ELEMENTS).select("payload"), expected * 3)
+
+
+@pytest.mark.parametrize(("max_keys", "expected"), [(9, [1, 3]), (2, [1, 3]), (1, [1, 2, 3, 4])])
+def test_payloads_of_untouched_competitions_never_move(spark, fetched, max_keys, expected):
+    homes = {1: "AA", 2: "AA", 3: "007", 4: "007", 5: "7"}
+    raw = frame(spark, RAW_MATCHES, [stored(match(number), homes[number]) for number in homes])
+    # Match 3 has changed its competition, and a repeated id must not count against the limit.
+    headers = response_headers(fetched(response(1, [match(1), match(1), match(3)])))
+    in_reach = rows_in_reach(raw, headers, MATCHES, max_keys)
+    assert sorted(row.match_id for row in in_reach.collect()) == expected
+    assert not any("payload" in columns for columns in shuffled_columns(in_reach))
 
 
 def test_a_stopped_replay_goes_on_with_the_first_missing_night(spark, stocked, fetched):
@@ -134,12 +275,15 @@ def test_a_rebuild_gives_the_current_season_the_last_word(warehouse, fetched, tm
     assert (run.endpoints_loaded, run.rows_received, run.rows_changed) == (3, 6, 3)
 
 
-def test_a_damaged_cache_file_fails_the_rebuild(stocked, tmp_path):
+@pytest.mark.parametrize("remains", ['{"matches": [{"id"', ""])
+def test_a_damaged_cache_file_fails_the_rebuild(stocked, tmp_path, remains):
     (tmp_path / "cache").mkdir()
     (tmp_path / "cache" / "AA_teams.json").write_text('{\n"teams": [{"id": 1}]\n}')
     # Made up, and cut off on purpose.
-    (tmp_path / "cache" / "AA_matches.json").write_text('{"matches": [{"id"')
+    (tmp_path / "cache" / "AA_matches.json").write_text(remains)
     report = caching.restore_raw_tables(stocked, str(tmp_path / "cache"))
+    (run,) = stocked.read(LOAD_RUNS).collect()
+    assert run.failures.startswith("AA/matches: the body is empty or not one whole JSON object")
     assert report.n_failed_runs == 1
     assert report.row_counts == {"raw_teams": 0, "raw_matches": 10, "raw_standings": 0}
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchledger.operators.changes import apply_changes, newer_rows, replacement
+from matchledger.operators.equations import conjugate_gradients
 from matchledger.operators.frames import latest_per_key, prefilter
 from matchledger.operators.graphs import connected_components
 from matchledger.operators.hot_keys import join_summary, split_hot_keys
@@ -78,10 +79,18 @@ def test_latest_row_of_each_key(rows, in_order):
     assert_same_rows(latest_per_key(rows, ["key"], ["day", "id"]), last)
 
 
-def test_prefilter_lets_all_rows_pass_rather_than_broadcast_too_much(rows):
-    keys = rows.where("id < 5").select("id")
-    assert prefilter(rows, keys, max_keys=5).count() == 5
-    assert prefilter(rows, keys, max_keys=4) is rows
+def test_prefilter_thins_by_groups_rather_than_broadcast_too_much(rows):
+    wanted = rows.where("id < 5")
+    assert_same_rows(prefilter(rows, wanted.select("id"), "key", max_keys=5), wanted)
+    their_groups = join_summary(rows, wanted.select("key"), ["key"], "semi")
+    assert_same_rows(prefilter(rows, wanted.select("id"), "key", max_keys=4), their_groups)
+
+
+def test_a_system_without_a_solution_is_an_error_and_no_endless_loop(spark):
+    unknowns = spark.sql("SELECT id AS node, 1D AS diagonal, double(id) AS target FROM range(2)")
+    links = spark.sql("SELECT id AS node, 1 - id AS other, 1D AS weight FROM range(2)")
+    with pytest.raises(ArithmeticError):
+        conjugate_gradients(unknowns, links, tolerance=1e-9, patience=2)
 
 
 def test_later_change_sets_overrule_earlier_ones(spark):
