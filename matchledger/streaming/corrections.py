@@ -7,19 +7,22 @@ from matchledger.functions.rules import is_result
 from matchledger.ingest.responses import RESPONSE_ORDER, UNFETCHED, sightings
 from matchledger.models.staging import match_fields, with_derived_fields, with_match_fields
 from matchledger.operators.changes import replacement
-from matchledger.operators.frames import broadcast_if_small
+from matchledger.operators.frames import broadcast_if_small, union_all
 from matchledger.operators.hot_keys import join_summary
 from matchledger.operators.ordered import with_neighbours
 from matchledger.schemas import Table
+from matchledger.sources.scratch import materialize
 from matchledger.sources.warehouse import Warehouse
 from matchledger.streaming.runner import merge_batches
 
+# All sightings of a match are filed under the competition in which it was seen first.
 RESULT_SIGHTINGS = Table(
     "live",
     "result_sightings",
     ("match_id", "response_id"),
     "match_id bigint, response_id bigint, run_started_at timestamp_ntz, status string, "
-    "winner string, home_score_ft int, away_score_ft int",
+    "winner string, home_score_ft int, away_score_ft int, competition_code string",
+    bucketed=True,
 )
 RESULT_CORRECTIONS = Table(
     "live",
@@ -53,20 +56,28 @@ def merge_corrections(warehouse: Warehouse, responses: DataFrame) -> None:
     """Store a batch's sightings, then derive again the corrections of the matches in it.
 
     A late response can fall between two earlier ones and add or undo a correction, which is why
-    all sightings are kept. One that is delivered again only stands beside its own copy.
+    all sightings are kept. One that is delivered again only stands beside its own copy. The
+    earlier sightings are read once, from just the buckets that the batch's matches are in.
     """
     listed = with_derived_fields(sightings(responses, "matches", match_fields(*_FIELDS)))
-    rows = listed.withColumnRenamed("entity_id", "match_id").select(*RESULT_SIGHTINGS.columns)
-    new = warehouse.append(RESULT_SIGHTINGS, rows)
-    seen = warehouse.read(RESULT_SIGHTINGS)
-    # Most matches have only ever been seen in one state, and those need not be put in order.
-    unsettled = broadcast_if_small(
-        join_summary(seen, new.select("match_id").distinct(), ["match_id"], "semi")
-        .groupBy("match_id")
-        .agg(*named(n_states=f"count(DISTINCT {_STATE})"))
-        .where("n_states > 1")
-        .select("match_id")
+    new = materialize(
+        listed.withColumnRenamed("entity_id", "match_id").select(*RESULT_SIGHTINGS.columns)
+    )
+    buckets = warehouse.buckets_holding(RESULT_SIGHTINGS, new, "match_id")
+    earlier = materialize(warehouse.read(RESULT_SIGHTINGS, buckets).join(new, "match_id", "semi"))
+    seen = union_all([earlier.selectExpr("*", "competition_code AS filed_under"), new])
+    matches = materialize(
+        seen.groupBy("match_id").agg(
+            *named(
+                competition_code="coalesce(min(filed_under), min(competition_code))",
+                n_states=f"count(DISTINCT {_STATE})",
+            )
+        )
     )
+    filed = new.drop("competition_code").join(matches, "match_id")
+    warehouse.append(RESULT_SIGHTINGS, filed.select(*RESULT_SIGHTINGS.columns))
+    # Most matches have only ever been seen in one state, and those need not be put in order.
+    unsettled = broadcast_if_small(matches.where("n_states > 1").select("match_id"))
     corrections = find_corrections(join_summary(seen, unsettled, ["match_id"], "semi"))
     warehouse.patch(RESULT_CORRECTIONS, replacement(corrections, cleared=unsettled), ["match_id"])
 

@@ -1,12 +1,13 @@
 """Append the teams, matches and table lines of arriving responses to a landing table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchledger.functions.file_names import FILE_RESOURCE
 from matchledger.ingest.responses import IS_VALID, check_responses, list_entries, with_table_lines
 from matchledger.schemas import Table
-from matchledger.streaming.runner import run
-
-SALTS = 1024
+from matchledger.sources.warehouse import Warehouse
+from matchledger.streaming.runner import merge_batches
 
 LANDED_ELEMENTS = Table(
     "landing",
@@ -15,23 +16,30 @@ LANDED_ELEMENTS = Table(
     "response_id bigint, entry_index int, line_index int, competition_code string, "
     "resource string, entity_id bigint, run_started_at timestamp_ntz, payload string",
 )
+LANDED_RESPONSES = Table("landing", "landed_responses", ("response_id",), "response_id bigint")
 
 
-def land_responses(responses: DataFrame, root: str, interval: str | None = None) -> None:
-    """Land each valid response once, however often or late it is delivered.
+def land_batch(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Stage the elements of those valid responses that haven't landed before.
 
-    The stream's state holds just the ids that it has seen. Streams drop duplicates only after the
-    shuffle, so a salted pass comes first and keeps a flood of copies from meeting in one task.
+    Bodies are shuffled once, after the hopeless ones are gone. Of the ids that have landed, only
+    those in the batch's range are read, which is few of them while ids grow with time.
     """
-    salted = responses.selectExpr("*", f"spark_partition_id() % {SALTS} AS salt")
-    distinct = salted.dropDuplicates(["response_id", "salt"]).dropDuplicates(["response_id"])
-    documents = check_responses(distinct).where(IS_VALID)
+    hopeful = responses.where(f"http_status = 200 AND {FILE_RESOURCE} IS NOT NULL")
+    lowest, highest = hopeful.selectExpr("min(response_id)", "max(response_id)").first()
+    seen = warehouse.read(LANDED_RESPONSES).where(F.col("response_id").between(lowest, highest))
+    new = hopeful.dropDuplicates(["response_id"]).join(seen, "response_id", "anti")
+    documents = check_responses(new).where(IS_VALID)
     elements = with_table_lines(list_entries(documents)).where("skip_reason IS NULL")
-    writer = elements.select(*LANDED_ELEMENTS.columns).writeStream.format("parquet")
-    name = LANDED_ELEMENTS.name
-    run(writer.option("path", f"{root}/{name}"), f"{root}/_streams/{name}", interval)
+    landed = warehouse.append(LANDED_ELEMENTS, elements.select(*LANDED_ELEMENTS.columns))
+    warehouse.append(LANDED_RESPONSES, landed.select("response_id").distinct())
+
+
+def land_responses(responses: DataFrame, root: str, interval: str | None = None) -> None:
+    """Land each valid response once, however often or late it is delivered."""
+    merge_batches(responses, root, LANDED_ELEMENTS.name, land_batch, interval)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landing table. Spark's log of the sink hides the files of unfinished batches."""
-    return spark.read.schema(LANDED_ELEMENTS.ddl).parquet(f"{root}/{LANDED_ELEMENTS.name}")
+    """The landing table, as of the last batch that was committed."""
+    return Warehouse(spark, root).read(LANDED_ELEMENTS)

@@ -15,6 +15,7 @@ from matchledger.operators.changes import newer_rows, replacement
 from matchledger.operators.frames import broadcast_if_small, latest_per_key, union_all
 from matchledger.operators.hot_keys import join_summary
 from matchledger.schemas import SEASON, TEAM_SEASON, Table
+from matchledger.sources.scratch import materialize
 from matchledger.sources.warehouse import Warehouse
 from matchledger.streaming.runner import merge_batches
 
@@ -26,6 +27,7 @@ LIVE_MATCHES = Table(
     "kickoff_utc timestamp_ntz, matchday int, status string, winner string, home_score_ft int, "
     "away_score_ft int, stage string, home_team_id bigint, away_team_id bigint, "
     "run_started_at timestamp_ntz",
+    bucketed=True,
 )
 LIVE_TABLES = Table(
     "live",
@@ -33,6 +35,7 @@ LIVE_TABLES = Table(
     TEAM_SEASON,
     "competition_code string, season_id bigint, team_id bigint, played int, won int, drawn int, "
     "lost int, goals_for int, goals_against int, points int, position int",
+    bucketed=True,
 )
 
 
@@ -41,30 +44,26 @@ def _tables_of(matches: DataFrame) -> DataFrame:
     return with_positions(totals).select(*LIVE_TABLES.columns)
 
 
-def merge_matches(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Stage and return the listed matches that are newer than their stored state."""
-    listed = typed_entries(responses, "matches", match_fields(*RESULT_FIELDS))
-    latest = latest_per_key(
-        listed.withColumnRenamed("entity_id", "match_id"),
-        LIVE_MATCHES.key,
-        [*RESPONSE_ORDER, "entry_index"],
-    )
-    newer = newer_rows(latest, warehouse.read(LIVE_MATCHES), LIVE_MATCHES.key, RESPONSE_ORDER)
-    rows = with_derived_fields(newer).select(*LIVE_MATCHES.columns)
-    return warehouse.patch(LIVE_MATCHES, replacement(rows))
-
+def merge_matches(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Stage the listed matches that are newer than their stored state, and their seasons' tables.
 
-def merge_tables(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Merge the matches, then derive again the table of each season that one entered or left.
-
-    Tables always come from the matches' current states, so a correction can't count twice.
+    Only the buckets that the matches are in are read. A table always comes from the current states
+    of its matches, so a correction can't count twice.
     """
-    before = warehouse.read(LIVE_MATCHES)
-    changes = merge_matches(warehouse, responses)
-    replaced = before.join(changes, "match_id", "semi")
-    touched = broadcast_if_small(union_all([changes, replaced]).select(*SEASON).distinct())
-    matches = join_summary(warehouse.read(LIVE_MATCHES), touched, SEASON, "semi")
-    warehouse.patch(LIVE_TABLES, replacement(_tables_of(matches), cleared=touched), SEASON)
+    listed = typed_entries(responses, "matches", match_fields(*RESULT_FIELDS))
+    order = [*RESPONSE_ORDER, "entry_index"]
+    latest = materialize(
+        latest_per_key(listed.withColumnRenamed("entity_id", "match_id"), LIVE_MATCHES.key, order)
+    )
+    buckets = warehouse.buckets_holding(LIVE_MATCHES, latest, "match_id")
+    before = warehouse.read(LIVE_MATCHES, buckets)
+    newer = with_derived_fields(newer_rows(latest, before, LIVE_MATCHES.key, RESPONSE_ORDER))
+    changes = warehouse.patch(LIVE_MATCHES, replacement(newer.select(*LIVE_MATCHES.columns)))
+    if warehouse.has(LIVE_TABLES):
+        replaced = before.join(changes, "match_id", "semi")
+        touched = broadcast_if_small(union_all([changes, replaced]).select(*SEASON).distinct())
+        matches = join_summary(warehouse.read(LIVE_MATCHES, buckets), touched, SEASON, "semi")
+        warehouse.patch(LIVE_TABLES, replacement(_tables_of(matches), cleared=touched), SEASON)
 
 
 def follow_matches(
@@ -83,5 +82,4 @@ def follow_matches(
     if with_tables and not warehouse.has(LIVE_TABLES):
         warehouse.write(LIVE_TABLES, _tables_of(warehouse.read(LIVE_MATCHES)))
         warehouse.commit()
-    merge = merge_tables if warehouse.has(LIVE_TABLES) else merge_matches
-    merge_batches(responses, root, LIVE_MATCHES.name, merge, interval)
+    merge_batches(responses, root, LIVE_MATCHES.name, merge_matches, interval)

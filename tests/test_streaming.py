@@ -13,6 +13,7 @@ from matchledger.streaming import corrections, health, landing, live
 from matchledger.streaming.runner import merge_batches, read_stream
 from tests.support.comparing import assert_same_rows
 from tests.support.faults import stop_at_commit
+from tests.support.plans import unreadable_bucket
 from tests.support.samples import (
     FIRST_NIGHT,
     arrow_table,
@@ -69,6 +70,25 @@ def test_tables_stay_right_through_a_stop_and_a_late_response(spark, arrive, roo
     assert follow(response(1, results)) == [(7, 1, 1, 1), (7, 2, 1, 1), (7, 3, 1, 3), (7, 4, 1, 0)]
 
 
+def test_a_batch_reads_only_the_buckets_that_its_matches_are_in(spark, arrive, root):
+    games = {"AA": match(1, score=(1, 0)), "B2": match(2, score=(1, 0), season=8)}
+    raw = frame(spark, RAW_MATCHES, [stored(game, code) for code, game in games.items()])
+
+    def follow(*rows: dict) -> Warehouse:
+        live.follow_matches(arrive(*rows), root, raw, with_tables=True)
+        corrections.follow_corrections(arrive(), root, raw)
+        return Warehouse(spark, root)
+
+    state = (live.LIVE_MATCHES, live.LIVE_TABLES, corrections.RESULT_SIGHTINGS)
+    with unreadable_bucket(follow(), "B2", *state):
+        follow(response(1, [match(1, score=(0, 1))]))
+    # A match that has come over from another competition is still found there.
+    moved = follow(response(2, [match(2, score=(0, 2))], hours=1))
+    lines = moved.read(live.LIVE_TABLES).select("competition_code", "team_id", "points")
+    assert sorted(lines.collect()) == [("AA", 1, 0), ("AA", 2, 6)]
+    assert moved.read(corrections.RESULT_CORRECTIONS).count() == 2
+
+
 def test_a_batch_that_was_committed_just_before_a_stop_is_not_merged_again(spark, arrive, root):
     def keep(warehouse: Warehouse, batch) -> None:
         warehouse.append(API_RESPONSES, batch)
