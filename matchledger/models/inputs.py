@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger.models import dimensions, facts, staging, standings
 from matchledger.models.star import base_marts
 from matchledger.schemas import COMPETITIONS, RAW_MATCHES, RAW_STANDINGS, RAW_TEAMS
-from matchledger.sources.scratch import materialize
+from matchledger.sources.scratch import materialize, scratch_table
 from matchledger.sources.tables import read_table
 
 
@@ -53,10 +53,11 @@ def read_competitions(spark: SparkSession, folder: str) -> DataFrame:
 def read_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The typed layers and all seven marts by name, with the match payloads parsed once.
 
-    The matches leave out the team names, which no mart and no check uses.
+    They are kept as Parquet, so each reader gets just its columns. The team names are left out,
+    since no mart and no check uses them.
     """
     fields = [name for name in staging.MATCH_FIELDS if not name.endswith("_team_name")]
-    stg_matches = materialize(read_match_fields(spark, folder, *fields).drop("_source_file"))
+    stg_matches = scratch_table(read_match_fields(spark, folder, *fields).drop("_source_file"))
     stg_teams = staging.typed_teams(read_table(spark, folder, RAW_TEAMS))
     marts = base_marts(read_table(spark, folder, COMPETITIONS), stg_teams, stg_matches)
     league = standings.standings_input(marts["fact_matches"])

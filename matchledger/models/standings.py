@@ -82,7 +82,8 @@ def _crowded_standings(league: DataFrame) -> DataFrame:
 
 
 def _narrowed(lines: DataFrame) -> DataFrame:
-    """Totals are added up as bigint and served as int; absurd ones become null, not an error."""
+    """Totals are added up as bigint and served as int. An absurd one becomes null, which
+    `overflowed_figures` reports, so that one wild score doesn't stop a build."""
     figures = [*SIDE_FIGURES, "goal_difference"]
     return lines.withColumns({name: F.expr(f"try_cast({name} AS int)") for name in figures})
 

@@ -1,4 +1,4 @@
-"""Checks that apply to any table. Each reads a model once for all the columns that it covers."""
+"""Checks that apply to any table. Each reads a model once and takes one shuffle for all models."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
 from matchledger.operators.frames import union_all
-from matchledger.quality.expectations import ALLOWED, PARENTS, REQUIRED
+from matchledger.quality.expectations import ALLOWED, PARENTS, REQUIRED, SUMS
 from matchledger.schemas import MARTS
 
 Models = Mapping[str, DataFrame]
@@ -16,30 +16,39 @@ MART_KEYS = {mart.name: mart.key for mart in MARTS}
 
 def null_counts(models: Models, required: Mapping[str, Sequence[str]] = REQUIRED) -> DataFrame:
     """The number of rows and of nulls for every required column, also where none is missing."""
-
-    def count(model: str, columns: Sequence[str]) -> DataFrame:
-        nulls = {column: f"count_if({column} IS NULL)" for column in columns}
-        counted = models[model].agg(*named(model=f"'{model}'", n_rows="count(*)", **nulls))
-        return counted.unpivot(["model", "n_rows"], list(columns), "column_name", "n_null")
-
-    counts = union_all(count(model, columns) for model, columns in required.items())
-    return counts.select("model", "column_name", "n_rows", "n_null")
+    names = list(required)
+    slots = [f"null_{place}" for place in range(max(map(len, required.values())))]
+
+    def flags(model: str) -> DataFrame:
+        nulls = {slot: f"{column} IS NULL" for slot, column in zip(slots, required[model])}
+        return models[model].select(*named(number=str(names.index(model)), is_row="true", **nulls))
+
+    # These rows count for nothing, but they give an empty model its group.
+    spark = models[names[0]].sparkSession
+    every_model = spark.range(len(names), numPartitions=1).selectExpr("int(id) AS number")
+    nulls = f"array({', '.join(f'count_if({slot})' for slot in slots)})"
+    columns = F.array(*(F.lit(list(own)) for own in required.values()))[F.col("number")]
+    return (
+        union_all([every_model, *map(flags, names)])
+        .groupBy("number")
+        .agg(*named(n_rows="count_if(is_row)", nulls=nulls))
+        .select("*", F.posexplode(columns).alias("place", "column_name"))
+        .withColumn("model", F.lit(names)[F.col("number")])
+        .selectExpr("model", "column_name", "n_rows", "nulls[place] AS n_null")
+    )
 
 
 def repeated_keys(models: Models, keys: Mapping[str, Sequence[str]] = MART_KEYS) -> DataFrame:
     """Key values in more than one row. Nulls are equal in a compound key and ignored otherwise."""
 
-    def repeats(model: str, key: Sequence[str]) -> DataFrame:
+    def key_rows(model: str, key: Sequence[str]) -> DataFrame:
         rows = models[model].dropna(subset=list(key)) if len(key) == 1 else models[model]
-        parts = ", ".join(f"coalesce(string({column}), '')" for column in key)
-        return (
-            rows.groupBy(*key)
-            .count()
-            .where("count > 1")
-            .select(*named(model=f"'{model}'", key_text=f"concat_ws('|', {parts})", n_rows="count"))
-        )
+        return rows.select(*key, *named(model=f"'{model}'"))
 
-    return union_all(repeats(model, key) for model, key in keys.items())
+    rows = union_all(key_rows(model, key) for model, key in keys.items())
+    texts = " ".join(f"WHEN '{model}' THEN {_key_text(key)}" for model, key in keys.items())
+    repeats = rows.groupBy(*rows.columns).count().where("count > 1")
+    return repeats.select("model", *named(key_text=f"CASE model {texts} END", n_rows="count"))
 
 
 def unexpected_values(
@@ -68,28 +77,67 @@ def orphaned_keys(
     parents: Mapping[str, Mapping[str, str]] = PARENTS,
     keys: Mapping[str, Sequence[str]] = MART_KEYS,
 ) -> DataFrame:
-    """Foreign key values that their parent lacks. Only distinct values reach the one join."""
-
-    def used_values(model: str, links: Mapping[str, str]) -> DataFrame:
-        # In each row of the grouping sets, all columns but the one it counts are null.
-        options = ", ".join(
-            f"if({column} IS NULL, NULL, struct('{column}' AS column_name, '{parent}' AS parent, "
-            f"string({column}) AS missing_value))"
-            for column, parent in links.items()
+    """Foreign key values that their parent lacks.
+
+    The uses of a value and its parent's row meet in one aggregation, so nothing is joined.
+    """
+    links = [(model, column) for model, own in parents.items() for column in own]
+    pointed_to = sorted({parent for own in parents.values() for parent in own.values()})
+    types = {parent: dict(models[parent].dtypes)[keys[parent][0]] for parent in pointed_to}
+    slots = {kind: f"{kind}_value" for kind in sorted(set(types.values()))}
+
+    def entry(parent: str, column: str, link: int) -> str:
+        values = (
+            f"CAST({column if kind == types[parent] else 'NULL'} AS {kind}) AS {slot}"
+            for kind, slot in slots.items()
         )
-        return (
-            models[model]
-            .groupingSets([[column] for column in links], *links)
-            .agg(*named(n_rows="count(*)"))
-            .selectExpr(f"'{model}' AS model", f"inline(array_compact(array({options})))", "n_rows")
+        return f"struct({pointed_to.index(parent)} AS parent, {', '.join(values)}, {link} AS link)"
+
+    def entries(model: str) -> DataFrame:
+        own = parents.get(model, {}).items()
+        found = [entry(parent, column, links.index((model, column))) for column, parent in own]
+        if model in pointed_to:
+            found.append(entry(model, *keys[model], link=-1))
+        return models[model].selectExpr(f"inline(array({', '.join(found)}))")
+
+    uses = ", ".join(
+        f"struct('{model}' AS model, '{column}' AS column_name, count_if(link = {link}) AS n_rows)"
+        for link, (model, column) in enumerate(links)
+    )
+    value = f"coalesce({', '.join(f'string({slot})' for slot in slots.values())})"
+    return (
+        union_all(map(entries, dict.fromkeys([*parents, *pointed_to])))
+        .groupBy("parent", *slots.values())
+        .agg(*named(is_known="any(link = -1)", uses=f"array({uses})"))
+        .where(f"NOT is_known AND {value} IS NOT NULL")
+        .selectExpr("inline(filter(uses, use -> use.n_rows > 0))", f"{value} AS missing_value")
+        .select("model", "column_name", "missing_value", "n_rows")
+    )
+
+
+def overflowed_figures(
+    models: Models, sums: Mapping[str, Mapping[str, Sequence[str]]] = SUMS
+) -> DataFrame:
+    """The figures that are null only because they don't fit their column, with their rows' keys."""
+    keys = MART_KEYS | {"team_form": MART_KEYS["fact_team_matches"]}
+
+    def lost(model: str) -> DataFrame:
+        tests = {
+            column: " AND ".join([f"{column} IS NULL", *(f"{term} IS NOT NULL" for term in terms)])
+            for column, terms in sums[model].items()
+        }
+        names = ", ".join(f"if({test}, '{column}', NULL)" for column, test in tests.items())
+        return models[model].where(" OR ".join(tests.values())).select(
+            *named(
+                model=f"'{model}'",
+                key_text=_key_text(keys[model]),
+                column_name=f"explode(array_compact(array({names})))",
+            )
         )
 
-    def known_values(parent: str) -> DataFrame:
-        (key,) = keys[parent]
-        return models[parent].select(*named(parent=f"'{parent}'", missing_value=f"string({key})"))
+    return union_all(lost(model) for model in sums if model in models)
+
 
-    used = union_all(used_values(model, links) for model, links in parents.items())
-    pointed_to = sorted({parent for links in parents.values() for parent in links.values()})
-    known = union_all(map(known_values, pointed_to))
-    orphans = used.join(known, ["missing_value", "parent"], "anti")
-    return orphans.select("model", "column_name", "missing_value", "n_rows")
+def _key_text(key: Sequence[str]) -> str:
+    parts = ", ".join(f"coalesce(string({column}), '')" for column in key)
+    return f"concat_ws('|', {parts})"

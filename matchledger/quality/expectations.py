@@ -83,3 +83,13 @@ PARENTS = {
         "as_of_date": "dim_date",
     },
 }
+
+# Sums that are stored as int, each with the columns whose nulls would explain a null in it.
+SUMS = {
+    "fact_matches": {"total_goals_ft": ("home_score_ft", "away_score_ft")},
+    "fact_team_matches": {"goal_difference": ("goals_for", "goals_against")},
+    "fact_standings": dict.fromkeys(
+        "played won drawn lost goals_for goals_against goal_difference points".split(), ()
+    ),
+    "team_form": {"form_goal_difference": ()},
+}

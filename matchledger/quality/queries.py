@@ -1,15 +1,19 @@
 """The data checks, each as a query over a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.models import inputs
-from matchledger.models.facts import team_match_fact
+from matchledger.models.facts import league_matches, team_match_fact
 from matchledger.models.staging import HALF_TIME_FIELDS, SEASON_FIELDS
 from matchledger.models.standings import current_totals, standings_input
 from matchledger.quality import columns, matches, payloads, standings
 from matchledger.quality.suite import run_suite
+from matchledger.reports.sequences import team_form
 from matchledger.schemas import RAW_MATCHES, RAW_STANDINGS, RAW_TEAMS
-from matchledger.sources.scratch import materialize, materialize_all
+from matchledger.session import in_parallel
+from matchledger.sources.scratch import materialize, materialize_all, scratch_table
 from matchledger.sources.tables import read_table
 from matchledger.sources.warehouse import scratch_warehouse
 
@@ -22,8 +26,8 @@ def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run every check, store its offending rows, and tell whether the build may be published."""
     models = inputs.read_models(spark, folder)
-    costly = ("fact_standings", "dim_teams", "dim_seasons", "dim_date")
-    stored = materialize_all(*(models[name] for name in costly))
+    costly = ("fact_standings", "dim_teams", "dim_seasons", "dim_date", "stg_standings")
+    stored = in_parallel(spark, [partial(scratch_table, models[name]) for name in costly])
     warehouse = scratch_warehouse(spark, folder)
     report = run_suite(warehouse, models | dict(zip(costly, stored, strict=True)))
     warehouse.commit()
@@ -40,6 +44,13 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return columns.repeated_keys(inputs.read_models(spark, folder))
 
 
+def check_overflows(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures in the facts and the form report that are null because they exceed 32 bits."""
+    models = inputs.read_models(spark, folder)
+    form = team_form(league_matches(models["fact_matches"]))
+    return columns.overflowed_figures(models | {"team_form": form})
+
+
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses, stages, winners, durations and table types that haven't been seen before."""
     fixtures = materialize(inputs.read_matches(spark, folder, "duration"))

@@ -14,7 +14,6 @@ from matchledger.quality import columns, matches, standings
 from matchledger.quality.columns import Models
 from matchledger.schemas import Table
 from matchledger.session import in_parallel
-from matchledger.sources.scratch import materialize
 from matchledger.sources.tables import literal_rows
 from matchledger.sources.warehouse import Warehouse
 
@@ -50,6 +49,7 @@ CHECKS: dict[str, Callable[[Models], DataFrame]] = {
     "check_goals_plausible": _on("fact_matches", matches.implausible_goals),
     "reconcile_standings": _unreconciled,
 }
+OVERFLOWS = "check_overflows"
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class SuiteReport:
     """The number of offending rows of each check."""
 
     violations: dict[str, int]
+    n_overflows: int
 
     @property
     def failed(self) -> list[str]:
@@ -75,16 +76,23 @@ class SuiteReport:
 
 
 def run_suite(warehouse: Warehouse, models: Models) -> SuiteReport:
-    """Run every check, and stage its offending rows as a table of its name in the audit area."""
-    # Several checks read this view, which would parse the payloads each time.
-    models = {**models, "stg_standings": materialize(models["stg_standings"])}
+    """Run every check, and stage its offending rows as a table of its name in the audit area.
+
+    Figures that were too large for their column are reported likewise, as OVERFLOWS. They need no
+    verdict of their own, since only scores that fail another check can cause them.
+    """
+    checks = CHECKS | {OVERFLOWS: columns.overflowed_figures}
 
     def run(name: str) -> DataFrame:
-        offending = CHECKS[name](models)
+        offending = checks[name](models)
         return warehouse.write(Table.like(offending, "audit", name), offending)
 
-    stored = in_parallel(warehouse.spark, [partial(run, name) for name in CHECKS])
-    report = SuiteReport(row_counts(dict(zip(CHECKS, stored, strict=True))))
+    stored = in_parallel(warehouse.spark, [partial(run, name) for name in checks])
+    counts = row_counts(dict(zip(checks, stored, strict=True)))
+    n_overflows = counts.pop(OVERFLOWS)
+    report = SuiteReport(counts, n_overflows)
     for name in report.failed:
         log.warning("%s failed with %d rows", name, report.violations[name])
+    if n_overflows:
+        log.warning("%d figures are too large for their column; see %s", n_overflows, OVERFLOWS)
     return report

@@ -2,26 +2,33 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from matchledger.ingest.merge import MATCHES
 from matchledger.plans import building, exporting, loading, nightly
+from matchledger.plans.building import Refresh
 from matchledger.plans.queries import standings_drift
-from matchledger.quality.queries import quality_suite
+from matchledger.quality.queries import check_overflows, quality_suite
 from matchledger.quality.suite import CHECKS
 from matchledger.schemas import (
     API_RESPONSES,
     COMPETITIONS,
     FACT_MATCHES,
     FACT_STANDINGS,
+    FACT_TEAM_MATCHES,
     LOAD_RUNS,
     MARTS,
+    RAW_MATCHES,
+    STG_MATCHES,
     SchemaMismatch,
 )
 from matchledger.sources.documents import write_documents
 from matchledger.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same_rows, sql_rows
+from tests.support.plans import partition_filters, unreadable_bucket
 from tests.support.samples import clean_league, frame, match, response, stored, write_tables
 
 NIGHT = date(2026, 12, 5)
@@ -61,12 +68,65 @@ def test_an_incremental_build_touches_few_seasons_and_equals_a_full_one(spark, b
 
     building.refresh_standings(built, built.read(FACT_MATCHES))
     incremental = {mart: built.read(mart) for mart in MARTS}
-    building.build_marts(built, listed, incremental=False)
+    building.build_marts(built, listed, Refresh.FULL)
     for mart, rows in incremental.items():
         assert_same_rows(rows, built.read(mart))
 
 
-def test_the_audit_finds_what_an_incremental_build_cannot_see(spark, tmp_path):
+def test_a_build_follows_changes_that_leave_no_newer_stamp(spark, warehouse, listed):
+    def load_and_build(*rows: dict) -> None:
+        loading.load_table(warehouse, frame(spark, API_RESPONSES, list(rows)), MATCHES)
+        building.build_marts(warehouse, listed)
+
+    half_played = [match(2, score=(0, 0), season=8), match(3, season=8)]
+    load_and_build(
+        response(1, [match(1, score=(1, 0))]),
+        response(2, half_played, "007_matches.json"),
+        response(3, [match(4, score=(2, 0), season=9)], "C_matches.json"),
+        response(4, [match(5, score=(2, 2), season=10)], "B2_matches.json", "r5", hours=5),
+    )
+    # An earlier run corrects a result, takes a match over from C and removes an unplayed one.
+    load_and_build(
+        response(5, [match(1, score=(0, 3)), match(4, score=(2, 0))], run="r4", hours=4),
+        response(6, half_played[:1], "007_matches.json", "r4", hours=4),
+    )
+    lines = warehouse.read(FACT_STANDINGS).where("team_id = 2").select("competition_code", "points")
+    assert sorted(lines.collect()) == [("007", 1), ("AA", 3), ("B2", 1)]
+    incremental = {mart: warehouse.read(mart) for mart in MARTS}
+    building.build_marts(warehouse, listed, Refresh.FULL)
+    for mart, rows in incremental.items():
+        assert_same_rows(rows, warehouse.read(mart))
+
+
+def test_one_changed_season_patches_the_facts_and_reads_only_its_bucket(spark, built, listed):
+    facts = (FACT_MATCHES, FACT_TEAM_MATCHES, FACT_STANDINGS)
+    corrected = response(20, [match(9, 1, 2, (0, 1), season=8)], "B2_matches.json", "r2", hours=24)
+    changes = loading.load_table(built, frame(spark, API_RESPONSES, [corrected]), MATCHES)
+    before = [built.folders(fact) for fact in facts]
+    with unreadable_bucket(built, "AA", RAW_MATCHES, *facts):
+        building.build_marts(built, listed)
+    assert [built.folders(fact)[:-1] for fact in facts] == before
+    for table in RAW_MATCHES, STG_MATCHES, *facts:
+        rows = built.read(table, built.buckets_of(table, changes))
+        assert partition_filters(rows)
+        assert {row.competition_code for row in rows.collect()} == {"B2"}
+
+
+def test_figures_too_large_for_their_column_are_reported(spark, tmp_path):
+    wild = [match(number, score=(2**31 - 1, number - 1)) for number in (1, 2)]
+    folder = write_tables(tmp_path, raw_matches=list(map(stored, wild)))
+    assert sorted(check_overflows(spark, folder).collect()) == [
+        ("fact_matches", "2", "total_goals_ft"),
+        ("fact_standings", "AA|7|1|1", "goal_difference"),
+        ("fact_standings", "AA|7|1|1", "goals_for"),
+        ("fact_standings", "AA|7|2|1", "goal_difference"),
+        ("fact_standings", "AA|7|2|1", "goals_against"),
+        ("team_form", "2|1", "form_goal_difference"),
+        ("team_form", "2|2", "form_goal_difference"),
+    ]
+
+
+def test_the_audit_finds_what_a_refresh_by_stamps_cannot_see(spark, tmp_path):
     # Deleting the unplayed match completes matchday 2 without changing any result.
     matches = [match(1, score=(1, 0)), match(2, score=(0, 0), matchday=2), match(3, matchday=2)]
     folder = write_tables(
@@ -77,23 +137,36 @@ def test_the_audit_finds_what_an_incremental_build_cannot_see(spark, tmp_path):
 
 
 def test_drifted_standings_need_a_full_build_which_also_drops_orphans(spark, warehouse, listed):
-    drifted = replace(FACT_STANDINGS, ddl="team_id int")
+    drifted = replace(FACT_STANDINGS, ddl="team_id int", bucketed=False)
     for table in (drifted, replace(drifted, name="old"), replace(drifted, name="mine", area="own")):
         warehouse.write(table, spark.sql("SELECT 1 AS team_id"))
     with pytest.raises(SchemaMismatch):
         building.build_marts(warehouse, listed)
-    building.build_marts(warehouse, listed, incremental=False)
+    building.build_marts(warehouse, listed, Refresh.FULL)
     assert {table.name for table in warehouse.tables()} & {"old", "mine"} == {"mine"}
 
 
-def test_a_second_export_replaces_the_first(spark, built, export_folder):
-    for _ in range(2):
-        paths = exporting.export_marts(built, export_folder)
-    export = Warehouse(spark, export_folder)
-    assert {table.name for table in export.tables()} == {mart.name for mart in MARTS}
+def test_a_second_export_replaces_the_first_at_the_same_paths(spark, built, export_folder):
+    exporting.export_marts(built, export_folder)
+    Path(export_folder, "notes.txt").write_text("mine")
+    built.write(FACT_MATCHES, built.read(FACT_MATCHES).where("match_id = 9"))
+    built.write(FACT_STANDINGS, FACT_STANDINGS.empty(spark))
+    exports = exporting.export_marts(built, export_folder)
     for mart in MARTS:
-        assert_same_rows(export.read(mart), built.read(mart))
-        assert_same_rows(pq.read_table(paths[mart.name]).to_pylist(), built.read(mart))
+        path = f"{export_folder}/{mart.name}.parquet"
+        assert spark.read.parquet(path).dtypes == list(mart.columns.items())
+        assert_same_rows(spark.read.parquet(path), built.read(mart))
+        assert_same_rows(pq.read_table(path).to_pylist(), built.read(mart))
+        assert exports[mart.name].n_rows == pq.read_table(path).num_rows
+    assert Path(export_folder, "notes.txt").read_text() == "mine"
+
+
+def test_an_export_never_writes_among_other_data(built, export_folder):
+    Path(export_folder, "dim_date.parquet").mkdir(parents=True)
+    Path(export_folder, "dim_date.parquet", "mine.parquet").write_text("mine")
+    with pytest.raises(FileExistsError):
+        exporting.export_marts(built, export_folder)
+    assert [path.name for path in Path(export_folder).glob("*/*")] == ["mine.parquet"]
 
 
 def test_a_night_restores_from_the_cache_and_runs_once(spark, warehouse, listed, export_folder):
@@ -104,10 +177,22 @@ def test_a_night_restores_from_the_cache_and_runs_once(spark, warehouse, listed,
     report = nightly.run_night(warehouse, *arguments, strict=True)
     assert report.checks.passed and report.freshness == "pass"
     assert [run.rows_changed for run in report.last_runs] == [0, 6]
-    assert Warehouse(spark, export_folder).read(FACT_MATCHES).count() == 2
+    assert exporting.read_export(spark, export_folder)["fact_matches"].count() == 2
     assert nightly.run_night(Warehouse(spark, warehouse.root), *arguments) is None
 
 
+def test_a_night_stays_open_until_a_fallback_has_loaded(spark, warehouse, listed, export_folder):
+    def attempt(*rows: dict):
+        reopened, responses = Warehouse(spark, warehouse.root), frame(spark, API_RESPONSES, [*rows])
+        return nightly.run_night(reopened, NIGHT, responses, listed, export_folder)
+
+    outage = response(9, None, run="r0", hours=-5, status=500)
+    assert not attempt(outage).succeeded
+    fallback = attempt(outage, *clean_league())
+    assert fallback.succeeded and fallback.exports["fact_matches"].n_rows == 2
+    assert attempt(outage, *clean_league()) is None
+
+
 @pytest.mark.parametrize(
     ("fault", "reason"),
     [
@@ -123,7 +208,7 @@ def test_a_strict_night_stops_and_saves_nothing(
         nightly.run_night(warehouse, NIGHT, responses, listed, export_folder, strict=True)
     assert "the last successful load finished at None" in caplog.text
     assert not Warehouse(spark, warehouse.root).has(LOAD_RUNS)
-    assert not Warehouse(spark, export_folder).tables()
+    assert not Path(export_folder).exists()
 
 
 def test_the_suite_counts_each_checks_rows(spark, folder):
