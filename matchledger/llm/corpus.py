@@ -1,10 +1,8 @@
 """What all corpus operators share: reading tables, calling kernels and sizing broadcasts."""
 
-import os
 import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -17,7 +15,6 @@ from matchledger.sources import files
 from matchledger.sources.scratch import scratch_table
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _STORED_BYTES_PER_TASK = 2**19
 _MAX_SPREAD_BYTES = 128 * 2**20
 
@@ -86,11 +83,3 @@ class _WithCode:
 
     def __reduce__(self):
         return pickle.loads, (self.pickled,)
-
-
-def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The text of a `tokenizers` JSON file, by default the byte-level one in $TOKENIZER_DIR."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    if file.stat().st_size > 2 * MAX_BROADCAST_BYTES:
-        raise ValueError(f"{file} is too large to be a vocabulary")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))

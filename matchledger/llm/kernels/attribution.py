@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from matchledger.llm.kernels.bpe import ENCODER_SLICE_BYTES, load_encoder
+from matchledger.llm.kernels.bpe import ENCODER_SLICE_BYTES
 from matchledger.llm.kernels.ragged import Ragged, offsets_of, ranges
 from matchledger.llm.kernels.text import sliced
 
@@ -35,15 +35,13 @@ def count_by_section(
     vocabulary: Broadcast, rule: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """From rows of `doc_id`, `text` and the `lengths` of its sections to a row per section."""
-    encoder = None
     for batch in sliced(batches, ENCODER_SLICE_BYTES // 2):
-        encoder = encoder or load_encoder(vocabulary.value)
         lists = batch["lengths"]
         lengths = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
         # All documents of the slice lie on one axis, each after the one before.
         bounds, owners = offsets_of(lengths.values), lengths.owners()
         origins = bounds[lengths.offsets[:-1]]
-        tokens = encoder.spans(batch["text"])
+        tokens = vocabulary.value.encoder.spans(batch["text"])
         spans = tokens.values + np.repeat(origins, tokens.sizes)[:, None]
         sections, crosses = allocate(spans, bounds, rule)
         yield pa.record_batch(

@@ -2,6 +2,8 @@
 
 import json
 from array import array
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from matchledger.llm.kernels.text import strings_of, utf8_bytes
 
 # Large slices pay, because a word is looked up once per slice however often it occurs there.
 ENCODER_SLICE_BYTES = 3 * 2**20
-_MAX_REMEMBERED_BYTES = 12 * 2**20
+_MAX_WORD_BYTES = 12 * 2**20
 _WORDS_PER_CALL = 512
 
 
@@ -56,7 +58,8 @@ class ByteLevelEncoder(Encoder):
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = Ragged(np.zeros(0, "<u4"), offsets_of([]))
 
     def ids(self, texts: pa.Array) -> Ragged:
         data = utf8_bytes(texts)
@@ -77,14 +80,15 @@ class ByteLevelEncoder(Encoder):
         spans -= np.repeat(begun[data.offsets[:-1]], ids.sizes)[:, None]
         return ids.holding(spans)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = Ragged(np.zeros(0, "<u4"), offsets_of([]))
+    def _forget_half(self) -> None:
+        """The words that came first stay, since common words come early."""
+        kept = np.arange(np.searchsorted(utf8_bytes(self._words).offsets, _MAX_WORD_BYTES // 2) - 1)
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of some distinct words that are new, and give every word's place."""
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+        if len(utf8_bytes(self._words).values) > _MAX_WORD_BYTES:
+            self._forget_half()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
@@ -118,11 +122,22 @@ def _is_word_start(data: np.ndarray) -> np.ndarray:
     return visible & (here == 0x20)
 
 
-def load_encoder(definition: str) -> Encoder:
-    """The fastest encoder that is exact for a vocabulary, given as the text of its JSON file."""
-    parts = json.loads(definition)
+@dataclass
+class Vocabulary:
+    """The text of a `tokenizers` JSON file. If broadcast, a worker's tasks share one encoder."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The fastest encoder that is exact for this vocabulary."""
+        is_plain = _is_plain_byte_level(json.loads(self.definition))
+        return (ByteLevelEncoder if is_plain else Encoder)(self.definition)
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
     splitter, finisher = parts.get("pre_tokenizer") or {}, parts.get("post_processor") or {}
-    is_plain_byte_level = (
+    return (
         parts.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -132,7 +147,6 @@ def load_encoder(definition: str) -> Encoder:
         and not parts["model"].get("continuing_subword_prefix")
         and all(_stays_within_a_word(token) for token in parts.get("added_tokens", []))
     )
-    return (ByteLevelEncoder if is_plain_byte_level else Encoder)(definition)
 
 
 def _stays_within_a_word(token: dict) -> bool:

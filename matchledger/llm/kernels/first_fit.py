@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from matchledger.llm.kernels.bpe import ENCODER_SLICE_BYTES, load_encoder
+from matchledger.llm.kernels.bpe import ENCODER_SLICE_BYTES
 from matchledger.llm.kernels.ragged import offsets_of, ranges
 from matchledger.llm.kernels.text import sliced
 
@@ -17,10 +17,8 @@ def cut_documents(
     vocabulary: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """From rows of `doc_id` and `text` to as many full pieces as fit, and one for the rest."""
-    encoder = None
     for batch in sliced(batches, ENCODER_SLICE_BYTES):
-        encoder = encoder or load_encoder(vocabulary.value)
-        encoded = encoder.ids(batch["text"])
+        encoded = vocabulary.value.encoder.ids(batch["text"])
         ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
         doc_tokens = encoded.sizes + 1
         n_pieces = -(-doc_tokens // capacity)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.llm.corpus import broadcast_vocabulary, identified_texts
+from matchledger.llm.corpus import identified_texts
 from matchledger.llm.kernels.first_fit import ID_BYTES, cut_documents, place_pieces
+from matchledger.llm.vocabularies import broadcast_vocabulary
 
 SEQUENCE_TOKENS = 1024
+_GROUPS_PER_TASK = 16
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -36,6 +38,8 @@ def pack_documents(
     Pieces of one length are taken in a random order; the result depends only on rows and `seed`.
     """
     n_groups = max(-(-docs.count() // documents_per_group), 1)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_groups, 16 * cores), n_groups // _GROUPS_PER_TASK)
     shared_vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary)
     pieces = identified_texts(docs).mapInArrow(
         partial(cut_documents, shared_vocabulary, capacity, end_id), _PIECES
@@ -44,7 +48,7 @@ def pack_documents(
     lot = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     placed = (
         pieces.withColumn("group", group)
-        .repartition("group")
+        .repartitionById(n_tasks, F.col("group").cast("int"))
         .sortWithinPartitions("group", F.desc("length"), lot)
         .mapInArrow(partial(place_pieces, capacity), f"{_PIECES}, group long, bin long, offset long")
     )

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.corpus import broadcast_vocabulary, whole_text
+from matchledger.llm.corpus import whole_text
 from matchledger.llm.kernels.attribution import count_by_section
+from matchledger.llm.vocabularies import broadcast_vocabulary
 
 # Where a token that crosses a boundary is counted: in the section that holds most of its
 # characters (the earlier one in a tie), in that of its first character, or in that of its last.
