@@ -40,7 +40,7 @@ def format_record(
 
 
 def parse_records(stream: BinaryIO) -> Iterator[dict]:
-    """The records that follow each other in a stream. One that is cut or garbled is a ValueError."""
+    """The records that follow each other in a stream. A cut or garbled one is a ValueError."""
     for line in stream:
         if line.isspace():
             continue
