@@ -19,8 +19,8 @@ from matchledger.llm.kernels.pigeonhole import PieceIndex
 from matchledger.sources.scratch import scratch_table
 
 ERROR_PERCENT = 20
-# The index of this much text takes about 25 MB.
-BLOCK_BYTES = 8 * 2**20
+# The index of this much text takes about 12 MB.
+BLOCK_BYTES = 4 * 2**20
 
 
 def find_contamination(

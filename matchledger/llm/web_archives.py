@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from matchledger.llm.kernels.packages import (
 from matchledger.llm.kernels.zip_directory import STORED
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_table
+from matchledger.sources.tables import literal_rows
 
 STRETCH_BYTES = 4 * 2**20
 _STRETCHES_PER_TASK = 16
@@ -93,7 +95,9 @@ def list_members(spark: SparkSession, path: str) -> DataFrame:
     Columns: `package`, `name`, compression `method`, and `start` and `size` of the member's bytes.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{zip,wacz}").load(path)
-    packages = listing.selectExpr("path AS package")
+    # Unlike its rows, the reader's listing includes files of zero bytes, which are damaged.
+    paths = ([unquote(uri)] for uri in listing.inputFiles())
+    packages = literal_rows(spark, paths, "package string")
     return _read_each(packages, members_in, "name string, method int, start long, size long")
 
 

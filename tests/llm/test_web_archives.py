@@ -99,6 +99,12 @@ def test_only_the_picked_ranges_of_an_indexed_member_are_read(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_an_emptied_package_is_noticed(spark, tmp_path):
+    (tmp_path / "emptied.zip").touch()
+    with pytest.raises(PythonException, match="no ZIP directory"):
+        read_records(spark, str(tmp_path))
+
+
 def test_no_pages_make_no_packages(spark, tmp_path):
     assert write_packages(documents(spark, [], COLUMNS), str(tmp_path)).collect() == []
     assert read_records(spark, str(tmp_path)).collect() == []
