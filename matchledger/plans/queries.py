@@ -179,7 +179,7 @@ def standings_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standings_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """What a full rebuild would still change after an incremental one, to tell when one is due."""
+    """What a full rebuild would still change after a refresh that goes by stamps alone."""
     warehouse = _warehouse_with_standings(spark, folder)
     _load_and_refresh(warehouse, folder)
     return building.standings_drift(warehouse)

@@ -26,7 +26,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="matchledger-"))
+            local = files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
+            context.setCheckpointDir(local)
     return context.getCheckpointDir()
 
 
