@@ -56,7 +56,6 @@ class PageLayout:
         self._elements, self._blocks = tree.elements, tree.blocks
         self._words = [_name_words(element) for element in self._elements]
         self._marks = self._mark_furniture()
-        self._titled = self._find_titled()
         self._scores = self._score_containers()
 
     def best_path(self) -> str | None:
@@ -118,43 +117,49 @@ class PageLayout:
         marks = self._marks[at]
         return not marks or (self._elements[at].tag == "h1" and marks <= _HEADER_NAMES)
 
-    def _find_titled(self) -> set[int]:
-        """For each title, the closest element around it that also holds other prose."""
-        body_blocks = [0] * len(self._elements)
-        for block in self._blocks:
-            if not self._marks[block.element] and self._elements[block.element].tag not in HEADINGS:
-                body_blocks[block.element] += 1
-        body_blocks, closest, titled = self._totals(body_blocks), [_PAGE], set()
+    def _is_title(self, at: int) -> bool:
+        return self._elements[at].tag == "h1" and self._is_prose(at)
+
+    def _homes(self) -> list[int]:
+        """The closest container of each element. A bare `div` beside the title is a paragraph."""
+        parents = {element.parent for element in self._elements}
+        titled = {element.parent for at, element in enumerate(self._elements) if self._is_title(at)}
+        homes = [_PAGE]
         for at, element in enumerate(self._elements[1:], 1):
-            closest.append(at if body_blocks[at] else closest[element.parent])
-            if element.tag == "h1" and self._is_prose(at):
-                titled.add(closest[at])
-        return titled - {_PAGE}
+            is_leaf_by_title = element.parent in titled and at not in parents
+            is_paragraph = is_leaf_by_title and _step(element) == "div"
+            is_container = element.tag in _CONTAINERS and not is_paragraph
+            homes.append(at if is_container else homes[element.parent])
+        return homes
 
     def _score_containers(self) -> list[float]:
-        """Unlinked characters of prose, which count less the more containers lie between."""
-        scores = [0.0] * len(self._elements)
+        """Unlinked characters of prose, which count less the more containers lie between.
+
+        A container's own prose counts more if it opens right after a title.
+        """
+        homes, own = self._homes(), [0.0] * len(self._elements)
+        openers, follows_title = set(), False
         for block in self._blocks:
+            follows_title |= self._is_title(block.element)
             if not self._marks[block.element]:
-                scores[block.element] += len(block.text) - block.link_chars
+                own[homes[block.element]] += len(block.text) - block.link_chars
+                if follows_title and self._elements[block.element].tag not in HEADINGS:
+                    openers.add(homes[block.element])
+                    follows_title = False
+        scores = own.copy()
         for at in range(len(scores) - 1, _PAGE, -1):
             element = self._elements[at]
-            is_container = element.tag in _CONTAINERS
-            scores[element.parent] += scores[at] * (_DECAY if is_container else 1)
-            n_signs = (
-                (at in self._titled)
-                + (element.tag == "article")
-                + (not _CONTENT_NAMES.isdisjoint(self._words[at]))
-            )
-            scores[at] *= is_container * _BONUS**n_signs
+            scores[homes[element.parent]] += _DECAY * scores[at]
+            scores[at] += own[at] * (_BONUS - 1) * (at in openers)
+            n_signs = (element.tag == "article") + (not _CONTENT_NAMES.isdisjoint(self._words[at]))
+            scores[at] *= _BONUS**n_signs
         return scores
 
     def _best(self) -> int:
-        """The container with the top score, widened to the article or titled part that it is in."""
+        """The container with the top score, or the `article` that it is a part of."""
         best = max(range(len(self._scores)), key=self._scores.__getitem__)
-        around = self._ancestry(best)
-        articles = [at for at in around if self._elements[at].tag == "article"]
-        return (articles or [at for at in around[:2] if at in self._titled] or [best])[0]
+        articles = (at for at in self._ancestry(best) if self._elements[at].tag == "article")
+        return next(articles, best)
 
     def _find(self, steps: list[str]) -> list[int]:
         """The elements at a path."""
@@ -178,15 +183,35 @@ class PageLayout:
             return {best}
         return {at for at in found if self._elements[at].parent == element.parent}
 
-    def _text_of(self, containers: set[int]) -> str:
+    def _blocks_in(self, containers: set[int]) -> list[int]:
         inside = set(containers)
         for at, element in enumerate(self._elements):
             if element.parent in inside:
                 inside.add(at)
-        # A title in the header of the page as a whole names the site and not the article.
-        is_wanted = (lambda at: not self._marks[at]) if _PAGE in containers else self._is_prose
-        blocks = (block for block in self._blocks if block.element in inside)
-        return "\n\n".join(block.text for block in blocks if is_wanted(block.element))
+        return [number for number, block in enumerate(self._blocks) if block.element in inside]
+
+    def _lead_to(self, first: int, around: int) -> range:
+        """The blocks from a title within `around` up to a body that has no heading of its own.
+
+        A title beyond a menu names the site and not the article.
+        """
+        if around != _PAGE and self._elements[self._blocks[first].element].tag not in HEADINGS:
+            for number in range(first - 1, self._blocks_in({around})[0] - 1, -1):
+                if self._is_title(self._blocks[number].element):
+                    return range(number, first)
+                if not self._marks[self._blocks[number].element].isdisjoint({"menu", "nav"}):
+                    break
+        return range(0)
+
+    def _text_of(self, containers: set[int]) -> str:
+        body = self._blocks_in(containers)
+        if _PAGE in containers:
+            # A title in the header of the page as a whole names the site, too.
+            kept = [number for number in body if not self._marks[self._blocks[number].element]]
+        else:
+            lead = self._lead_to(body[0], self._elements[min(containers)].parent) if body else ()
+            kept = [at for at in (*lead, *body) if self._is_prose(self._blocks[at].element)]
+        return "\n\n".join(self._blocks[number].text for number in kept)
 
 
 def best_paths(pages: pa.Array) -> pa.Array:

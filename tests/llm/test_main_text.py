@@ -26,6 +26,11 @@ LAYOUTS = {
     f"<h1>Title</h1><div class=entry-content>{BODY}<div class='ad ad-3'>Buy</div></div></div>"
     f"<div class=sidebar><p>{NOISE}</div><div class=comments><div><p>{NOISE}</div></div></div>",
     "bare": f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>All rights reserved</div>",
+    "opaque": f"<div class=w><h1>Title</h1><div class=x>{BODY}</div><div class=y>"
+    + "<div class=z><p>A remark by some reader, and not a short one.</div>" * 3,
+    "sited": f"<div class=w><h1>Site</h1><ul><li>{MENU}</ul><div class=x><p>Title{BODY}",
+    "divided": "<div><h1>Title</h1><div>First bold &amp; linked.</div><div>Part</div>"
+    "<div>Second one. More</div></div><div>Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "flat": f"<title>Tab</title><div class=menu>x</div><h1>Title</h1>{BODY}<form>{NOISE}</form>",
     "wrapped": f"<form><main><article><header><h1>Title</h1><p>By someone</header>{BODY}</article>"
