@@ -26,7 +26,7 @@ def allocate(spans: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarr
     n_partners = (last - first + 1)[crosses]
     token = np.repeat(np.flatnonzero(crosses), n_partners)
     section = ranges(first[crosses], n_partners)
-    shared = np.minimum(ends[token], bounds[section + 1]) - np.maximum(starts[token], bounds[section])
+    shared = np.diff(spans[token].clip(bounds[section, None], bounds[section + 1, None]))[:, 0]
     first[crosses] = section[np.lexsort((section, -shared, token))[offsets_of(n_partners)[:-1]]]
     return first, crosses
 

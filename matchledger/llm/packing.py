@@ -17,6 +17,7 @@ from matchledger.llm.vocabularies import broadcast_vocabulary
 SEQUENCE_TOKENS = 1024
 _GROUPS_PER_TASK = 16
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PLACED = f"{_PIECES}, group long, bin long, offset long"
 
 
 def pack_documents(
@@ -50,7 +51,7 @@ def pack_documents(
         pieces.withColumn("group", group)
         .repartitionById(n_tasks, F.col("group").cast("int"))
         .sortWithinPartitions("group", F.desc("length"), lot)
-        .mapInArrow(partial(place_pieces, capacity), f"{_PIECES}, group long, bin long, offset long")
+        .mapInArrow(partial(place_pieces, capacity), _PLACED)
     )
     sequence_id = (F.col("bin") * n_groups + F.col("group")).alias("sequence_id")
     return placed.select("doc_id", "start", "length", "doc_tokens", sequence_id, "offset", "ids")

@@ -43,10 +43,8 @@ def count_tokens_by_section(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
     given = F.when(F.size(sections) > 0, sections).otherwise(F.lit([""]))
-    parts = docs.select(
-        F.col("doc_id").cast("long"), F.transform(given, lambda part: whole_text(part)).alias("parts")
-    )
-    documents = parts.selectExpr(
+    parts = F.transform(given, lambda part: whole_text(part)).alias("parts")
+    documents = docs.select(F.col("doc_id").cast("long"), parts).selectExpr(
         "doc_id", "array_join(parts, '') AS text", "transform(parts, p -> length(p)) AS lengths"
     )
     counter = partial(count_by_section, broadcast_vocabulary(docs.sparkSession, vocabulary), rule)
@@ -60,7 +58,7 @@ def count_tokens_by_field(
     rule: str = "majority",
     vocabulary: str | None = None,
 ) -> DataFrame:
-    """Like `count_tokens_by_section`, for documents made of several columns, such as title and body.
+    """Like `count_tokens_by_section`, for documents made of columns such as title and body.
 
     A separator belongs to the field before it. The added column `field` names each section.
     """
