@@ -43,7 +43,7 @@ def match_delete_guard(spark: SparkSession, folder: str) -> DataFrame:
     )
     held = with_known_at(held, RAW_MATCHES, known=None)
     counted = materialize(guard.with_stale_counts(valid(headers, "matches"), held))
-    return guard.with_stale_ids(counted, held).selectExpr(
+    return guard.with_stale_ids(counted, guard.lacking_matches(counted, held)).selectExpr(
         "response_id", "competition_code", "bigint(n_elements) AS n_received", "n_stored",
         "n_stale", "stale_ids", f"n_stale > {guard.MAX_DELETES} AS refused",
     )

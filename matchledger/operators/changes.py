@@ -15,6 +15,7 @@ from matchledger.operators.hot_keys import join_summary
 
 ACTION = "action"
 IS_WRITTEN = f"{ACTION} != 'deleted'"
+_REFILLED = "refilled"
 
 
 def newer_rows(
@@ -37,13 +38,23 @@ def replacement(rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
     return union_all([written, cleared.withColumn(ACTION, F.lit("deleted"))])
 
 
+def refill(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Changes that clear some coarse `keys` and then write `rows`, which must all belong to them.
+
+    Readers learn the keys from the few clearing rows, and needn't look at the many others.
+    """
+    cleared = keys.withColumn(ACTION, F.lit("deleted"))
+    return union_all([rows.withColumn(ACTION, F.lit(_REFILLED)), cleared])
+
+
 def combine_changes(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """One change set that does what several do in turn.
 
     Each row passes one anti join at most, against the keys of all later changes.
     """
+    keys = [rows.where(F.col(ACTION) != _REFILLED).select(*key) for rows in changes]
     surviving = [
-        join_summary(rows, union_all(changes[age:]).select(*key).distinct(), key, "anti")
+        join_summary(rows, union_all(keys[age:]), key, "anti")
         for age, rows in enumerate(changes[:-1], start=1)
     ]
     return union_all([*surviving, changes[-1]])

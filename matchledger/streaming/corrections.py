@@ -6,7 +6,7 @@ from matchledger.functions.expressions import named
 from matchledger.functions.rules import is_result
 from matchledger.ingest.responses import RESPONSE_ORDER, UNFETCHED, sightings
 from matchledger.models.staging import match_fields, with_derived_fields, with_match_fields
-from matchledger.operators.changes import replacement
+from matchledger.operators.changes import refill
 from matchledger.operators.frames import broadcast_if_small, union_all
 from matchledger.operators.hot_keys import join_summary
 from matchledger.operators.ordered import with_neighbours
@@ -79,7 +79,7 @@ def merge_corrections(warehouse: Warehouse, responses: DataFrame) -> None:
     # Most matches have only ever been seen in one state, and those need not be put in order.
     unsettled = broadcast_if_small(matches.where("n_states > 1").select("match_id"))
     corrections = find_corrections(join_summary(seen, unsettled, ["match_id"], "semi"))
-    warehouse.patch(RESULT_CORRECTIONS, replacement(corrections, cleared=unsettled), ["match_id"])
+    warehouse.patch(RESULT_CORRECTIONS, refill(unsettled, corrections), ["match_id"])
 
 
 def follow_corrections(

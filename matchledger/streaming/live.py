@@ -11,7 +11,7 @@ from matchledger.models.staging import (
     with_match_fields,
 )
 from matchledger.models.standings import team_totals, with_positions
-from matchledger.operators.changes import newer_rows, replacement
+from matchledger.operators.changes import newer_rows, refill, replacement
 from matchledger.operators.frames import broadcast_if_small, latest_per_key, union_all
 from matchledger.operators.hot_keys import join_summary
 from matchledger.schemas import SEASON, TEAM_SEASON, Table
@@ -63,7 +63,7 @@ def merge_matches(warehouse: Warehouse, responses: DataFrame) -> None:
         replaced = before.join(changes, "match_id", "semi")
         touched = broadcast_if_small(union_all([changes, replaced]).select(*SEASON).distinct())
         matches = join_summary(warehouse.read(LIVE_MATCHES, buckets), touched, SEASON, "semi")
-        warehouse.patch(LIVE_TABLES, replacement(_tables_of(matches), cleared=touched), SEASON)
+        warehouse.patch(LIVE_TABLES, refill(touched, _tables_of(matches)), SEASON)
 
 
 def follow_matches(
