@@ -171,15 +171,22 @@ def _doubtful_stretches(
 
 
 def _exact_passages(stretches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Merge the stretches that follow each other both in a document and in its source."""
+    """Merge the repeated stretches that overlap alike in a document and in its source.
+
+    Of those that start within `min_words` of each other, the first and the last cover the rest.
+    """
+    match = "struct(x, source_id, y - x AS shift)"
     diagonal = ["doc_id", "text_hash", "source_id", "shift"]
+    in_order = Window.partitionBy(diagonal).orderBy("x")
     return (
         _with_first_places(stretches)
         .where("source_id < doc_id")
-        .select(*diagonal[:-1], "x", *named(shift="y - x"))
-        .distinct()
-        .select("*", *over(Window.partitionBy(diagonal).orderBy("x"), step="row_number()"))
-        .groupBy(*diagonal, *named(run="x - step"))
+        .groupBy("doc_id", "text_hash", F.expr(f"x DIV {rules.min_words}"))
+        .agg(*named(outermost=f"array(min({match}), max({match}))"))
+        .select("doc_id", "text_hash", F.inline(F.array_distinct("outermost")))
+        .select("*", *over(in_order, previous="lag(x)"))
+        .select("*", *over(in_order, run=f"count_if(x > previous + {rules.min_words})"))
+        .groupBy(*diagonal, "run")
         .agg(*named(x="min(x)", x_end=f"max(x) + {rules.min_words}"))
         .select("*", *named(y="x + shift", y_end="x_end + shift", edits="0"))
         .drop("shift", "run")
