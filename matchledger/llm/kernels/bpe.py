@@ -89,7 +89,10 @@ class ByteLevelEncoder(Encoder):
         """Encode those of some distinct words that are new, and give every word's place."""
         if len(utf8_bytes(self._words).values) > _MAX_WORD_BYTES:
             self._forget_half()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        # The lookup hashes its second argument anew each time, so that one is the smaller.
+        wanted = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         data, known = utf8_bytes(new), self._word_ids
@@ -112,14 +115,16 @@ class ByteLevelEncoder(Encoder):
 
 
 def _is_word_start(data: np.ndarray) -> np.ndarray:
-    """For each place between bytes, whether a space follows a character that is no white space.
+    """For each place between bytes, whether it is sure that no token reaches across it.
 
-    Only visible ASCII characters and the two-byte ones from U+00C0 on are recognised as such.
+    That holds between a letter from a to z and a full stop or comma, and before a space that
+    follows a visible ASCII character or a two-byte one from U+00C0 on.
     """
     padded = np.pad(data, (2, 1))
     lead, last, here = padded[:-2], padded[1:-1], padded[2:]
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    return visible & (here == 0x20)
+    is_stop = (last >= ord("a")) & (last <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
+    return is_stop | (visible & (here == ord(" ")))
 
 
 @dataclass
@@ -151,4 +156,6 @@ def _is_plain_byte_level(parts: dict) -> bool:
 
 def _stays_within_a_word(token: dict) -> bool:
     spelling = token["content"]
-    return spelling.isascii() and " " not in spelling and not (token["lstrip"] or token["rstrip"])
+    is_cut = _is_word_start(np.frombuffer(f"a{spelling}".encode(), np.uint8)).any()
+    minds_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return spelling.isascii() and not is_cut and not minds_neighbours
