@@ -12,6 +12,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read some thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ADVERT_CLASS = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*)\b", re.IGNORECASE)
 
@@ -99,7 +101,7 @@ class HtmlTree:
 
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_muted:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(self._texts[-1].strip()) * self._stack[-1].in_link
 
     def _end_block(self) -> None:

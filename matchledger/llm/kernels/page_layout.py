@@ -18,6 +18,11 @@ _FURNITURE_NAMES = _HEADER_NAMES | frozenset(
     " sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+_WRAPPER_NAMES = frozenset("form header nav side sidebar widget".split())
+_FURNITURE_HEADING = re.compile(
+    r"(?i)[\d\s]*(?:reader )?(?:comments?|replies|leave a \w+|related (?:articles|posts))[\W\d]*"
+)
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Class names like `has-sidebar` or `tag-social` tell the state of a page, not what an element is.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category|author|status)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,6 +46,10 @@ def _name_words(element: Element) -> set[str]:
     return {element.tag, *(word.lower() for word in _NAME_WORD.findall(" ".join(names)))}
 
 
+def _names_content(words: set[str]) -> bool:
+    return not _CONTENT_NAMES.isdisjoint(words)
+
+
 def _step(element: Element) -> str:
     """An element as part of a path: its tag and sorted classes, or else id, without numbers."""
     names = {f".{name}" for name in _own_names(element)}
@@ -86,11 +95,39 @@ class PageLayout:
         return own
 
     def _mark_furniture(self) -> list[frozenset[str]]:
-        """For each element, the reasons why it, or one around it, is no part of an article."""
-        prose, linked = [0] * len(self._elements), [0] * len(self._elements)
+        """For each element, the reasons why it, or one around it, is no part of an article.
+
+        If that would leave nothing, names like `form` or `sidebar-layout` around the content are
+        taken for wrappers.
+        """
+        own = self._own_marks()
+        marks = self._inherited(own)
+        if any(not marks[block.element] for block in self._blocks):
+            return marks
+        n_contents = self._totals(list(map(_names_content, self._words)))
+        n_containers = self._totals([element.tag in _CONTAINERS for element in self._elements])
+        for at, element in enumerate(self._elements):
+            if n_contents[at] or (element.tag == "form" and n_containers[at] > 3):
+                own[at] -= _WRAPPER_NAMES
+        return self._inherited(own)
+
+    def _inherited(self, own: list[frozenset[str]]) -> list[frozenset[str]]:
+        marks = [frozenset()]
+        for element, reasons in zip(self._elements[1:], own[1:], strict=True):
+            marks.append(marks[element.parent] | reasons)
+        return marks
+
+    def _own_marks(self) -> list[frozenset[str]]:
+        """What each element's names, links and first heading say against it."""
+        own = [_FURNITURE_NAMES & words for words in self._words]
+        prose, linked = [0] * len(own), [0] * len(own)
         for block in self._blocks:
             prose[block.element] += len(block.text) - block.link_chars
             linked[block.element] += block.link_chars
+            element = self._elements[block.element]
+            opens_section = element.tag in _SUBHEADINGS and block.element == element.parent + 1
+            if opens_section and _FURNITURE_HEADING.fullmatch(block.text):
+                own[element.parent] |= {"heading"}
         prose, linked = self._totals(prose), self._totals(linked)
         n_links = self._totals([element.n_links for element in self._elements])
         n_titles = self._totals([element.tag == "h1" for element in self._elements])
@@ -100,22 +137,20 @@ class PageLayout:
                 for at, element in enumerate(self._elements)
             ]
         )
-        marks = [frozenset()]
-        for at, element in enumerate(self._elements[1:], 1):
-            own = _FURNITURE_NAMES & self._words[at]
-            if n_links[at] >= 3 and linked[at] >= 2 * prose[at] and not n_titles[at]:
-                own |= {"menu"}
-            # A form or a `sidebar-layout` around the whole page is a wrapper and no furniture.
+        for at, element in enumerate(self._elements):
+            # A paragraph is a menu only if no more than separators stand between its links.
+            room = 3 * n_links[at] if element.tag == "p" else linked[at] / 2
+            if n_links[at] >= 3 and prose[at] <= room and not n_titles[at]:
+                own[at] |= {"menu"}
             holds_the_page = n_titles[at] and prose[at] > max(prose[_PAGE] / 2, 200)
             if n_articles[at] or holds_the_page or element.tag in HEADINGS:
-                own = frozenset()
-            marks.append(marks[element.parent] | own)
-        return marks
+                own[at] = frozenset()
+        return own
 
     def _is_prose(self, at: int) -> bool:
-        """Whether an element's text may be part of the article. Of a header, the title may."""
+        """Whether an element's text may be part of the article. Of a header, the headings may."""
         marks = self._marks[at]
-        return not marks or (self._elements[at].tag == "h1" and marks <= _HEADER_NAMES)
+        return not marks or (self._elements[at].tag in HEADINGS and marks <= _HEADER_NAMES)
 
     def _is_title(self, at: int) -> bool:
         return self._elements[at].tag == "h1" and self._is_prose(at)
@@ -151,15 +186,26 @@ class PageLayout:
             element = self._elements[at]
             scores[homes[element.parent]] += _DECAY * scores[at]
             scores[at] += own[at] * (_BONUS - 1) * (at in openers)
-            n_signs = (element.tag == "article") + (not _CONTENT_NAMES.isdisjoint(self._words[at]))
+            n_signs = (element.tag == "article") + _names_content(self._words[at])
             scores[at] *= _BONUS**n_signs
         return scores
 
     def _best(self) -> int:
-        """The container with the top score, or the `article` that it is a part of."""
+        """The container with the top score, or the larger one that it is evidently a part of.
+
+        That is an `article` around it, or a parent that is named as content and holds its title.
+        """
         best = max(range(len(self._scores)), key=self._scores.__getitem__)
-        articles = (at for at in self._ancestry(best) if self._elements[at].tag == "article")
-        return next(articles, best)
+        for at in self._ancestry(best):
+            if self._elements[at].tag == "article":
+                return at
+        parent = self._elements[best].parent
+        if parent > _PAGE and _names_content(self._words[parent]):
+            n_titles = self._totals(list(map(self._is_title, range(len(self._elements)))))
+            is_titled = n_titles[parent] or self._elements[parent + 1].tag in HEADINGS
+            if is_titled and not n_titles[best]:
+                return parent
+        return best
 
     def _find(self, steps: list[str]) -> list[int]:
         """The elements at a path."""

@@ -31,10 +31,17 @@ LAYOUTS = {
     "sited": f"<div class=w><h1>Site</h1><ul><li>{MENU}</ul><div class=x><p>Title{BODY}",
     "divided": "<div><h1>Title</h1><div>First bold &amp; linked.</div><div>Part</div>"
     "<div>Second one. More</div></div><div>Imprint</div>",
+    "widgets": "<div class=header><h1>Site</h1></div><div class='widget blog'><div class=post>"
+    f"<h3>Title</h3>{BODY}</div><div class=comments>{NOISE}</div></div>",
+    "unclosed": f"<nav>{MENU}<article><header><h2>Title</h2></header>{BODY}</article><footer>x",
+    "sections": "<main><h1>Title</h1><section><p>First bold &amp; linked.<h2>Part</h2></section>"
+    "<p>Second one. More</main>",
+    "discussed": f"<article><h1>Title</h1>{BODY}</article><section><h2>3 Comments</h2>"
+    f"<article><p>{NOISE}</article></section>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "flat": f"<title>Tab</title><div class=menu>x</div><h1>Title</h1>{BODY}<form>{NOISE}</form>",
     "wrapped": f"<form><main><article><header><h1>Title</h1><p>By someone</header>{BODY}</article>"
-    f"<article><h3>Next</h3><p>Teaser</article></main><button>Send</button></form>",
+    "<article><h3>Next</h3><p>Teaser</article></main><button>Send</button></form>",
     "unseen": "<article><h1>Title</h1><script>if (a<b) '</p>'</script><!-- <p>x -->"
     f"<p hidden>{NOISE}"
     f"<div style='display: none'>x</div><svg><title>i</title><text>t</text></svg>{BODY}",
@@ -49,12 +56,17 @@ def test_the_article_is_found_in_common_layouts(layout):
 def test_lists_tables_and_uneven_sections_of_an_article_stay():
     page = (
         f"<article><section class=a><p>{NOISE}</section><section class=b><ul><li>one<li>two</ul>"
-        "<table><tr><td>1 < 2<td>&lt;p&gt;&#233;</table><p><a href=x>a link</a></section></article>"
+        "<table><tr><td>1 < 2<td>&lt;p&gt;&#233;</table><p><a href=x>a link</a>"
+        f"<p>See {MENU}for more</section></article>"
     )
-    blocks = [NOISE, "one", "two", "1 < 2", "<p>é", "a link"]
+    blocks = [NOISE, "one", "two", "1 < 2", "<p>é", "a link", "See Home News About for more"]
     assert PageLayout(page).main_text() == "\n\n".join(blocks)
 
 
+def test_character_references_of_any_length_are_decoded():
+    assert PageLayout(f"&#{'0' * 5000}233; &#{'9' * 5000}; &#x41").main_text() == "é � A"
+
+
 SCRAPS = "< > </ <p> <div </div> <b> </b> <nav> <h1> <!-- =\" ' x <a href>".split()
 
 
