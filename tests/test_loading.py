@@ -188,6 +188,13 @@ def test_a_requested_run_waits_for_its_files_and_is_judged_once(spark, warehouse
     ]
 
 
+def test_a_request_for_no_file_is_logged_as_a_success(spark, warehouse, fetched):
+    requests = frame(spark, RUN_REQUESTS, [request("idle", None)])
+    report = load_requests(warehouse, requests, frame(spark, COMPETITIONS, []), [fetched()])
+    assert report.load.files.isEmpty()
+    assert warehouse.read(LOAD_RUNS).select("run_id", "status").collect() == [("idle", "success")]
+
+
 def test_counts_beyond_32_bits_are_logged_in_full(spark, warehouse):
     totals = frame(spark, LOAD_RUNS, [logged_run("r1", FIRST_NIGHT, rows_received=2**40)])
     loading.log_runs(warehouse, totals.selectExpr("*", "0 AS lines_skipped"))
