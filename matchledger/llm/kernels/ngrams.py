@@ -17,7 +17,7 @@ from matchledger.llm.kernels.ragged import Ragged, offsets_of, struct_of
 from matchledger.llm.kernels.text import code_points, sliced, sliding_windows, strings_of
 
 # A task merges its counts whenever it holds this many, and passes them on if half of them remain.
-_MAX_HELD_GRAMS = 2**21
+_MAX_HELD_GRAMS = 2**18
 _GRAMS_PER_BATCH = 2**16
 
 
@@ -96,13 +96,15 @@ class WeightArrays:
     def score(self, texts: pa.Array, models: pa.Array) -> pa.Array:
         """For each text, the `known` sum of weights, and the keys to look up `elsewhere`."""
         distinct, places = _distinct_grams(texts, models, self.order)
-        lengths = range(self.order + 1)
-        keys = [_suffix_keys(distinct.models, distinct.grams, length) for length in lengths]
-        weights, is_found = zip(*map(self._look_up, keys), strict=True)
-        is_open = ~(np.stack(is_found, axis=1) | self.is_complete)
+        keys = np.empty((self.order + 1, len(distinct.grams)), np.int64)
+        weights, is_found = np.zeros(len(distinct.grams)), np.empty(keys.shape, bool)
+        for length in range(self.order + 1):
+            keys[length] = _suffix_keys(distinct.models, distinct.grams, length)
+            own_weights, is_found[length] = self._look_up(keys[length])
+            weights += own_weights
         return struct_of(
-            known=places.holding(sum(weights)[places.values]).sums(),
-            elsewhere=_tally(np.stack(keys, axis=1), is_open, places),
+            known=places.holding(weights[places.values]).sums(),
+            elsewhere=_tally(keys.T, ~(is_found.T | self.is_complete), places),
         )
 
     def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

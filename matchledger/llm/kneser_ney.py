@@ -30,7 +30,6 @@ ORDER = 5
 MAX_BROADCAST_GRAMS = 4_000_000
 # Below single characters, all of Unicode's code points are equally likely.
 N_CHARACTERS = 0x110000
-_SCORING_SLICE_BYTES = 2**20
 _SUMS = "known double, elsewhere array<struct<key: long, times: long>>"
 
 
@@ -143,7 +142,7 @@ def log_probabilities(
     def score(texts: pa.Array, models: pa.Array) -> pa.Array:
         return arrays.value.score(texts, models)
 
-    sums = text_udf(score, _SUMS, _SCORING_SLICE_BYTES)("text", "model")
+    sums = text_udf(score, _SUMS)("text", "model")
     uniform = (F.length("text") + models.order - 1) * -float(np.log(N_CHARACTERS))
     scored = scratch_table(
         texts.sortWithinPartitions("model")
