@@ -15,6 +15,7 @@ from matchledger.sources import files
 from matchledger.sources.scratch import scratch_table
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORED_BYTES_PER_TASK = 2**19
 _MAX_SPREAD_BYTES = 128 * 2**20
 
@@ -47,9 +48,25 @@ def text_udf(
     kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function from a kernel that maps texts, and any further columns, row by row."""
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(slice_by_slice(kernel, slice_bytes), returns)
 
 
+def map_texts(rows: DataFrame, kernel: Callable, columns: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(kernel, columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in batches of 4 MB instead of 64.
+
+    Several copies of a batch are alive at once, and kernels cut it much finer in any case.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with a new text. A null stays null, and `n_chars` follows a changed text."""
     is_changed = text != F.col("text")

@@ -14,8 +14,8 @@ from matchledger.llm.kernels.ragged import Ragged, offsets_of
 from matchledger.llm.kernels.text import strings_of, utf8_bytes
 
 # Large slices pay, because a word is looked up once per slice however often it occurs there.
-ENCODER_SLICE_BYTES = 3 * 2**20
-_MAX_WORD_BYTES = 12 * 2**20
+ENCODER_SLICE_BYTES = 2**21
+_MAX_WORD_BYTES = 6 * 2**20
 _WORDS_PER_CALL = 512
 
 
@@ -102,6 +102,8 @@ class ByteLevelEncoder(Encoder):
         self._word_ids = Ragged(
             np.append(known.values, ids), np.append(known.offsets, len(known.values) + ends)
         )
+        # Arrow's allocator would keep every outgrown copy of the words.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _encode_words(self, words: Ragged) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
-from matchledger.llm.corpus import broadcast_if_light, broadcast_kernel, text_udf
+from matchledger.llm.corpus import broadcast_if_light, broadcast_kernel, map_texts, text_udf
 from matchledger.llm.kernels.ngrams import WeightArrays, count_grams, gram_keys
 from matchledger.operators.frames import union_all
 from matchledger.sources.scratch import scratch_table
@@ -76,11 +76,9 @@ def fit_models(texts: DataFrame, order: int = ORDER) -> NgramModels:
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """Every n-gram's `frequency` and `count`. For a shorter one, that of its extensions."""
-    partial_counts = (
-        texts.select("model", "text")
-        .sortWithinPartitions("model")
-        .mapInArrow(partial(count_grams, order), "model long, gram string, frequency long")
-    )
+    by_model = texts.select("model", "text").sortWithinPartitions("model")
+    columns = "model long, gram string, frequency long"
+    partial_counts = map_texts(by_model, partial(count_grams, order), columns)
     longest = partial_counts.groupBy("model", "gram").agg(*named(frequency="sum(frequency)"))
     tables = [scratch_table(longest).withColumn("count", F.col("frequency"))]
     for _ in range(order - 1):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.llm.corpus import identified_texts
+from matchledger.llm.corpus import identified_texts, map_texts
 from matchledger.llm.kernels.first_fit import ID_BYTES, cut_documents, place_pieces
 from matchledger.llm.vocabularies import broadcast_vocabulary
 
@@ -42,9 +42,8 @@ def pack_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_groups, 16 * cores), n_groups // _GROUPS_PER_TASK)
     shared_vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary)
-    pieces = identified_texts(docs).mapInArrow(
-        partial(cut_documents, shared_vocabulary, capacity, end_id), _PIECES
-    )
+    cut = partial(cut_documents, shared_vocabulary, capacity, end_id)
+    pieces = map_texts(identified_texts(docs), cut, _PIECES)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "doc_tokens"), F.lit(n_groups))
     lot = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     placed = (

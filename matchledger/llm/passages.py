@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
-from matchledger.llm.corpus import broadcast_if_light, identified_texts, text_udf
+from matchledger.llm.corpus import broadcast_if_light, identified_texts, map_texts, text_udf
 from matchledger.llm.kernels.chaining import PassageRules
 from matchledger.llm.kernels.passage_batches import (
     WORD_BYTES,
@@ -50,7 +50,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     texts = _hashed_texts(docs).where("doc_id IS NOT NULL")
     # A text has at most one seed per word, which bounds these lists.
     seeds = scratch_table(
-        _with_first_places(texts.mapInArrow(partial(list_seeds, rules), _SEEDS).drop("text_hash"))
+        _with_first_places(map_texts(texts, partial(list_seeds, rules), _SEEDS).drop("text_hash"))
         .groupBy("doc_id")
         .agg(*named(shared="sort_array(collect_set(struct(x, source_id, y, seed)))"))
     )
@@ -167,7 +167,7 @@ def _doubtful_stretches(
         .agg(*named(requests="collect_list(struct(place, leads))"))
     )
     requested = texts.join(broadcast_if_light(by_document, "48 + 32 * size(requests)"), "doc_id")
-    return requested.mapInArrow(partial(list_stretches, rules), _SEEDS)
+    return map_texts(requested, partial(list_stretches, rules), _SEEDS)
 
 
 def _exact_passages(stretches: DataFrame, rules: PassageRules) -> DataFrame:

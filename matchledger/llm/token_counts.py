@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.corpus import whole_text
+from matchledger.llm.corpus import map_texts, whole_text
 from matchledger.llm.kernels.attribution import count_by_section
 from matchledger.llm.vocabularies import broadcast_vocabulary
 
@@ -48,7 +48,7 @@ def count_tokens_by_section(
         "doc_id", "array_join(parts, '') AS text", "transform(parts, p -> length(p)) AS lengths"
     )
     counter = partial(count_by_section, broadcast_vocabulary(docs.sparkSession, vocabulary), rule)
-    return documents.mapInArrow(counter, _COUNTS)
+    return map_texts(documents, counter, _COUNTS)
 
 
 def count_tokens_by_field(

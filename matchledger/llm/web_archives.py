@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchledger.functions.expressions import named, total
-from matchledger.llm.corpus import broadcast_if_light, whole_text
+from matchledger.llm.corpus import broadcast_if_light, map_texts, whole_text
 from matchledger.llm.kernels.packages import (
     lines_in,
     members_in,
@@ -77,7 +77,7 @@ def write_packages(
     prefix = f"{files.qualified(spark, folder)}/pages-{uuid.uuid4().hex}"
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     writer = partial(write_package, prefix, date, records_per_member)
-    return scratch_table(records.mapInArrow(writer, "package string, n_records long"))
+    return scratch_table(map_texts(records, writer, "package string, n_records long"))
 
 
 def _record_id(page_id: str) -> Column:
