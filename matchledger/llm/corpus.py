@@ -1,4 +1,4 @@
-"""What all corpus operators share: reading tables, calling kernels and sizing broadcasts."""
+"""What all corpus operators share: reading tables and calling kernels."""
 
 import pickle
 from collections.abc import Callable
@@ -9,12 +9,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.functions.expressions import total
 from matchledger.llm.kernels.text import SLICE_BYTES, slice_by_slice
 from matchledger.sources import files
-from matchledger.sources.scratch import scratch_table
 
-MAX_BROADCAST_BYTES = 32 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORED_BYTES_PER_TASK = 2**19
 _MAX_SPREAD_BYTES = 128 * 2**20
@@ -77,18 +74,6 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns(changes)
 
 
-def broadcast_if_light(
-    rows: DataFrame, row_bytes: str = "64", max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Store and weigh a frame, and mark it for broadcast only if it is light.
-
-    `row_bytes` is SQL for a row's size. A heavier frame is joined by a shuffle, and since it comes
-    from a table, adaptive execution can split any hot key of that join.
-    """
-    rows = scratch_table(rows)
-    return F.broadcast(rows) if rows.selectExpr(total(row_bytes)).first()[0] <= max_bytes else rows
-
-
 def broadcast_kernel(spark: SparkSession, kernel: object) -> Broadcast:
     """Broadcast an object together with its class's code, which executors may not have."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(kernel)))

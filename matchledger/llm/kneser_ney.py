@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
-from matchledger.llm.corpus import broadcast_if_light, broadcast_kernel, map_texts, text_udf
+from matchledger.llm.corpus import broadcast_kernel, map_texts, text_udf
 from matchledger.llm.kernels.ngrams import WeightArrays, count_grams, gram_keys
+from matchledger.llm.side_tables import broadcast_if_light
 from matchledger.operators.frames import union_all
 from matchledger.sources.scratch import scratch_table
 

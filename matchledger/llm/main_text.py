@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.llm.corpus import broadcast_if_light, text_udf, whole_text
+from matchledger.llm.corpus import text_udf, whole_text
 from matchledger.llm.kernels.page_layout import best_paths, main_texts
+from matchledger.llm.side_tables import broadcast_if_light
 from matchledger.operators.hot_keys import join_summary
 from matchledger.sources.scratch import scratch_table
 

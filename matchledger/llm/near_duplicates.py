@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.llm.corpus import broadcast_if_light, identified_texts, text_udf
+from matchledger.llm.corpus import identified_texts, text_udf
 from matchledger.llm.kernels.min_max_hash import Similarity
+from matchledger.llm.side_tables import broadcast_if_light
 from matchledger.operators.frames import union_all
 from matchledger.operators.graphs import connected_components
 from matchledger.operators.hot_keys import join_summary

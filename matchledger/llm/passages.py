@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named, over
-from matchledger.llm.corpus import broadcast_if_light, identified_texts, map_texts, text_udf
+from matchledger.llm.corpus import identified_texts, map_texts, text_udf
 from matchledger.llm.kernels.chaining import PassageRules
 from matchledger.llm.kernels.passage_batches import (
     WORD_BYTES,
@@ -27,6 +27,7 @@ from matchledger.llm.kernels.passage_batches import (
     pack_words,
     request_stretches,
 )
+from matchledger.llm.side_tables import broadcast_if_light
 from matchledger.sources.scratch import scratch_table
 
 _SEEDS = "doc_id long, text_hash long, seed long, x int, is_first boolean"

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.expressions import named
-from matchledger.llm.corpus import broadcast_if_light, text_udf, whole_text
+from matchledger.llm.corpus import text_udf, whole_text
 from matchledger.llm.kernels.text_measures import measure
 from matchledger.llm.kneser_ney import ORDER, fit_models, log_probabilities
+from matchledger.llm.side_tables import broadcast_if_light
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

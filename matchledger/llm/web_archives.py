@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchledger.functions.expressions import named, total
-from matchledger.llm.corpus import broadcast_if_light, map_texts, whole_text
+from matchledger.llm.corpus import map_texts, whole_text
 from matchledger.llm.kernels.packages import (
     lines_in,
     members_in,
@@ -27,6 +27,7 @@ from matchledger.llm.kernels.packages import (
     write_package,
 )
 from matchledger.llm.kernels.zip_directory import STORED
+from matchledger.llm.side_tables import broadcast_if_light
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_table
 from matchledger.sources.tables import literal_rows

@@ -2,6 +2,7 @@
 
 import os
 import random
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from matchledger.llm.side_tables import BROADCAST_BYTES_SETTING
 from matchledger.llm.vocabularies import DEFAULT_VOCABULARY
 from matchledger.sources.tables import literal_rows
 
@@ -22,9 +24,9 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "!!! 123", "x", "naïve 😀 日本語  \x00 end\r\n", "\n\n\n"]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "a bin bucket component component_id count cuts digest group half host id ids kept lang_pred"
-    " language length lot matches model n offset parts paths row s score seed source_id spans start"
-    " text_hash weight words x"
+    "a bin bits bucket component component_id count cuts digest group half host id ids kept"
+    " lang_pred language length lot matches model n offset parts paths row s score seed slot"
+    " source_id spans start text_hash turnout weight words x"
 ).split()
 
 
@@ -54,6 +56,19 @@ def documents(spark: SparkSession, rows, columns: str = "doc_id long, text strin
     return literal_rows(spark, rows, columns).repartition(2).withColumns(clashing)
 
 
+@contextmanager
+def broadcast_limit(spark: SparkSession, n_bytes: int):
+    """A context in which small tables are joined the way large ones are."""
+    settings = {BROADCAST_BYTES_SETTING: n_bytes, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in rows.select(*(columns or rows.columns)).collect())
 
