@@ -27,7 +27,7 @@ from matchledger.llm.kernels.passage_batches import (
     pack_words,
     request_stretches,
 )
-from matchledger.llm.side_tables import broadcast_if_light
+from matchledger.llm.side_tables import join_side_table
 from matchledger.sources.scratch import scratch_table
 
 _SEEDS = "doc_id long, text_hash long, seed long, x int, is_first boolean"
@@ -80,8 +80,8 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
         .groupBy("doc_id", "text_hash")
         .agg(*named(cuts="collect_set(struct(start_word, end_word))"))
     )
-    marked = _hashed_texts(docs).join(
-        broadcast_if_light(cuts, row_bytes="80 + 32 * size(cuts)"), ["doc_id", "text_hash"], "left"
+    marked = join_side_table(
+        _hashed_texts(docs), cuts, ["doc_id", "text_hash"], "left", "80 + 32 * size(cuts)"
     )
     has_repeats = F.col("cuts").isNotNull()
     cut = text_udf(cut_words, _CUT)(F.when(has_repeats, F.col("text")).otherwise(""), "cuts")
@@ -120,9 +120,9 @@ def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFram
     """The passages along the chains. A source's words are cut down before they move again."""
 
     def words_of(role: str) -> DataFrame:
+        wanted = chains.select(role).distinct()
         return (
-            texts.withColumnRenamed("doc_id", role)
-            .join(broadcast_if_light(chains.select(role).distinct()), role)
+            join_side_table(texts.withColumnRenamed("doc_id", role), wanted, [role])
             .select(role, "text_hash", text_udf(pack_words, "binary")("text").alias("words"))
             .dropDuplicates([role, "text_hash"])
         )
@@ -160,14 +160,13 @@ def _doubtful_stretches(
     )
     # Requests within 32 words of a text are merged, which keeps those of repetitive texts short.
     by_document = (
-        seeds.select("doc_id", F.inline("shared"))
-        .join(broadcast_if_light(by_seed), "seed")
+        join_side_table(seeds.select("doc_id", F.inline("shared")), by_seed, ["seed"])
         .groupBy("doc_id", *named(place="x | 31"))
         .agg(*named(leads="bit_or(shiftleft(leads, (x | 31) - x))"))
         .groupBy("doc_id")
         .agg(*named(requests="collect_list(struct(place, leads))"))
     )
-    requested = texts.join(broadcast_if_light(by_document, "48 + 32 * size(requests)"), "doc_id")
+    requested = join_side_table(texts, by_document, ["doc_id"], "inner", "48 + 32 * size(requests)")
     return map_texts(requested, partial(list_stretches, rules), _SEEDS)
 
 

@@ -10,7 +10,16 @@ from matchledger.llm.kernels.hashing import hash_windows
 from matchledger.llm.kernels.ragged import Ragged, offsets_of
 from matchledger.llm.passages import cut_repeated_passages, find_passages
 from matchledger.llm.queries import repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, sample_rows, tuples, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    broadcast_limit,
+    documents,
+    edited,
+    prose,
+    sample_rows,
+    tuples,
+    words,
+)
 
 RULES = PassageRules()
 
@@ -96,6 +105,17 @@ def test_cutting_leaves_the_first_copy_and_copes_with_odd_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_the_same_words_are_cut_when_the_cuts_are_too_many_to_broadcast(spark):
+    passages = [prose(n % 20, 60) for n in range(40)] + [prose(99, 60)] * 40
+    texts = [f"intro{n} {passage}" for n, passage in enumerate(passages)]
+    with broadcast_limit(spark, 1000):
+        cut = cut_repeated_passages(documents(spark, [*enumerate(texts), (None, texts[0])]))
+        found = tuples(cut, "doc_id", "text")
+    firsts = enumerate(map(passages.index, passages))
+    expected = [(n, texts[n] if n == first else f"intro{n} ") for n, first in firsts]
+    assert found == [(None, texts[0]), *expected]
+
+
 def test_every_exact_repeat_in_the_sample_documents_is_cut(spark, sample_folder):
     found = {row.doc_id: row for row in repeated_passages(spark, sample_folder).collect()}
     seen: dict[tuple, int] = {}
