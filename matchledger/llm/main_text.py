@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchledger.functions.expressions import named
 from matchledger.llm.corpus import text_udf, whole_text
 from matchledger.llm.kernels.page_layout import best_paths, main_texts
-from matchledger.llm.side_tables import broadcast_if_light
+from matchledger.llm.side_tables import join_side_table
 from matchledger.operators.hot_keys import join_summary
 from matchledger.sources.scratch import scratch_table
 
@@ -22,7 +22,7 @@ def _host() -> Column:
 
 
 def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_percent: int = 10) -> DataFrame:
-    """Each `host` with its winning `paths`, the strongest first and in sorted order in a tie.
+    """Each `host`, its winning `paths` (the strongest first, sorted in a tie) and its `turnout`.
 
     A path wins with at least `min_votes` and `min_percent` of its host's votes, so a host can have
     several templates but never more than 100 / `min_percent`. Every row with a host and some prose
@@ -38,7 +38,12 @@ def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_percent: int = 10) -
         join_summary(votes.where(F.col("votes") >= min_votes), turnout, ["host"])
         .where(f"100 * votes >= {min_percent} * turnout")
         .groupBy("host")
-        .agg(*named(paths="sort_array(collect_list(struct(-votes AS rank, path))).path"))
+        .agg(
+            *named(
+                paths="sort_array(collect_list(struct(-votes AS rank, path))).path",
+                turnout="max(turnout)",
+            )
+        )
     )
 
 
@@ -53,11 +58,15 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     without host, or with no text at its host's paths, is extracted at its own best container, the
     first one in a tie. Repeated rows and rows without id are extracted like any other.
     """
-    winners = broadcast_if_light(
-        (vote_on_paths(pages) if host_paths is None else host_paths).select("host", "paths"),
+    winners = vote_on_paths(pages) if host_paths is None else host_paths
+    hosted = join_side_table(
+        pages.select("page_id", "url", "html", _host().alias("host")),
+        winners.select("host", "paths", "turnout"),
+        ["host"],
+        "left",
         row_bytes="128 + octet_length(concat_ws(' ', host, paths))",
+        uses="turnout",
     )
-    hosted = pages.select("page_id", "url", "html", _host().alias("host"))
     text = text_udf(main_texts, "string")(whole_text("html"), "paths")
-    extracted = hosted.join(winners, "host", "left").select("page_id", "url", text.alias("text"))
+    extracted = hosted.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

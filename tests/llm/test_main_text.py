@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from matchledger.llm.kernels.page_layout import PageLayout
 from matchledger.llm.main_text import extract_main_text, vote_on_paths
 from matchledger.llm.queries import main_text
-from tests.llm.support import documents, prose, sample_rows, tuples
+from tests.llm.support import broadcast_limit, documents, prose, sample_rows, tuples
 
 COLUMNS = "page_id long, url string, html string"
 NOISE = prose(1, 120)
@@ -91,12 +91,24 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(spark):
     rows += [(7, "http://one.test?x", opaque_page(7, 10, 80))]
     rows += [(8, "http://two.test", opaque_page(8, 10, 80))]
     pages = documents(spark, rows, COLUMNS)
-    assert tuples(vote_on_paths(pages)) == [("one.test", ["body div.k*.q", "body div#v"])]
+    assert tuples(vote_on_paths(pages)) == [("one.test", ["body div.k*.q", "body div#v"], 8)]
     texts = dict(tuples(extract_main_text(pages), "page_id", "text"))
     assert [texts[n] for n in (0, 5, 7)] == [prose(0, 80), prose(5, 20), prose(7, 10)]
     assert texts[8] == prose(58, 80)
 
 
+def test_votes_count_alike_when_the_hosts_are_too_many_to_broadcast(spark):
+    hosts = ["large"] * 120 + [f"small{n // 4}" for n in range(160)]
+    rows = [
+        (n, f"http://{host}.test", opaque_page(n, *((80, 10) if n % 4 else (10, 80))))
+        for n, host in enumerate(hosts)
+        if host != "large" or n % 4 or n == 0
+    ]
+    with broadcast_limit(spark, 1000):
+        found = tuples(extract_main_text(documents(spark, rows, COLUMNS)), "page_id", "text")
+    assert found == [(n, prose(n, 80 if n % 4 else 10)) for n, _, _ in rows]
+
+
 def test_odd_pages(spark):
     long, deep = "<p>word" * 100_000, "<div>" * 20_000 + "deep 😀"
     rows = [(1, None, None), (2, "", ""), (3, "no url", f"<nav>{MENU}</nav><footer>Imprint")]
