@@ -27,7 +27,7 @@ from matchledger.llm.kernels.packages import (
     write_package,
 )
 from matchledger.llm.kernels.zip_directory import STORED
-from matchledger.llm.side_tables import broadcast_if_light
+from matchledger.llm.side_tables import join_side_table
 from matchledger.sources import files
 from matchledger.sources.scratch import scratch_table
 from matchledger.sources.tables import literal_rows
@@ -68,7 +68,7 @@ def write_packages(
         .where("n_pages > 1")
     )
     is_revisit = F.expr("original_id IS NOT NULL AND original_id IS DISTINCT FROM page_id")
-    records = hashed.join(broadcast_if_light(originals, row_bytes="160"), "digest", "left").select(
+    records = join_side_table(hashed, originals, ["digest"], "left", "160", uses="n_pages").select(
         _record_id("page_id").alias("record_id"),
         F.when(is_revisit, _record_id("original_id")).alias("refers_to"),
         "url",

@@ -15,7 +15,7 @@ from matchledger.llm.kernels.zip_directory import read_directory
 from matchledger.llm.plain_sql import ARCHIVED_PAGES
 from matchledger.llm.queries import archive_round_trip
 from matchledger.llm.web_archives import page_id_of, read_records, write_packages
-from tests.llm.support import documents, in_order, tuples
+from tests.llm.support import broadcast_limit, documents, in_order, tuples
 
 COLUMNS = "page_id long, url string, html string"
 
@@ -81,6 +81,18 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     assert tuples(revisits.select(page_id_of("record_id").alias("page"))) == [(4,)]
 
 
+def test_revisits_are_found_when_their_digests_are_too_many_to_broadcast(spark, tmp_path):
+    bodies = [f"page {n % 50}" for n in range(80)] + ["not found"] * 60
+    pages = documents(spark, [(n, "u", body) for n, body in enumerate(bodies)], COLUMNS)
+    with broadcast_limit(spark, 1000):
+        write_packages(pages, str(tmp_path))
+    records = read_records(spark, str(tmp_path)).select(
+        page_id_of("record_id").alias("page"), page_id_of("refers_to").alias("original")
+    )
+    firsts = enumerate(map(bodies.index, bodies))
+    assert tuples(records) == [(n, None if n == first else first) for n, first in firsts]
+
+
 def test_only_the_picked_ranges_of_an_indexed_member_are_read(spark, tmp_path):
     rubbish, wanted = b"not gzip at all", gzip.compress(record("wanted"))
     index = "!meta 0 {}\n"
