@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchledger.functions.expressions import named
 from matchledger.llm.corpus import identified_texts, text_udf
 from matchledger.llm.kernels.min_max_hash import Similarity
-from matchledger.llm.side_tables import broadcast_if_light
+from matchledger.llm.side_tables import join_side_table
 from matchledger.operators.frames import union_all
 from matchledger.operators.graphs import connected_components
 from matchledger.operators.hot_keys import join_summary
@@ -67,14 +67,15 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps. Of rows with the same id and text, one stays."""
     verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
-    by_id = verdicts.groupBy(F.col("doc_id").alias("id"), "kept").count()
-    exceptions = broadcast_if_light(by_id.where("NOT kept OR count > 1"))
-    is_listed = docs["doc_id"] == exceptions["id"]
-    unique = docs.join(exceptions, is_listed, "anti")
-    repeated = exceptions.where("kept")
-    if repeated.isEmpty():
+    exceptions = scratch_table(
+        verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    )
+    unique = join_side_table(docs, exceptions.select("doc_id"), ["doc_id"], "anti")
+    repeated_ids = exceptions.where("kept").select("doc_id")
+    if repeated_ids.isEmpty():
         return unique
-    return unique.union(docs.join(repeated, is_listed, "semi").dropDuplicates(["doc_id", "text"]))
+    repeated = join_side_table(docs, repeated_ids, ["doc_id"], "semi")
+    return unique.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _links_in_buckets(
@@ -84,9 +85,9 @@ def _links_in_buckets(
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(*named(first_id="min(doc_id)", size="count(*)"))
     members = scratch_table(entries.join(scratch_table(buckets.where("size > 1")), "bucket"))
-    wanted = broadcast_if_light(members.select("doc_id").distinct())
+    wanted = join_side_table(texts, members.select("doc_id").distinct(), ["doc_id"])
     sizing = named(lot="xxhash64(text)", weight=f"greatest(octet_length(text), {_MIN_TEXT_BYTES})")
-    candidates = scratch_table(texts.join(wanted, "doc_id").select("*", *sizing))
+    candidates = scratch_table(wanted.select("*", *sizing))
 
     stars = members.select(
         "doc_id", *named(host="first_id", component="doc_id", is_probe="doc_id = first_id")

@@ -8,7 +8,17 @@ from matchledger.llm.kernels.min_max_hash import Similarity
 from matchledger.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, find_near_duplicates
 from matchledger.llm.plain_sql import NEAR_DUPLICATE_GROUPS
 from matchledger.llm.queries import near_duplicates
-from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, strings, tuples, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    broadcast_limit,
+    documents,
+    edited,
+    in_order,
+    prose,
+    strings,
+    tuples,
+    words,
+)
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -79,6 +89,16 @@ def test_dropping_keeps_the_columns_and_one_of_repeated_rows(spark):
     assert tuples(kept, "doc_id") == [(None,), (-7,), (4,), (5,), (6,)]
 
 
+def test_the_same_rows_stay_when_the_duplicates_are_too_many_to_broadcast(spark):
+    texts = crowd() + ODD_TEXTS + [prose(n % 30, 20) for n in range(60)] + [prose(99, 20)] * 100
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
+    with broadcast_limit(spark, 1000):
+        kept = drop_near_duplicates(docs)
+        found = tuples(kept, "doc_id")
+    assert kept.columns == docs.columns
+    assert found == [(None,), *((at,) for at, *_, stays in by_brute_force(texts, 5) if stays)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
