@@ -7,6 +7,8 @@ from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -54,16 +56,18 @@ class MaxFenwickTree:
 class PassageRules:
     """What counts as a repeated passage, and how it is looked for.
 
-    A passage has at least `min_words` words, and edits for at most `error_percent` of them. A seed
-    is the run of `seed_words` words with the smallest hash among `window` neighbouring runs, so
-    texts that share `seed_words + window - 1` words in a row always share a seed. A chain skips at
-    most `max_gap` words between two seeds, and is aligned across gaps of up to `max_gap_edits`.
+    A passage has at least `min_words` words, and edits for at most `error_percent` of them. Its
+    first and last word equal those of its source. A seed is the run of `seed_words` words with the
+    smallest hash among `window` neighbouring runs, so texts that share `seed_words + window - 1`
+    words in a row always share a seed. Ten edits in 50 words may leave no more than four in a row,
+    so by default every run of four is a seed. A chain skips at most `max_gap` words between two
+    seeds, and is aligned across gaps of up to `max_gap_edits`.
     """
 
     min_words: int = 50
     error_percent: int = 20
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
     max_gap: int = 64
     max_gap_edits: int = 16
 
@@ -72,6 +76,27 @@ class PassageRules:
             raise ValueError("a passage of min_words might hold no seed; narrow the window")
         if not 0 < self.window <= 32:
             raise ValueError("window must lie in 1..32")
+        if not 0 <= self.error_percent < 100:
+            raise ValueError("error_percent must lie in 0..99")
+
+    @cached_property
+    def core_sizes(self) -> range:
+        """The sizes of cores, the passages that hold no shorter one. Every passage holds a core.
+
+        A passage can be split at any intact word that is `min_words` from both ends, and one half
+        is within the error rate. All words that far inside a core must therefore be edits.
+        """
+        longest = 200 * (self.min_words - 1) // (100 - self.error_percent)
+        return range(self.min_words, max(longest, self.min_words) + 1)
+
+    @cached_property
+    def core_edits(self) -> int:
+        return self.core_sizes[-1] * self.error_percent // 100
+
+    @cached_property
+    def margin(self) -> int:
+        """How many words a core can reach beyond one of its seeds, in either text."""
+        return self.core_sizes[-1] + self.core_edits - self.seed_words
 
     def seeds(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
         """The seeds of each text, and their places in it."""
@@ -87,22 +112,10 @@ class PassageRules:
     def chains_by_source(
         self, matches: Iterable[tuple[int, int, int]]
     ) -> Iterator[tuple[int, list[Anchor]]]:
-        """Chain a document's matches (x, source, y), which must be sorted, for each source.
-
-        Matches are passed over if, with their neighbours from any source, they cover less than the
-        seeds of an exact passage must. Most of those are short phrases that are common everywhere.
-        """
-        clusters = []
-        for match in matches:
-            if not clusters or match[0] - clusters[-1][-1][0] > self.max_gap:
-                clusters.append([])
-            clusters[-1].append(match)
-        least_reach = self.min_words - self.seed_words - 2 * (self.window - 1)
+        """Chain a document's matches (x, source, y), which must be sorted, for each source."""
         anchors = defaultdict(list)
-        for cluster in clusters:
-            if cluster[-1][0] - cluster[0][0] >= least_reach:
-                for x, source, y in cluster:
-                    anchors[source].append((x, y))
+        for x, source, y in matches:
+            anchors[source].append((x, y))
         return ((source, chain) for source, own in anchors.items() for chain in self.chains(own))
 
     def best_chains_to(self, anchors: Sequence[Anchor]) -> tuple[list[int], list[int]]:
@@ -160,10 +173,17 @@ class PassageRules:
         return leads
 
     def align(self, words: list, source: list, chain: Iterable[Anchor]) -> Iterator[Passage]:
-        """The passages along a chain: exact runs, joined across cheap gaps and then extended."""
+        """The passages along a chain: exact runs, joined across cheap gaps and then extended.
+
+        Joining is greedy, so a seed that this leaves outside all passages is tried on its own.
+        """
         parts: list[Passage] = []
+        seeds = []
         for x, y in chain:
-            if parts and x + self.seed_words <= parts[-1].x_end:
+            is_inside = parts and x + self.seed_words <= parts[-1].x_end
+            if not is_inside or y - x != parts[-1].y_end - parts[-1].x_end:
+                seeds.append((x, y))
+            if is_inside:
                 continue
             after = _n_equal(words, source, x, y, 1)
             if after >= self.seed_words:
@@ -173,12 +193,23 @@ class PassageRules:
                     parts[-1] = joined
                 else:
                     parts.append(run)
-        for x, x_end, y, y_end, edits in parts:
-            back = self._extend(words, source, x - 1, y - 1, -1)
-            forth = self._extend(words, source, x_end, y_end, 1)
-            x, x_end, y, y_end = x - back[0], x_end + forth[0], y - back[1], y_end + forth[1]
-            if x_end - x >= self.min_words:
-                yield Passage(x, x_end, y, y_end, edits + back[2] + forth[2])
+        is_covered = np.zeros(len(words), bool)
+        for part in parts:
+            if part.x_end - part.x >= self.min_words:
+                yield (passage := self._extend(words, source, part))
+                is_covered[passage.x : passage.x_end] = True
+        for x, y in seeds:
+            is_open = not is_covered[x : x + self.seed_words].all()
+            if is_open and (passage := self.passage_through(words, source, x, y)):
+                yield passage
+                is_covered[passage.x : passage.x_end] = True
+
+    def passage_through(self, words: list, source: list, x: int, y: int) -> Passage | None:
+        """A passage that pairs the seeds at `x` and `y`. There is one if any core pairs them."""
+        x_end, y_end = x + self.seed_words, y + self.seed_words
+        if x_end > len(words) or words[x:x_end] != source[y:y_end]:
+            return None
+        return self._extend(words, source, Passage(x, x_end, y, y_end, 0))
 
     def _bridge(self, words: list, source: list, left: Passage, run: Passage) -> Passage | None:
         overlap = max(left.x_end - run.x, left.y_end - run.y, 0)
@@ -191,27 +222,45 @@ class PassageRules:
             return None
         return Passage(left.x, run.x_end, left.y, run.y_end, edits)
 
-    def _extend(self, words: list, source: list, x: int, y: int, step: int) -> tuple[int, int, int]:
-        """How many more words of both texts align from (x, y) on, and with how many edits.
-
-        For each number of edits, this follows every diagonal as far as it matches. It stops after
-        three edits without gain, a gain being more aligned words than the error rate asks for.
+    def _extend(self, words: list, source: list, part: Passage) -> Passage | None:
+        """Of the passages around a part, the one whose intact words most outnumber its edits."""
+        backs = self._ends(words, source, part.x - 1, part.y - 1, -1)
+        forths = self._ends(words, source, part.x_end, part.y_end, 1)
+        passages = []
+        for back, forth in product(backs, forths):
+            x, x_end = part.x - back[0], part.x_end + forth[0]
+            edits = part.edits + back[2] + forth[2]
+            if x_end - x >= self.min_words and 100 * edits <= self.error_percent * (x_end - x):
+                passages.append(Passage(x, x_end, part.y - back[1], part.y_end + forth[1], edits))
+        return min(passages, key=lambda p: (2 * p.edits - (p.x_end - p.x), p.edits), default=None)
+
+    def _ends(self, words: list, source: list, x: int, y: int, step: int) -> list[tuple[int, ...]]:
+        """Where an alignment from (x, y) on can end on equal words: words of both texts, and edits.
+
+        For each number of edits that a core can have, this follows every diagonal as far as it
+        matches. An end is listed if no other gets as far with as few edits.
         """
-        best, best_gain, edits = (0, 0, 0), 0, 0
         n_words, n_source = (len(words) - x, len(source) - y) if step > 0 else (x + 1, y + 1)
-        reach = {0: 0}
-        while reach and edits < best[2] + 3:
-            edits, earlier, reach = edits + 1, reach, {}
-            for shift, done in earlier.items():
-                for diagonal, start in (shift, done + 1), (shift - 1, done + 1), (shift + 1, done):
-                    if reach.get(diagonal, -1) < start <= min(n_words, n_source - diagonal):
-                        reach[diagonal] = start
-            for diagonal, start in reach.items():
-                onward = x + step * start, y + step * (start + diagonal)
-                reach[diagonal] = done = start + _n_equal(words, source, *onward, step)
-                if (gain := self.error_percent * done - 100 * edits) > best_gain:
-                    best, best_gain = (done, done + diagonal, edits), gain
-        return best
+        exact = _n_equal(words, source, x, y, step)
+        ends, reach = [(exact, exact, 0)], {0: exact}
+        for edits in range(1, self.core_edits + 1):
+            if ends[-1][0] == n_words:
+                break
+            earlier, reach, best = reach.get, {}, ends[-1]
+            for shift in range(-min(edits, n_words), min(edits, n_source) + 1):
+                old, to = earlier(shift, -1), y + step * shift
+                limit = min(n_words, n_source - shift)
+                done = min(max(old + 1, earlier(shift + 1, -1) + 1, earlier(shift - 1, -1)), limit)
+                while done < limit and words[x + step * done] == source[to + step * done]:
+                    done += 1
+                reach[shift] = done
+                for last in range(done - 1, max(old, best[0], -shift) - 1, -1):
+                    if words[x + step * last] == source[to + step * last]:
+                        best = last + 1, last + 1 + shift, edits
+                        break
+            if best != ends[-1]:
+                ends.append(best)
+        return ends
 
 
 def _n_equal(words: list, source: list, x: int, y: int, step: int) -> int:

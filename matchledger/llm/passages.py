@@ -112,7 +112,7 @@ def _with_first_places(seeds: DataFrame) -> DataFrame:
 def _chain(seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Each chain's `doc_id`, `source_id` and `anchors`, and where the words to align begin."""
     chains = text_udf(partial(chain_matches, rules), _CHAINS)(F.expr(_MATCHES))
-    margins = {f"{axis}_from": f"greatest(anchors[0].{axis} - {rules.max_gap}, 0)" for axis in "xy"}
+    margins = {f"{axis}_from": f"greatest(anchors[0].{axis} - {rules.margin}, 0)" for axis in "xy"}
     return scratch_table(seeds.select("doc_id", F.inline(chains)).select("*", *named(**margins)))
 
 
@@ -129,7 +129,7 @@ def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFram
 
     def words_along(axis: str) -> Column:
         start = F.col(f"{axis}_from")
-        end = F.element_at("anchors", -1)[axis] + rules.seed_words + rules.max_gap
+        end = F.element_at("anchors", -1)[axis] + rules.seed_words + rules.margin
         return F.substring("words", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
 
     anchors = F.expr("transform(anchors, a -> struct(a.x - x_from AS x, a.y - y_from AS y))")

@@ -14,6 +14,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     broadcast_limit,
     documents,
+    edit_table_row,
     edited,
     prose,
     sample_rows,
@@ -71,6 +72,37 @@ def test_edited_and_moved_passages_are_aligned_with_their_source(spark):
     assert covered[0] == covered[13] == set()
 
 
+def holds_a_passage(own: list[str], source: list[str]) -> bool:
+    """By the textbook table, from every pair of equal words to every later one."""
+    pairs = [(x, y) for x, a in enumerate(own) for y, b in enumerate(source) if a == b]
+    return any(
+        5 * edit_table_row(own[x : last + 1], source[y : to + 1], True)[-1] <= last + 1 - x
+        for x, y in pairs
+        for last, to in reversed(pairs)
+        if last + 1 - x >= 50 and to >= y
+    )
+
+
+def test_short_edited_passages_are_found_just_as_by_brute_force(spark):
+    # The copies are made up for the test, and corrupted on purpose.
+    cases = [(size, percent) for size in range(50, 101, 5) for percent in (5, 10, 15, 20)] * 2
+    sources = [words(n, size) for n, (size, _) in enumerate(cases)]
+    copies = [edited(sources[n], size * share // 100, n) for n, (size, share) in enumerate(cases)]
+    for size, places in (50, range(2, 50, 5)), (50, range(4, 46, 4)), (122, range(49, 73)):
+        sources.append(words(len(sources), size))
+        copies.append([f"new{at}" if at in places else word for at, word in enumerate(sources[-1])])
+    texts = sources + copies
+    passages = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    verdicts = list(map(holds_a_passage, copies, sources))
+    assert verdicts[-3:] == [True, False, True] and sum(verdicts) > 75
+    expected = {number for number, holds in enumerate(verdicts, len(sources)) if holds}
+    assert {row.doc_id for row in passages} == expected
+    for row in passages:
+        own = texts[row.doc_id][row.start_word : row.end_word]
+        other = texts[row.source_id][row.source_start_word : row.source_end_word]
+        assert len(own) >= 50 and edit_distance(own, other) <= row.edits <= len(own) / 5
+
+
 def test_a_passage_is_found_though_earlier_texts_hold_all_its_parts(spark):
     passage = words(1, 60)
     texts = [passage[:45], passage[15:], words(2, 30) + passage, passage + words(3, 30)]
