@@ -4,7 +4,7 @@ Throughout, `x` is a word's place in a document and `y` one in the source that i
 """
 
 from bisect import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -98,25 +98,50 @@ class PassageRules:
         """How many words a core can reach beyond one of its seeds, in either text."""
         return self.core_sizes[-1] + self.core_edits - self.seed_words
 
+    def least_intact(self, width: int, size: int) -> int:
+        """How many runs of `width` words a passage of this size shares with its source at least."""
+        return size - width + 1 - width * (size * self.error_percent // 100)
+
+    @cached_property
+    def least_pairs(self) -> int:
+        return min(self.least_intact(2, size) for size in self.core_sizes)
+
+    @cached_property
+    def quorum(self) -> tuple[int, int]:
+        """Every core has this many intact seeds, the last within so many words of the first."""
+        width = self.seed_words + self.window - 1
+        counts = {size: self.least_intact(width, size) // self.window for size in self.core_sizes}
+        if (least := min(counts.values())) <= 1:
+            return 1, 0
+        return least, max(
+            (size - self.seed_words) // ((n - 1) // (least - 1)) for size, n in counts.items()
+        )
+
     def seeds(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
         """The seeds of each text, and their places in it."""
         runs = hash_windows(words, self.seed_words)
         places = ranges(0, runs.sizes)
         is_inside = places + self.window <= np.repeat(runs.sizes, runs.sizes)
-        smallest = _sliding(np.minimum, np.pad(runs.values, (0, self.window - 1)), self.window)
+        smallest = sliding(np.minimum, np.pad(runs.values, (0, self.window - 1)), self.window)
         # A run is the smallest in some window if it equals the largest of its windows' minima.
         minima = np.pad(smallest * is_inside, (self.window - 1, 0))
-        is_seed = runs.values == _sliding(np.maximum, minima, self.window)
+        is_seed = runs.values == sliding(np.maximum, minima, self.window)
         return runs.where(is_seed), places[is_seed]
 
     def chains_by_source(
         self, matches: Iterable[tuple[int, int, int]]
     ) -> Iterator[tuple[int, list[Anchor]]]:
-        """Chain a document's matches (x, source, y), which must be sorted, for each source."""
-        anchors = defaultdict(list)
+        """Chain a document's matches (x, source, y), which must be sorted, for each source.
+
+        Chains below the quorum are mostly chance. Their seeds are left to `open_seeds`, and so to
+        the search among all their holders, of which this source is one.
+        """
+        anchors, least = defaultdict(list), self.quorum[0]
         for x, source, y in matches:
             anchors[source].append((x, y))
-        return ((source, chain) for source, own in anchors.items() for chain in self.chains(own))
+        for source, own in anchors.items():
+            if len(own) >= least:
+                yield from ((source, chain) for chain in self.chains(own) if len(chain) >= least)
 
     def best_chains_to(self, anchors: Sequence[Anchor]) -> tuple[list[int], list[int]]:
         """For each of the sorted anchors, the best chain that ends there: score and last link.
@@ -151,6 +176,31 @@ class PassageRules:
     def _is_near(self, earlier: Anchor, later: Anchor) -> bool:
         return max(later[0] - earlier[0], later[1] - earlier[1]) <= self.max_gap
 
+    def open_seeds(
+        self, matched: Sequence[tuple[int, int, int]], passages: Iterable[tuple[int, int]]
+    ) -> Iterator[tuple[int, int]]:
+        """The (x, seed) outside the passages whose holders must all be searched.
+
+        `matched` has the sorted (x, seed, number of holders) of the seeds that earlier documents
+        hold too. A source holds every seed of a quorum, so it is enough to ask for the rarest one
+        that is still outside the passages.
+        """
+        least, reach = self.quorum
+        if len(matched) < least:
+            return
+        places, seeds, counts = np.array(matched, np.int64).T
+        is_open = np.ones(len(places), bool)
+        for start, end in merged(passages):
+            is_open[slice(*np.searchsorted(places, [start, end - self.seed_words + 1]))] = False
+        ranks = np.lexsort((counts, ~is_open)).argsort()
+        lows, highs = np.searchsorted(places, [places - reach, places + reach + 1])
+        for at in np.flatnonzero(is_open & (highs - lows >= least)):
+            near = slice(lows[at], highs[at])
+            commoner = places[near][ranks[near] >= ranks[at]].tolist()
+            spans = zip(commoner, commoner[least - 1 :])
+            if any(last - first <= reach and first <= places[at] <= last for first, last in spans):
+                yield int(places[at]), int(seeds[at])
+
     def doubtful_stretches(
         self, matched: Sequence[tuple[int, int]], passages: Iterable[tuple[int, int]]
     ) -> dict[int, int]:
@@ -172,11 +222,17 @@ class PassageRules:
                 leads[seed] |= 1 << (x - start)
         return leads
 
+    def share_enough_words(self, words: list, source: list) -> bool:
+        """Whether two texts have as many words in common as a passage leaves intact."""
+        return (Counter(words) & Counter(source)).total() >= self.least_intact(1, self.min_words)
+
     def align(self, words: list, source: list, chain: Iterable[Anchor]) -> Iterator[Passage]:
         """The passages along a chain: exact runs, joined across cheap gaps and then extended.
 
         Joining is greedy, so a seed that this leaves outside all passages is tried on its own.
         """
+        if not self.share_enough_words(words, source):
+            return
         parts: list[Passage] = []
         seeds = []
         for x, y in chain:
@@ -272,7 +328,7 @@ def _n_equal(words: list, source: list, x: int, y: int, step: int) -> int:
     return max(limit, 0)
 
 
-def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every window, by doubling the windows' width."""
     covered = 1
     while covered < width:

@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from matchledger.llm.kernels.chaining import Passage, PassageRules
 from matchledger.llm.kernels.hashing import factorize_rows, hash_windows
+from matchledger.llm.kernels.holders import Holders, Surroundings
 from matchledger.llm.kernels.intervals import merged
 from matchledger.llm.kernels.ragged import Ragged, offsets_of, ranges, struct_of
 from matchledger.llm.kernels.text import bare_words, folded, sliced
@@ -18,6 +19,9 @@ _ANCHORS = pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32())]))
 _CHAINS = pa.list_(pa.struct([("source_id", pa.int64()), ("anchors", _ANCHORS)]))
 _PASSAGES = pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields]))
 _REQUESTS = pa.list_(pa.struct([("seed", pa.int64()), ("leads", pa.int64())]))
+_PLACES = pa.list_(pa.struct([("x", pa.int32()), ("seed", pa.int64())]))
+_FIND_FIELDS = "doc_id", "text_hash", "place", "source_id", *Passage._fields
+_FINDS = pa.list_(pa.struct([(name, pa.int64()) for name in _FIND_FIELDS]))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -68,12 +72,36 @@ def chain_matches(rules: PassageRules, matches: pa.Array) -> pa.Array:
 
 def request_stretches(rules: PassageRules, matches: pa.Array, passages: pa.Array) -> pa.Array:
     requests = [
-        list(rules.doubtful_stretches([(x, seed) for x, _, _, seed in row], covered).items())
+        list(rules.doubtful_stretches([(x, seed) for x, _, _, seed, _ in row], covered).items())
         for row, covered in zip(_tuples(matches), _tuples(passages), strict=True)
     ]
     return pa.array(requests, _REQUESTS)
 
 
+def list_open_seeds(rules: PassageRules, matches: pa.Array, passages: pa.Array) -> pa.Array:
+    places = [
+        list(rules.open_seeds([(x, seed, count) for x, _, _, seed, count in row], covered))
+        for row, covered in zip(_tuples(matches), _tuples(passages), strict=True)
+    ]
+    return pa.array(places, _PLACES)
+
+
+def search_tiles(rules: PassageRules, tiles: pa.Array) -> pa.Array:
+    """In each tile of one seed's surroundings, find a source for those that ask for one."""
+
+    def search(tile: pa.Scalar) -> Iterator[tuple[int, ...]]:
+        askers, others = [], []
+        for member in tile.as_py():
+            side, words = askers if member.pop("asks") else others, member.pop("words")
+            side.append(Surroundings(**member, words=np.frombuffer(words, "<u4")))
+        last_id = max((asker.doc_id for asker in askers), default=None)
+        if askers and (earlier := [other for other in others if other.doc_id < last_id]):
+            for asker, source_id, passage in Holders(rules, earlier).search(askers):
+                yield *asker.place(), source_id, *passage
+
+    return pa.array([list(search(tile)) for tile in tiles], _FINDS)
+
+
 def pack_words(texts: pa.Array) -> pa.Array:
     words = bare_words(folded(texts)).hashes
     return pa.array([row.astype("<u4").tobytes() for row in words], pa.binary())

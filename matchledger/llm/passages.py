@@ -1,12 +1,14 @@
 """Passages that repeat across documents, exactly or lightly edited, found by collinear chaining.
 
 Words are compared without case and punctuation. Each seed of a document is joined to its first
-place in the corpus, in the document with the smallest id. A seed thus has one partner however
-common it is, and the work grows with the corpus and not with the number of pairs. A document's
-matches are chained for each source, and only the words along the chains travel to be aligned.
+place in the corpus, in the document with the smallest id. That settles most copies with one partner
+per seed, however many they are. A document's matches are chained for each source, and only the
+words along the chains travel to be aligned.
 
-A seed's first place may hold just a fragment of a passage that later documents share in full. The
-few stretches where that could be so are compared whole, so no exact repeat is ever missed.
+A seed's first place may hold just a fragment of a passage that later documents share in full. Seeds
+that are left outside all passages are therefore aligned with their other holders, in tiles of
+bounded size. Last, the stretches that could still repeat exactly are compared whole. So no passage
+is left intact, and every word of an exact repeat is cut.
 """
 
 from functools import partial
@@ -22,10 +24,12 @@ from matchledger.llm.kernels.passage_batches import (
     align_chains,
     chain_matches,
     cut_words,
+    list_open_seeds,
     list_seeds,
     list_stretches,
     pack_words,
     request_stretches,
+    search_tiles,
 )
 from matchledger.llm.side_tables import join_side_table
 from matchledger.sources.scratch import scratch_table
@@ -34,8 +38,15 @@ _SEEDS = "doc_id long, text_hash long, seed long, x int, is_first boolean"
 _CHAINS = "array<struct<source_id: long, anchors: array<struct<x: int, y: int>>>>"
 _PASSAGES = "array<struct<x: long, x_end: long, y: long, y_end: long, edits: long>>"
 _REQUESTS = "array<struct<seed: long, leads: long>>"
+_PLACES = "array<struct<x: int, seed: long>>"
+_FINDS = (
+    "array<struct<doc_id: long, text_hash: long, place: long, source_id: long,"
+    " x: long, x_end: long, y: long, y_end: long, edits: long>>"
+)
 _CUT = "text string, spans array<struct<start: long, end: long>>, n_cut_words long"
 _MATCHES = "filter(shared, seed -> seed.source_id < doc_id)"
+# A tile has about this many askers and as many holders at most, of about a kilobyte each.
+_TILE_SIDE = 2048
 
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -53,10 +64,21 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     seeds = scratch_table(
         _with_first_places(map_texts(texts, partial(list_seeds, rules), _SEEDS).drop("text_hash"))
         .groupBy("doc_id")
-        .agg(*named(shared="sort_array(collect_set(struct(x, source_id, y, seed)))"))
+        .agg(*named(shared="sort_array(collect_set(struct(x, source_id, y, seed, n_documents)))"))
+    )
+    shared_ids = scratch_table(
+        texts.groupBy("doc_id").agg(*named(n="count(DISTINCT text_hash)")).where("n > 1")
     )
-    aligned = scratch_table(_align(_chain(seeds, rules), texts, rules))
-    exact = _exact_passages(_doubtful_stretches(seeds, aligned, texts, rules), rules)
+
+    def seeds_with(passages: DataFrame) -> DataFrame:
+        # Seeds are listed by id, and one text's passages settle nothing for another with its id.
+        covered = passages.groupBy("doc_id").agg(*named(passages="collect_set(struct(x, x_end))"))
+        return seeds.join(covered.join(shared_ids, "doc_id", "anti"), "doc_id", "left")
+
+    first = scratch_table(_align(_chain(seeds, rules), texts, rules))
+    further = _search_holders(_open_places(seeds, seeds_with(first), rules), texts, rules)
+    aligned = scratch_table(first.unionByName(further).distinct())
+    exact = _exact_passages(_doubtful_stretches(seeds, seeds_with(aligned), texts, rules), rules)
     known = aligned.selectExpr("doc_id AS id", "text_hash AS hash", "x AS low", "x_end AS high")
     is_known = F.expr("doc_id = id AND text_hash = hash AND low <= x AND x_end <= high")
     return aligned.unionByName(exact.join(known, is_known, "anti")).select(
@@ -106,7 +128,7 @@ def _with_first_places(seeds: DataFrame) -> DataFrame:
         .groupBy("seed")
         .agg(*named(source_id="min(doc_id)", y="min_by(x, doc_id)", n_documents="count(*)"))
     )
-    return seeds.join(scratch_table(firsts.where("n_documents > 1").drop("n_documents")), "seed")
+    return seeds.join(scratch_table(firsts.where("n_documents > 1")), "seed")
 
 
 def _chain(seeds: DataFrame, rules: PassageRules) -> DataFrame:
@@ -146,15 +168,72 @@ def _align(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFram
     )
 
 
+def _open_places(seeds: DataFrame, covered: DataFrame, rules: PassageRules) -> DataFrame:
+    """The places that ask for a source, and all the earlier places that hold their seeds.
+
+    A seed's askers and its holders are each dealt into shares. A place has the number of its `own`
+    share, and `n_other` counts the shares of the other side.
+    """
+    list_open = text_udf(partial(list_open_seeds, rules), _PLACES)
+    asking = scratch_table(
+        covered.select("doc_id", F.inline(list_open(F.expr(_MATCHES), "passages")))
+    )
+    wanted = asking.groupBy("seed").agg(*named(last_id="max(doc_id)"))
+    places = scratch_table(
+        join_side_table(seeds.select("doc_id", F.inline("shared")), wanted, ["seed"])
+        .where("doc_id < last_id")
+        .selectExpr("doc_id", "x", "seed", "false AS asks")
+        .unionByName(asking.withColumn("asks", F.lit(True)))
+    )
+    shares = named(
+        n_rows=f"int(ceil(count_if(asks) / {_TILE_SIDE}))",
+        n_columns=f"int(ceil(count_if(NOT asks) / {_TILE_SIDE}))",
+    )
+    crowded = places.groupBy("seed").agg(*shares).where("greatest(n_rows, n_columns) > 1")
+    n_own = "greatest(if(asks, n_rows, n_columns), 1)"
+    share = named(
+        own=f"int(pmod(xxhash64(doc_id, x DIV {rules.margin + 1}), {n_own}))",
+        n_other="greatest(if(asks, n_columns, n_rows), 1)",
+    )
+    return join_side_table(places, crowded, ["seed"], "left").select(*places.columns, *share)
+
+
+def _search_holders(places: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each place that asks, the passage with the first source that has one through it.
+
+    Each share of a seed's askers meets each share of its holders in a tile, with the words around.
+    """
+    by_document = places.groupBy("doc_id").agg(
+        *named(places="collect_list(struct(x, seed, asks, own, n_other))")
+    )
+    size = f"(x - start + {rules.seed_words + rules.margin}) * {WORD_BYTES}"
+    tiles = (
+        join_side_table(texts, by_document, ["doc_id"], "inner", "48 + 56 * size(places)")
+        .withColumn("words", text_udf(pack_words, "binary")("text"))
+        .select("doc_id", "text_hash", "words", F.inline("places"))
+        .withColumn("start", F.expr(f"greatest(x - {rules.margin}, 0)"))
+        .withColumn("lead", F.expr("x - start"))
+        .withColumn("words", F.expr(f"substring(words, start * {WORD_BYTES} + 1, {size})"))
+        .select("*", F.explode(F.expr("sequence(0, n_other - 1)")).alias("other"))
+        .groupBy("seed", *named(row="if(asks, own, other)", column="if(asks, other, own)"))
+        .agg(*named(tile="collect_list(struct(asks, doc_id, text_hash, start, lead, words))"))
+    )
+    return (
+        tiles.select(F.inline(text_udf(partial(search_tiles, rules), _FINDS)("tile")))
+        .groupBy("doc_id", "text_hash", "place")
+        .agg(*named(found="min(struct(source_id, edits, x, x_end, y, y_end))"))
+        .select("doc_id", "text_hash", "found.*")
+        .distinct()
+    )
+
+
 def _doubtful_stretches(
-    seeds: DataFrame, aligned: DataFrame, texts: DataFrame, rules: PassageRules
+    seeds: DataFrame, covered: DataFrame, texts: DataFrame, rules: PassageRules
 ) -> DataFrame:
     """The stretches that alignment may have missed, and all that could equal them, as seeds."""
-    covered = aligned.groupBy("doc_id").agg(*named(passages="collect_set(struct(x, x_end))"))
     request = text_udf(partial(request_stretches, rules), _REQUESTS)
     by_seed = (
-        seeds.join(covered, "doc_id", "left")
-        .select(F.inline(request(F.expr(_MATCHES), "passages")))
+        covered.select(F.inline(request(F.expr(_MATCHES), "passages")))
         .groupBy("seed")
         .agg(*named(leads="bit_or(leads)"))
     )

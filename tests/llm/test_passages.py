@@ -110,6 +110,29 @@ def test_a_passage_is_found_though_earlier_texts_hold_all_its_parts(spark):
     assert tuples(found.drop("text_hash")) == [(3, 0, 60, 2, 30, 90, 0)]
 
 
+def test_an_edited_passage_is_found_though_earlier_texts_hold_all_its_parts(spark):
+    passage = words(1, 60)
+    # The copy is made up for the test, with one word changed on purpose.
+    copy = [*passage[:30], "changed", *passage[31:]]
+    texts = [passage[:45], passage[15:], words(2, 30) + passage, copy + words(3, 30)]
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(found.drop("text_hash")) == [(3, 0, 60, 2, 30, 90, 1)]
+
+
+def test_the_source_is_found_among_many_tiles_and_for_texts_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr("matchledger.llm.passages._TILE_SIDE", 4)
+    passage, other = words(1, 60), words(2, 90)
+    pieces = [words(n + 10, 30) + passage[n % 5 * 10 :][:20] for n in range(30)]
+    # The copy is made up for the test, with every sixth word changed on purpose.
+    copy = [f"new{at}" if at % 6 == 3 else word for at, word in enumerate(passage)]
+    rows = [*enumerate([*pieces, other, passage]), (40, copy), (40, other)]
+    found = find_passages(documents(spark, [(n, " ".join(text)) for n, text in rows]))
+    assert tuples(found.drop("text_hash")) == [
+        (40, 0, 60, 31, 0, 60, 10),
+        (40, 0, 90, 30, 0, 90, 0),
+    ]
+
+
 def test_cutting_leaves_the_first_copy_and_copes_with_odd_rows(spark):
     passage, long, chant = prose(1, 50), prose(2, 60_000), "la " * 700
     rows = [
