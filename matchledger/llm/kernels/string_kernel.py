@@ -41,6 +41,10 @@ class Spectrum:
             flags[row_starts + (hashes >> (32 - self.bits))] = True
         return flags.reshape(len(texts), -1)
 
+    def packed_presence(self, texts: pa.Array) -> pa.Array:
+        """Each text's flags, eight to a byte. Their size doesn't depend on the text's."""
+        return pa.array([np.packbits(row).tobytes() for row in self.presence(texts)], pa.binary())
+
     def products(
         self, texts: pa.Array, matrix: np.ndarray, flags: np.ndarray | slice = slice(None)
     ) -> np.ndarray:
@@ -57,10 +61,15 @@ def _lengths(present: np.ndarray) -> np.ndarray:
 
 
 class Landmarks:
-    """The texts on which the regression rests; every other text is seen through its kernels."""
+    """The texts on which the regression rests; every other text is seen through its kernels.
+
+    They are given either as they are or by their `packed_presence`.
+    """
 
-    def __init__(self, spectrum: Spectrum, texts: Sequence[str]):
-        present = spectrum.presence(pa.array(texts))
+    def __init__(self, spectrum: Spectrum, texts: Sequence[str] | Sequence[bytes]):
+        if isinstance(texts[0], str):
+            texts = spectrum.packed_presence(pa.array(texts)).to_pylist()
+        present = np.unpackbits([np.frombuffer(packed, np.uint8) for packed in texts], axis=1) > 0
         self.spectrum = spectrum
         self.flags = np.flatnonzero(present.any(axis=0))
         self.vectors = (present[:, self.flags] / _lengths(present).astype(np.float32)).T
@@ -85,14 +94,14 @@ class Landmarks:
 
 def sum_moments(
     spectrum: Spectrum,
-    landmark_texts: Sequence[str],
+    landmark_flags: Sequence[bytes],
     languages: Sequence[str],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Each batch's share of [K'K, K'Y]: K are its examples' kernels, Y marks their languages."""
     for batch in batches:
-        landmarks = Landmarks(spectrum, landmark_texts)
-        moments = np.zeros((len(landmark_texts), len(landmark_texts) + len(languages)))
+        landmarks = Landmarks(spectrum, landmark_flags)
+        moments = np.zeros((len(landmark_flags), len(landmark_flags) + len(languages)))
         for rows in sliced([batch]):
             examples = [view for text in rows["text"].to_pylist() for view in _views(text)]
             labels = np.repeat(rows["lang"].to_pylist(), len(examples) // len(rows))

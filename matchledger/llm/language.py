@@ -19,7 +19,6 @@ from matchledger.sources.scratch import scratch_table
 UNDETERMINED = "und"
 # A model takes 256 KiB per language, so this bounds its broadcast.
 MAX_LANGUAGES = 256
-_LANDMARK_CHARS = 400
 _FITTING_TASKS = 8
 _LETTER = r"\p{L}"
 
@@ -50,10 +49,9 @@ def fit_language_model(
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], spectrum, np.zeros((1 << spectrum.bits, 0), np.float32))
-    passages = sample.where(F.col("draw") <= -(-n_landmarks // len(languages))).select(
-        F.substring("text", F.regexp_instr("text", F.lit(_LETTER)), _LANDMARK_CHARS)
-    )
-    landmarks = sorted({passage for (passage,) in passages.collect()})
+    chosen = sample.where(F.col("draw") <= -(-n_landmarks // len(languages)))
+    flags = chosen.select(text_udf(spectrum.packed_presence, "binary")("text"))
+    landmarks = sorted({bytes(packed) for (packed,) in flags.collect()})
     shares = (
         sample.repartition(_FITTING_TASKS, F.col("draw") % _FITTING_TASKS**2)
         .sortWithinPartitions("draw", "lang")

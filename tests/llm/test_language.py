@@ -48,6 +48,16 @@ def test_the_model_ignores_ids_repeats_and_unusable_rows(spark, model):
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-4)
 
 
+def test_languages_are_learned_from_behind_a_long_shared_header(spark):
+    # The header is made up for the test.
+    header = "home news contact " * 30
+    labelled = [(seed, header + text, name) for seed, text, name in LABELLED]
+    fitted = fit_language_model(documents(spark, labelled, COLUMNS))
+    docs = documents(spark, [(n, prose(70, 40, name)) for n, name in enumerate(SYLLABLES)])
+    confident = identify_languages(docs, fitted).where("score > 0.7")
+    assert tuples(confident, "doc_id", "lang_pred") == list(enumerate(SYLLABLES))
+
+
 def test_odd_rows_and_whole_long_texts(spark, model):
     late_turn = "tata " * 200_000 + prose(50, 300, "bb")
     rows = [(1, None), (2, ""), (3, "12 !?"), (4, late_turn), (None, prose(51, 9, "cc"))]
